@@ -74,12 +74,12 @@ def rounded_ratio(numerator: str | Column, denominator: str | Column, scale: int
     """
     n = col_(numerator).cast("decimal(38,0)")
     d = col_(denominator).cast("decimal(38,0)")
-    scaled = F.abs(n) * F.lit(10 ** scale) * F.lit(2) + d
-    twice = d * F.lit(2)
+    scaled = F.abs(n) * F.lit(10 ** scale) * F.lit(2) + F.abs(d)
+    twice = F.abs(d) * F.lit(2)
     # floor(scaled / twice) without any rounding step: remove the remainder first, so
     # the decimal division below is exact.
     q = F.try_divide(scaled - F.try_mod(scaled, twice), twice).cast("decimal(38,0)")
-    signed = F.when(n < 0, -q).otherwise(q)
+    signed = F.when((n < 0) != (d < 0), -q).otherwise(q)
     return F.when(d != 0, (signed / F.lit(10 ** scale)).cast(out_type))
 
 
