@@ -1,0 +1,119 @@
+"""Spreadsheet (XLSX) reader: the active sheet of each workbook, cells by position.
+
+Workbooks are read as binary files and decoded inside the tasks with ``zipfile`` and
+``xml.etree`` (``mapInPandas``), one workbook per task at a time, so many workbooks are read
+in parallel and none passes through the driver. Shared and inline strings, booleans,
+skipped (empty) cells and the active-sheet choice are handled; every cell comes back as text
+(numbers in their stored form) and is cast afterwards with ``try_cast``.
+"""
+
+from __future__ import annotations
+
+import io
+import posixpath
+import re
+import zipfile
+from collections.abc import Iterator
+from xml.etree import ElementTree as ET
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+NS = {
+    "m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
+    "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
+    "rel": "http://schemas.openxmlformats.org/package/2006/relationships",
+}
+_CELL_REF = re.compile(r"^([A-Z]+)([0-9]+)$")
+
+
+def column_index(letters: str) -> int:
+    """0-based column index of a column name ('A' -> 0, 'AA' -> 26)."""
+    n = 0
+    for ch in letters:
+        n = n * 26 + (ord(ch) - 64)
+    return n - 1
+
+
+def _text(el) -> str:
+    return "".join(t.text or "" for t in el.iter(f"{{{NS['m']}}}t"))
+
+
+def active_sheet_path(book: zipfile.ZipFile) -> str:
+    """Path inside the archive of the sheet shown when the workbook opens."""
+    wb = ET.fromstring(book.read("xl/workbook.xml"))
+    view = wb.find("m:bookViews/m:workbookView", NS)
+    active = int(view.get("activeTab", "0")) if view is not None else 0
+    sheets = wb.findall("m:sheets/m:sheet", NS)
+    rid = sheets[min(active, len(sheets) - 1)].get(f"{{{NS['r']}}}id")
+    rels = ET.fromstring(book.read("xl/_rels/workbook.xml.rels"))
+    for rel in rels.findall("rel:Relationship", NS):
+        if rel.get("Id") == rid:
+            target = rel.get("Target")
+            return target.lstrip("/") if target.startswith("/") else posixpath.normpath(posixpath.join("xl", target))
+    raise ValueError("active sheet not found")
+
+
+def read_rows(content: bytes) -> list[list[str | None]]:
+    """All rows of the active sheet as lists of cell texts (None for empty cells)."""
+    with zipfile.ZipFile(io.BytesIO(content)) as book:
+        shared: list[str] = []
+        if "xl/sharedStrings.xml" in book.namelist():
+            sst = ET.fromstring(book.read("xl/sharedStrings.xml"))
+            shared = [_text(si) for si in sst.findall("m:si", NS)]
+        sheet = ET.fromstring(book.read(active_sheet_path(book)))
+    rows: list[list[str | None]] = []
+    for row in sheet.findall("m:sheetData/m:row", NS):
+        cells: dict[int, str | None] = {}
+        nxt = 0
+        for c in row.findall("m:c", NS):
+            ref = c.get("r")
+            m = _CELL_REF.match(ref) if ref else None
+            idx = column_index(m.group(1)) if m else nxt
+            nxt = idx + 1
+            kind = c.get("t")
+            v = c.find("m:v", NS)
+            if kind == "s":
+                value = shared[int(v.text)] if v is not None else None
+            elif kind == "inlineStr":
+                is_ = c.find("m:is", NS)
+                value = _text(is_) if is_ is not None else None
+            elif kind == "b":
+                value = ("true" if v.text == "1" else "false") if v is not None else None
+            else:
+                value = v.text if v is not None else None
+            cells[idx] = value
+        width = max(cells) + 1 if cells else 0
+        rows.append([cells.get(i) for i in range(width)])
+    return rows
+
+
+def scan_xlsx(spark: SparkSession, paths: str, schema: StructType | str, skip_rows: int = 1) -> DataFrame:
+    """Rows of the active sheet of every workbook under ``paths``, cells mapped to ``schema`` by position.
+
+    The first ``skip_rows`` rows (the header) are dropped. Output columns: ``workbook``
+    (file path), ``row_no`` (1-based sheet row) and the schema's fields, cast with
+    ``try_cast`` so a malformed cell becomes NULL instead of failing the load.
+    """
+    st = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
+    names = [f.name for f in st]
+    text_schema = "workbook string, row_no int, " + ", ".join(f"`{n}` string" for n in names)
+
+    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            out = []
+            for path, content in zip(pdf["path"], pdf["content"]):
+                for i, cells in enumerate(read_rows(bytes(content)), start=1):
+                    if i <= skip_rows:
+                        continue
+                    cells = (cells + [None] * len(names))[: len(names)]
+                    out.append([path, i, *cells])
+            yield pd.DataFrame(out, columns=["workbook", "row_no", *names])
+
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(paths).select("path", "content")
+    text = files.mapInPandas(decode, text_schema)
+    return text.select(
+        "workbook", "row_no", *[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in st]
+    )
