@@ -295,7 +295,7 @@ def flight_schedule_csv_export(spark: SparkSession, data_dir: str, dep_city: str
     fl, ap, ac, tf = _t(spark, data_dir, "flights", "airports", "aircrafts", "ticket_flights")
     result = ops.route_schedule(fl, ap, ac, tf, dep_city, arr_city)
     path = target_dir or fresh_dir(spark, "flight_schedule_csv")
-    write_csv(result, path)
+    write_csv(result, path, single_file=True)
     return spark.read.csv(path, header=True, schema=result.schema)
 
 
