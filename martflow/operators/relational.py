@@ -88,7 +88,7 @@ def denormalize(fact: DataFrame, dimensions: list[tuple[DataFrame, list[str]]])
 
 
 def parse_delimited(lines: DataFrame, sep: str, names: list[str], column: str = "value") -> DataFrame:
-    """Split text records on a literal separator into named, trimmed fields."""
+    """Split text records on a literal separator into named, trimmed fields (missing fields are NULL)."""
     parts = F.split(F.col(column), re.escape(sep))
-    return lines.select(*[F.trim(parts.getItem(i)).alias(n) for i, n in enumerate(names)])
+    return lines.select(*[F.trim(F.get(parts, i)).alias(n) for i, n in enumerate(names)])
 
