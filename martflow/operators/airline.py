@@ -530,11 +530,18 @@ def route_schedule(flights: DataFrame, airports: DataFrame, aircrafts: DataFrame
 
 
 def approx_route_passengers(flights: DataFrame, airports: DataFrame, tickets: DataFrame,
-                            ticket_flights: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct passenger ids per directed city pair (HyperLogLog++, ``rsd`` error)."""
+                            ticket_flights: DataFrame, lg_config_k: int = 16) -> DataFrame:
+    """Approximate distinct passenger ids per directed city pair from mergeable HLL sketches.
+
+    One sketch per flight is built with partial aggregation (the hot flight is summarised
+    map-side like any other), the per-flight sketches — one small row each — meet the
+    route labels, and the sketches of a route are unioned. With ``lg_config_k`` 16 the
+    relative standard error is about 0.4%.
+    """
     legs = ticket_flights.select("ticket_no", "flight_id").join(tickets.select("ticket_no", "passenger_id"), "ticket_no")
+    per_flight = legs.groupBy("flight_id").agg(F.hll_sketch_agg("passenger_id", lg_config_k).alias("sketch"))
     return (
-        legs.join(flight_routes(flights, airports), "flight_id")
+        per_flight.join(flight_routes(flights, airports), "flight_id")
         .groupBy("route")
-        .agg(F.approx_count_distinct("passenger_id", rsd).cast("bigint").alias("approx_passengers"))
+        .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).cast("bigint").alias("approx_passengers"))
     )

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martflow.functions import parse_decimal_text, parse_int_text, rounded_ratio, to_cents
+from martflow.functions import bounded_broadcast, parse_decimal_text, parse_int_text, rounded_ratio, to_cents
 from martflow.operators.quality import validate
 
 # Arrival order of lines: file landing time, then file key, then position in the file.
@@ -101,7 +101,9 @@ def order_versions(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def attach_product_ids(orders: DataFrame, products: DataFrame) -> DataFrame:
     """Order rows with ``product_id`` from the product dimension (NULL when the name is unknown)."""
-    return orders.join(products.select("product_name", "product_id"), "product_name", "left")
+    # One product may carry a tenth of all lines: broadcasting the (size-checked) dimension
+    # keeps that product's lines from meeting in one shuffle partition.
+    return orders.join(bounded_broadcast(products.select("product_name", "product_id")), "product_name", "left")
 
 
 def product_popularity(fact: DataFrame) -> DataFrame:

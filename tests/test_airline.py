@@ -75,3 +75,39 @@ def test_matches_duckdb(spark, sf_dir, job, sql, schema):
     expected = rows_of_duck(duck(sf_dir), sql)
     assert expected, "the statement must return rows for the comparison to mean anything"
     assert_same_rows(rows_of_spark(df), expected)
+
+
+def test_approx_route_passengers_within_five_percent(spark, sf_dir):
+    from pyspark.sql import functions as F
+
+    from martflow.operators import airline as ops
+    from martflow.sources import read_table
+
+    fl, ap, t, tf = (read_table(spark, sf_dir, n) for n in ("flights", "airports", "tickets", "ticket_flights"))
+    exact = (
+        tf.join(t, "ticket_no").join(ops.flight_routes(fl, ap), "flight_id")
+        .groupBy("route").agg(F.count_distinct("passenger_id").alias("exact"))
+    )
+    approx = jobs.approx_route_passengers(spark, sf_dir)
+    assert _ddl(approx) == "route string, approx_passengers bigint"
+    both = approx.join(exact, "route", "full")
+    worst = both.select(F.max(F.abs(F.col("approx_passengers") - F.col("exact")) / F.col("exact"))).first()[0]
+    assert both.where("approx_passengers IS NULL OR exact IS NULL").count() == 0
+    assert worst <= 0.05
+
+
+def test_approx_median_rank_error_within_one_percent(spark, sf_dir):
+    from martflow.sources import read_table
+
+    approx = {r.flight_id: r.approx_median for r in jobs.approx_flight_price_median(spark, sf_dir).collect()}
+    amounts = {}
+    for r in read_table(spark, sf_dir, "ticket_flights").select("flight_id", "amount").collect():
+        amounts.setdefault(r.flight_id, []).append(r.amount)
+    assert approx.keys() == amounts.keys()
+    for fid, values in amounts.items():
+        values.sort()
+        n = len(values)
+        mid = (n - 1) / 2
+        ranks = [i for i, v in enumerate(values) if v == approx[fid]]
+        assert ranks, fid
+        assert min(abs(i - mid) for i in ranks) <= max(0.01 * n, 0.5) + 1e-9, fid
