@@ -92,3 +92,41 @@ def parse_delimited(lines: DataFrame, sep: str, names: list[str], column: str =
     parts = F.split(F.col(column), re.escape(sep))
     return lines.select(*[F.trim(F.get(parts, i)).alias(n) for i, n in enumerate(names)])
 
+
+
+def global_stats(df: DataFrame, column: str) -> DataFrame:
+    """Whole-table minimum, maximum and mean of ``column`` (NULLs on empty input)."""
+    return df.agg(F.min(column).alias("min"), F.max(column).alias("max"), F.avg(column).alias("mean"))
+
+
+def with_defaults(rows: DataFrame, schema, defaults: dict | None = None) -> DataFrame:
+    """Shape ``rows`` to a table schema: named columns are cast, missing ones get their default (or NULL).
+
+    The result can be appended to a table created with ``schema``, like an ``INSERT`` that
+    names only some columns of a table with column defaults.
+    """
+    from pyspark.sql.types import StructType
+
+    st = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
+    defaults = defaults or {}
+    cols = []
+    for f in st:
+        if f.name in rows.columns:
+            cols.append(F.col(f.name).cast(f.dataType).alias(f.name))
+        else:
+            cols.append(F.lit(defaults.get(f.name)).cast(f.dataType).alias(f.name))
+    return rows.select(*cols)
+
+
+class temp_view:
+    """Name a DataFrame for SQL for the duration of a ``with`` block, then drop the name."""
+
+    def __init__(self, df: DataFrame, name: str):
+        self.df, self.name = df, name
+
+    def __enter__(self) -> str:
+        self.df.createOrReplaceTempView(self.name)
+        return self.name
+
+    def __exit__(self, *exc) -> None:
+        self.df.sparkSession.catalog.dropTempView(self.name)

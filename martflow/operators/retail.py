@@ -168,3 +168,15 @@ def card_order_totals(orders: DataFrame, cards: DataFrame, users: DataFrame) ->
         .join(users.select("user_id", "name", "surname"), "user_id", "left")
         .select("card_number", "user_id", "name", "surname", "total_amount", "order_count")
     )
+
+
+def category_sales(order_items: DataFrame, products: DataFrame) -> DataFrame:
+    """Units and revenue per product category, priced at each item's own price (not the catalogue's)."""
+    items = order_items.groupBy("product_id").agg(
+        F.sum("quantity").alias("units"), F.sum(F.col("quantity") * F.col("price")).alias("revenue")
+    )
+    return (
+        items.join(bounded_broadcast(products.select("product_id", "category")), "product_id")
+        .groupBy("category")
+        .agg(F.sum("units").cast("bigint").alias("units_sold"), F.sum("revenue").cast("decimal(22,2)").alias("revenue"))
+    )

@@ -121,3 +121,28 @@ def test_email_domains_and_phone_lists(spark):
     rows = sorted((r.user_id, r.position, r.value) for r in users.explode_multivalued(phones, "phones", ",", ["user_id"]).collect()
                   if r.value is not None)
     assert rows == [("u1", 0, "+7 900"), ("u1", 1, "+7 901")]
+
+
+def test_global_stats_defaults_and_temp_views(spark):
+    df = spark.createDataFrame([(1,), (5,), (None,)], "x int")
+    assert tuple(relational.global_stats(df, "x").first()) == (1, 5, 3.0)
+    assert tuple(relational.global_stats(df.where("x > 10"), "x").first()) == (None, None, None)
+    shaped = relational.with_defaults(spark.createDataFrame([("BOOK1",)], "code string"),
+                                      "id bigint, code string, used_count int, is_active int",
+                                      {"used_count": 0, "is_active": 1})
+    assert tuple(shaped.first()) == (None, "BOOK1", 0, 1)
+    with relational.temp_view(df, "numbers") as name:
+        assert spark.sql(f"SELECT count(x) AS n FROM {name}").first().n == 2
+    assert not spark.catalog.tableExists("numbers")
+
+
+def test_category_sales_use_item_price(spark):
+    from decimal import Decimal
+
+    from martflow.operators.retail import category_sales
+
+    items = spark.createDataFrame([(1, 2, Decimal("5.00")), (1, 1, Decimal("6.00")), (2, 3, Decimal("1.50"))],
+                                  "product_id bigint, quantity int, price decimal(10,2)")
+    products = spark.createDataFrame([(1, "hats", Decimal("99.00")), (2, "hats", Decimal("1.00"))],
+                                     "product_id bigint, category string, price decimal(10,2)")
+    assert tuple(category_sales(items, products).first()) == ("hats", 6, Decimal("20.50"))
