@@ -23,18 +23,19 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
     return df
 
 
-def left_join_skip_null_keys(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    """Left join where rows with a NULL key bypass the join.
-
-    A NULL key never matches, but a shuffle join still sends every NULL-key row to the
-    same partition. When many rows carry no key (for instance order lines without a
-    customer) that one task would hold them all, so those rows skip the exchange and
-    are appended with NULL right-hand columns instead.
+def left_join_skip_null_keys(left: DataFrame, right: DataFrame, keys: list[str], spread: int = 256) -> DataFrame:
+    """Left join that spreads rows with a NULL key over many partitions instead of one.
+
+    A NULL key never matches, but a shuffle join hashes every NULL-key row to the same
+    partition. When many rows carry no key (for instance order lines without a customer)
+    that one task would hold them all. Each side gets an extra join column: 0 on the
+    right and for keyed left rows, and a hash of the row (modulo ``spread``) for left rows
+    with a NULL key, so those rows scatter across partitions and still match nothing.
+    One scan of each side, one join.
     """
     has_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
-    keyed = left.where(~has_null).join(right, keys, "left")
-    right_cols = [c for c in right.columns if c not in keys]
-    unkeyed = left.where(has_null).select(
-        *left.columns, *[F.lit(None).cast(right.schema[c].dataType).alias(c) for c in right_cols]
-    )
-    return keyed.unionByName(unkeyed.select(*keyed.columns))
+    salt = F.when(has_null, F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(spread))).otherwise(F.lit(0))
+    salted_left = left.withColumn("_spread", salt.cast("int"))
+    salted_right = right.withColumn("_spread", F.lit(0))
+    joined = salted_left.join(salted_right, [*keys, "_spread"], "left").drop("_spread")
+    return joined.select(*left.columns, *[c for c in right.columns if c not in keys])

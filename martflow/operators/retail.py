@@ -75,10 +75,11 @@ def valid_typed_lines(lines: DataFrame) -> DataFrame:
 def first_version_per_key(df: DataFrame, key: str, order_by: list[str]) -> tuple[DataFrame, DataFrame]:
     """(winners, losers): per ``key`` the row that comes first by ``order_by`` wins.
 
-    The winner is found with a ``min`` over a struct led by the ordering columns, a plain
-    hash aggregate with map-side partial results: no sort of a whole key group, so a
-    key with many versions costs no more than one with a few. ``order_by`` must make
-    rows unique within a key. Losers are the other rows of the key.
+    The winner is found with a ``min`` over a struct led by the ordering columns: an
+    aggregate whose partial results are combined map-side, so a key with many versions
+    shuffles one row per map task rather than all its rows, and no window has to hold a
+    whole key group. ``order_by`` must make rows unique within a key. Losers are the
+    other rows of the key.
     """
     others = [c for c in df.columns if c != key and c not in order_by]
     packed = F.struct(*[F.col(c) for c in order_by], *[F.col(c) for c in others])

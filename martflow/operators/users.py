@@ -143,7 +143,7 @@ def seeded_user_age(users: DataFrame, lo: int = 18, hi: int = 65, seed: int = 0)
 
 
 def latest_user_record(users: DataFrame) -> DataFrame:
-    """All columns of the latest exported row per user id (a hash aggregate, no group sort)."""
+    """All columns of the latest exported row per user id (a ``max`` over a packed struct, combined map-side)."""
     others = [c for c in users.columns if c not in ("user_id", "exported_at")]
     packed = F.struct(F.col("exported_at"), *[F.col(c) for c in others])
     return (
@@ -175,7 +175,7 @@ def checked_users(users: DataFrame) -> DataFrame:
 
 
 def first_per_key(df: DataFrame, key: str, order_by: list[str]) -> DataFrame:
-    """The first row per ``key`` by ``order_by`` (hash aggregate over a packed struct)."""
+    """The first row per ``key`` by ``order_by`` (a ``min`` over a packed struct, combined map-side)."""
     others = [c for c in df.columns if c != key and c not in order_by]
     packed = F.struct(*[F.col(c) for c in order_by], *[F.col(c) for c in others])
     return (
