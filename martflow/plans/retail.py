@@ -363,6 +363,7 @@ class CustomerWarehouse:
         self.products = VersionedTable(f"{self.root}/dds/products")
         self.orders = AppendLog(f"{self.root}/dds/orders")
         self.user_rejects = AppendLog(f"{self.root}/rejects/users")
+        self.line_rejects = AppendLog(f"{self.root}/rejects/order_lines")
         self.mart = VersionedTable(f"{self.root}/mart/card_totals")
 
     def run(self, spark: SparkSession, user_export: DataFrame, order_lines: DataFrame) -> None:
@@ -379,6 +380,10 @@ class CustomerWarehouse:
         run = self.landing.land(spark, order_lines)
         if run is not None:
             lines = self.landing.lines(spark, [run])
+            checked = ops.typed_order_lines(lines)
+            self.line_rejects.append(
+                checked.where("NOT is_valid").select("source_file", "line_no", *LINE_TEXT_FIELDS, "reasons"), run
+            )
             valid = ops.valid_typed_lines(lines)
             load_products(spark, self.products, valid)
             carried = valid.where(F.col("card_number").isNotNull() & F.col("user_id").isNotNull())

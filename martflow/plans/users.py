@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from martflow.operators import users as ops
+from martflow.session import fresh_dir
+from martflow.sinks.append_log import AppendLog
+from martflow.sinks.versioned import VersionedTable
 from martflow.sources import read_table
 
 # DuckDB: age text as an integer, NULL unless it is digits with an optional all-zero fraction.
@@ -122,10 +125,14 @@ LATEST_USER_RECORD_SQL = """SELECT * EXCLUDE (rn) FROM (
 WHERE rn = 1"""
 
 
-def user_dimension_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validated users, one row per user id (the first exported)."""
-    dim, _rejected = ops.user_dimension(_users(spark, data_dir))
-    return dim.select("user_id", "name", "surname", "age", "email", "phone")
+def user_dimension_load(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Validate raw users, store rejected rows with reasons, write one row per user id (the first exported)."""
+    root = target_dir or fresh_dir(spark, "user_dimension")
+    dim, rejected = ops.user_dimension(_users(spark, data_dir))
+    AppendLog(f"{root}/rejects").append(rejected)
+    table = VersionedTable(f"{root}/users")
+    table.write(dim)
+    return table.read(spark).select("user_id", "name", "surname", "age", "email", "phone")
 
 
 USER_VALID_SQL = f"""user_id IS NOT NULL AND length(user_id) <= 20 AND name IS NOT NULL AND surname IS NOT NULL
