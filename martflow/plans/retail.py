@@ -437,3 +437,22 @@ ORDERS_WITH_CUSTOMER_SQL = """WITH latest AS (SELECT * EXCLUDE (rn) FROM (
   FROM shop_users WHERE user_id IS NOT NULL) WHERE rn = 1)
 SELECT o.source_file, o.line_no, o.order_id, o.user_id, l.name, l.surname, l.city, l.country
 FROM order_feed o LEFT JOIN latest l USING (user_id)"""
+
+
+def order_line_rejects_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected order lines per failing field (a line failing two fields counts under both), most frequent first."""
+    checked = ops.typed_order_lines(_lines(spark, data_dir)).where("NOT is_valid")
+    return (
+        checked.select(F.explode("reasons").alias("reason"))
+        .groupBy("reason")
+        .agg(F.count(F.lit(1)).cast("bigint").alias("line_count"))
+        .orderBy(F.desc("line_count"), "reason")
+    )
+
+
+ORDER_LINE_REJECTS_BY_REASON_SQL = f"""WITH {TYPED_CTE}
+SELECT reason, count(*) AS line_count FROM (
+  SELECT unnest(list_filter([CASE WHEN order_id IS NULL THEN 'order_id' END, CASE WHEN p IS NULL THEN 'price_per_unit' END,
+    CASE WHEN product_name IS NULL THEN 'product_name' END, CASE WHEN q IS NULL THEN 'quantity' END,
+    CASE WHEN t IS NULL THEN 'total_price' END], lambda x: x IS NOT NULL)) AS reason FROM typed)
+GROUP BY 1"""

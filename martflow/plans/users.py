@@ -155,3 +155,14 @@ def card_dimension_load(spark: SparkSession, data_dir: str) -> DataFrame:
 CARD_DIMENSION_LOAD_SQL = f"""SELECT card_number, user_id FROM (
   SELECT card_number, user_id, row_number() OVER (PARTITION BY card_number ORDER BY exported_at, user_id) AS rn
   FROM shop_users WHERE {USER_VALID_SQL} AND card_number IS NOT NULL) WHERE rn = 1"""
+
+
+def user_age_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole-table minimum, maximum and mean of the parsed user age (rows without an age are skipped)."""
+    from martflow.operators.relational import global_stats
+
+    aged = ops.with_age(_users(spark, data_dir))
+    return global_stats(aged, "age_int").selectExpr("min AS min_age", "max AS max_age", "mean AS avg_age")
+
+
+USER_AGE_STATS_SQL = f"SELECT min({AGE_SQL}) AS min_age, max({AGE_SQL}) AS max_age, avg({AGE_SQL}) AS avg_age FROM shop_users"

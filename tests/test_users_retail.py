@@ -61,3 +61,19 @@ def test_matches_duckdb(spark, sf_dir, job, sql, schema):
     expected = rows_of_duck(duck(sf_dir), sql)
     assert expected
     assert_same_rows(rows_of_spark(df), expected)
+
+
+@pytest.mark.parametrize(
+    "job,sql,schema",
+    [
+        (users.user_age_stats, users.USER_AGE_STATS_SQL, "min_age int, max_age int, avg_age double"),
+        (retail.order_line_rejects_by_reason, retail.ORDER_LINE_REJECTS_BY_REASON_SQL, "reason string, line_count bigint"),
+    ],
+    ids=["user_age_stats", "order_line_rejects_by_reason"],
+)
+def test_added_reports(spark, sf_dir, job, sql, schema):
+    df = job(spark, sf_dir)
+    assert _ddl(df) == schema
+    expected = rows_of_duck(duck(sf_dir), sql)
+    assert expected
+    assert_same_rows(rows_of_spark(df), expected)
