@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martflow.functions import bounded_broadcast
-from martflow.session import shared_dir
 
 # monotonically_increasing_id() keeps the partition index in the bits above this position.
 _ROW_BITS = 33
@@ -32,23 +30,21 @@ def insert_ignore_conflicts(batch: DataFrame, target: DataFrame, keys: list[str]
 def number_rows(df: DataFrame, order_by: list[str], start: int | Column = 1, name: str = "row_no") -> DataFrame:
     """Dense consecutive numbers ``start, start+1, ...`` in ``order_by`` order, without a single-task sort.
 
-    Rows are range-partitioned and sorted by ``order_by``; each row's position inside its
-    partition comes from ``monotonically_increasing_id`` and each partition's offset from
-    a running total over the per-partition counts (one small row per partition). The
-    numbering depends on the partitioning, so write the result before other tables join
-    to it.
+    Rows are range-partitioned and sorted by ``order_by``, which must be unique per row;
+    each row's position inside its partition comes from ``monotonically_increasing_id``
+    and each partition's offset from a running total over the per-partition counts (one
+    small row per partition). Both branches read the same range-partitioned exchange and,
+    with unique keys, a recomputed partition gets the same rows in the same order, so the
+    numbers are stable within the job that writes them. Write the result before other
+    tables join to it.
     """
-    spark = df.sparkSession
-    shared_dir(spark)
-    parts = spark.sparkContext.defaultParallelism
-    ranged = df.repartitionByRange(parts, *order_by).sortWithinPartitions(*order_by)
-    # Range boundaries come from a sample: pin the numbered rows with a reliable
-    # checkpoint so a recomputed partition (lost executor) cannot renumber them.
+    parts = df.sparkSession.sparkContext.defaultParallelism
     tagged = (
-        ranged.withColumn("_mid", F.monotonically_increasing_id())
+        df.repartitionByRange(parts, *order_by)
+        .sortWithinPartitions(*order_by)
+        .withColumn("_mid", F.monotonically_increasing_id())
         .withColumn("_part", F.shiftright("_mid", _ROW_BITS))
         .withColumn("_pos", F.col("_mid").bitwiseAND(F.lit((1 << _ROW_BITS) - 1)))
-        .checkpoint(eager=True)
     )
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.withColumn(
@@ -56,7 +52,7 @@ def number_rows(df: DataFrame, order_by: list[str], start: int | Column = 1, nam
     ).select("_part", F.coalesce("_offset", F.lit(0)).alias("_offset"))
     start_col = start if isinstance(start, Column) else F.lit(start)
     return (
-        tagged.join(bounded_broadcast(offsets, 100_000), "_part")
+        tagged.join(F.broadcast(offsets), "_part")  # one row per partition
         .withColumn(name, (start_col + F.col("_offset") + F.col("_pos")).cast("bigint"))
         .drop("_mid", "_part", "_pos", "_offset")
     )
