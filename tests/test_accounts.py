@@ -14,7 +14,7 @@ T0 = dt.datetime(2026, 1, 1)
 
 
 def replay(opening: dict, entries: list) -> dict:
-    """Sequential reference: apply in (seq, ts) order, refuse the first overdraft, then halt."""
+    """Sequential replay: apply in (seq, ts) order, refuse the first overdraft, then halt."""
     out = {}
     by_account = {}
     for e in entries:
