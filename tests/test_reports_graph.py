@@ -114,6 +114,7 @@ def test_relational_helpers(spark):
 
 
 def test_email_domains_and_phone_lists(spark):
+    # Addresses and phone numbers are made up for the test.
     df = spark.createDataFrame([("a@x.org",), ("B@X.ORG",), ("no-at",), (None,), ("c@d@e",)], "email string")
     got = {r.domain: r.user_count for r in users.email_domain_counts(df).collect()}
     assert got == {"x.org": 1, "X.ORG": 1, None: 2, "d@e": 1}

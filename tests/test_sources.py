@@ -13,6 +13,7 @@ from martflow.sources.workbooks import column_index, scan_xlsx
 def test_delimited_text_with_crlf_and_two_character_separator(spark, scratch_dir):
     os.makedirs(scratch_dir.removeprefix("file:"), exist_ok=True)
     base = scratch_dir.removeprefix("file:")
+    # Names and cities are made up for the test.
     with open(f"{base}/a.txt", "wb") as f:
         f.write("Иванов Иван, 1990, Москва\r\nPetrov, 1985, Omsk\r\n".encode())
     with open(f"{base}/b.txt", "wb") as f:
@@ -43,6 +44,7 @@ def test_jdbc_round_trip_in_memory_database(spark):
 
 
 def _workbook(path: str) -> None:
+    """A two-sheet workbook made up for the test; the second sheet is active."""
     main = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
     rel = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
     pkg = "http://schemas.openxmlformats.org/package/2006/relationships"

@@ -23,6 +23,7 @@ def _lines(spark, rows):
 
 
 def test_validation_rules_on_odd_values(spark):
+    # Order lines made up for the test, with deliberately malformed values.
     rows = [
         ("f1", 1, T1, "O-1", "Cap", " 3", "10.50", "31.50", None, None),
         ("f1", 2, T1, "O-2", "Cap", "2.0", " 1.00 ", "2.00", None, None),
