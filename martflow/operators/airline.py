@@ -349,8 +349,9 @@ def departures_from_city(flights: DataFrame, airports: DataFrame, city: str) ->
 def sales_cube(flights: DataFrame, ticket_flights: DataFrame, airports: DataFrame) -> DataFrame:
     """Leg count, sum and mean by fare, month and departure airport over all eight grouping sets.
 
-    Legs are first reduced per (flight, fare); the cube then expands those partial rows,
-    not the raw legs. ``grouping_id`` bits: 4 fare, 2 month, 1 airport (set when rolled up).
+    Legs are reduced per (flight, fare), then to the finest cell (fare, month, airport) —
+    at most a few thousand rows — and only those cells are expanded into the eight
+    grouping sets. ``grouping_id`` bits: 4 fare, 2 month, 1 airport (set when rolled up).
     """
     per_flight = ticket_flights.groupBy("flight_id", "fare_conditions").agg(
         F.count(F.lit(1)).alias("legs"), F.sum("amount").alias("amount_sum")
@@ -358,12 +359,17 @@ def sales_cube(flights: DataFrame, ticket_flights: DataFrame, airports: DataFram
     names = bounded_broadcast(
         airports.select(F.col("airport_code").alias("departure_airport"), "airport_name")
     )
-    base = per_flight.join(
-        flights.select("flight_id", "departure_airport", F.month("scheduled_departure").cast("int").alias("month")),
-        "flight_id",
-    ).join(names, "departure_airport")
+    cells = (
+        per_flight.join(
+            flights.select("flight_id", "departure_airport", F.month("scheduled_departure").cast("int").alias("month")),
+            "flight_id",
+        )
+        .join(names, "departure_airport")
+        .groupBy("fare_conditions", "month", "airport_name")
+        .agg(F.sum("legs").alias("legs"), F.sum("amount_sum").alias("amount_sum"))
+    )
     return (
-        base.cube("fare_conditions", "month", "airport_name")
+        cells.cube("fare_conditions", "month", "airport_name")
         .agg(
             F.grouping_id().cast("int").alias("grouping_id"),
             F.sum("legs").cast("bigint").alias("ticket_count"),
