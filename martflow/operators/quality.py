@@ -51,12 +51,17 @@ def key_violations(df: DataFrame, keys: list[str], primary: bool = True) -> Data
 
 def foreign_key_violations(child: DataFrame, parent: DataFrame, child_keys: list[str],
                            parent_keys: list[str] | None = None) -> DataFrame:
-    """One-row count of child rows with a non-null key that has no parent row."""
+    """One-row count of child rows with a non-null key that has no parent row.
+
+    Child keys are counted first, so a key shared by a large share of the child rows (a
+    hot flight, say) reaches the anti join as one row with its count.
+    """
     parent_keys = parent_keys or child_keys
     renamed = parent.select(*[F.col(p).alias(c) for p, c in zip(parent_keys, child_keys)]).distinct()
     non_null = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in child_keys])
-    orphans = child.select(*child_keys).where(non_null).join(renamed, child_keys, "left_anti")
-    return orphans.agg(F.count(F.lit(1)).cast("bigint").alias("violations"))
+    keys = child.where(non_null).groupBy(*child_keys).agg(F.count(F.lit(1)).alias("n"))
+    orphans = keys.join(renamed, child_keys, "left_anti")
+    return orphans.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("violations"))
 
 
 def count_zeros(df: DataFrame, columns: list[str]) -> dict[str, int]:
