@@ -258,9 +258,12 @@ def best_booking_month(bookings: DataFrame) -> DataFrame:
     monthly = bookings.groupBy(F.date_trunc("month", "book_date").cast("timestamp_ntz").alias("month_start")).agg(
         F.sum("total_amount").cast("decimal(22,2)").alias("booking_sum")
     )
-    # One row per calendar month: a global ordering here sorts a handful of rows.
-    w = Window.orderBy(F.desc("booking_sum"), F.asc("month_start"))
-    return monthly.withColumn("rank", F.row_number().over(w)).where("rank = 1")
+    # One row per calendar month; the top one is a take-ordered, not a global window.
+    return (
+        monthly.orderBy(F.desc("booking_sum"), F.asc("month_start"))
+        .limit(1)
+        .withColumn("rank", F.lit(1).cast("int"))
+    )
 
 
 def bookings_between(bookings: DataFrame, lo, hi) -> DataFrame:
