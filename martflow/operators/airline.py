@@ -274,14 +274,20 @@ def bookings_between(bookings: DataFrame, lo, hi) -> DataFrame:
 # ----------------------------------------------------------------------------- airports and routes
 
 
-def airport_destinations(flights: DataFrame) -> DataFrame:
-    """Per departure airport: flights, distinct destinations and all destinations sorted."""
+def airport_destinations(flights: DataFrame, with_list: bool = True) -> DataFrame:
+    """Per departure airport: flights, distinct destinations and (optionally) all destinations sorted.
+
+    The list repeats a destination once per flight, so for a hub it grows with the data;
+    ``with_list=False`` keeps only the counts.
+    """
     pairs = flights.groupBy("departure_airport", "arrival_airport").agg(F.count(F.lit(1)).alias("n"))
-    return pairs.groupBy("departure_airport").agg(
+    aggs = [
         F.sum("n").cast("bigint").alias("flight_count"),
         F.count("arrival_airport").cast("bigint").alias("destination_count"),
-        sorted_with_repeats("arrival_airport", "n").alias("destinations"),
-    )
+    ]
+    if with_list:
+        aggs.append(sorted_with_repeats("arrival_airport", "n").alias("destinations"))
+    return pairs.groupBy("departure_airport").agg(*aggs)
 
 
 def quiet_airports(airports: DataFrame, flights: DataFrame, below: int = 50) -> DataFrame:
