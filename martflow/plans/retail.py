@@ -205,14 +205,11 @@ class FileLanding:
         return self.ledger.runs(spark)
 
     def lines(self, spark: SparkSession, runs: list[str] | None = None) -> DataFrame:
-        """Landed lines of the committed runs (all of them by default)."""
-        from functools import reduce
-
+        """Landed lines of the committed runs (all of them by default), read by one scan."""
         runs = self.committed_runs(spark) if runs is None else runs
         if not runs:
             raise FileNotFoundError("nothing has landed yet")
-        frames = [spark.read.parquet(f"{self.raw.path}/{AppendLog.PREFIX}{r}") for r in runs]
-        return reduce(lambda a, b: a.unionByName(b), frames)
+        return self.raw.read(spark, runs=runs)
 
     def batches(self, spark: SparkSession) -> DataFrame:
         return self.ledger.read(spark)

@@ -10,7 +10,6 @@ writing the same run id again replaces that run, which makes retries idempotent.
 from __future__ import annotations
 
 import uuid
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,17 +48,18 @@ class AppendLog:
         df.write.mode("overwrite").parquet(f"{self.path}/{self.PREFIX}{rid}")
         return rid
 
-    def read(self, spark: SparkSession, with_run: bool = False) -> DataFrame:
-        """All committed runs as one table (empty, with the declared schema, when none)."""
-        runs = self.runs(spark)
+    def read(self, spark: SparkSession, with_run: bool = False, runs: list[str] | None = None) -> DataFrame:
+        """Committed runs (all, or the given ones) as one table; empty with the declared schema when none.
+
+        All run folders are read by one scan, however many appends the log holds.
+        """
+        runs = self.runs(spark) if runs is None else runs
         if not runs:
             if self.schema is None:
                 raise FileNotFoundError(f"no committed run under {self.path} and no schema given")
             empty = spark.createDataFrame([], self.schema)
             return empty.withColumn("run_id", F.lit(None).cast("string")) if with_run else empty
-        frames = [
-            spark.read.parquet(f"{self.path}/{self.PREFIX}{r}").withColumn("run_id", F.lit(r)) if with_run
-            else spark.read.parquet(f"{self.path}/{self.PREFIX}{r}")
-            for r in runs
-        ]
-        return reduce(lambda a, b: a.unionByName(b), frames)
+        df = spark.read.parquet(*[f"{self.path}/{self.PREFIX}{r}" for r in runs])
+        if with_run:
+            df = df.withColumn("run_id", F.regexp_extract(F.col("_metadata.file_path"), r"/run=([^/]+)/", 1))
+        return df
