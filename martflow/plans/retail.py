@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from martflow.operators import retail as ops
 from martflow.operators import users as user_ops
 from martflow.operators.warehouse import assign_surrogate_keys, insert_new_keys
-from martflow.session import fresh_dir
+from martflow.session import fresh_dir, shared_dir
 from martflow.sinks.append_log import AppendLog
 from martflow.sinks.versioned import VersionedTable
 from martflow.sources import read_table
@@ -312,6 +312,11 @@ class RetailWarehouse:
         valid = ops.valid_typed_lines(lines)
         load_products(spark, self.products, valid)
         winners, losers = ops.first_version_per_key(valid, "order_id", ops.ARRIVAL_ORDER)
+        # The winners feed the loser report, the fact and the mart: checkpoint them once
+        # (re-parsing the lines is cheap; re-aggregating them per order id is not).
+        shared_dir(spark)
+        winners = winners.checkpoint()
+        losers = valid.join(winners.select(*ops.ARRIVAL_ORDER), ops.ARRIVAL_ORDER, "left_anti")
         if self.orders.runs(spark):
             known = self.orders.read(spark).select("order_id")
             repeats = winners.join(known, "order_id", "left_semi")
