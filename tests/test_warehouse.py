@@ -148,3 +148,20 @@ def test_append_log_replaces_a_retried_run(spark, scratch_dir):
     log.append(spark.createDataFrame([(2,)], "x int"), "r2")
     log.append(spark.createDataFrame([(3,)], "x int"), "r2")
     assert sorted(r.x for r in log.read(spark).collect()) == [1, 3]
+
+
+def test_split_then_join_restores_the_fact(spark, sf_dir, scratch_dir):
+    from martflow.operators.relational import denormalize
+
+    fact = jobs.order_fact_load(spark, sf_dir, scratch_dir).select(
+        "order_id", "product_id", "product_name", "quantity", "price_per_unit", "total_price"
+    )
+    orders, products = ops.split_dimension(fact, "product_id", ["product_name"])
+    restored = denormalize(orders, [(products, ["product_id"])]).select(*fact.columns)
+    assert restored.exceptAll(fact).count() == 0 and fact.exceptAll(restored).count() == 0
+    bad = spark.createDataFrame([(1, "a"), (1, "b")], "product_id int, product_name string")
+    try:
+        ops.split_dimension(bad, "product_id", ["product_name"])
+        raise AssertionError("a name that does not depend on the id must refuse the split")
+    except ValueError:
+        pass
