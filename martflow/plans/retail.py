@@ -182,12 +182,13 @@ class FileLanding:
         """Append the lines of files not yet in the ledger; return the run id (None when nothing is new)."""
         known = self.ledger.read(spark)
         new = lines.join(known.select("source_file"), "source_file", "left_anti")
-        files = new.select("source_file", "landed_at").distinct()
-        if files.limit(1).count() == 0:
-            return None
         run = uuid.uuid4().hex
+        # The inbox is scanned once: its new lines are written, and the written run tells
+        # whether anything was new. A run that is never recorded in the ledger stays unread.
         self.raw.append(new, run)
-        landed = spark.read.parquet(f"{self.raw.path}/{AppendLog.PREFIX}{run}")
+        landed = self.raw.read(spark, runs=[run])
+        if landed.limit(1).count() == 0:
+            return None
         # Batch numbers continue after the highest one recorded, in arrival order.
         start = known.agg(F.coalesce(F.max("batch_no"), F.lit(0))).scalar() + F.lit(1)
         from martflow.operators.warehouse import number_rows
@@ -369,9 +370,10 @@ class CustomerWarehouse:
         self.mart = VersionedTable(f"{self.root}/mart/card_totals")
 
     def run(self, spark: SparkSession, user_export: DataFrame, order_lines: DataFrame) -> None:
-        self.raw_users.append(user_export)
-        dim, rejected = user_ops.user_dimension(self.raw_users.read(spark))
-        self.user_rejects.append(rejected)
+        # Only the export just landed is validated; users already loaded keep their first row.
+        users_run = self.raw_users.append(user_export)
+        dim, rejected = user_ops.user_dimension(self.raw_users.read(spark, runs=[users_run]))
+        self.user_rejects.append(rejected, users_run)
         if self.users.versions(spark):
             old = self.users.read(spark)
             dim = old.unionByName(insert_new_keys(dim, old, ["user_id"]))
