@@ -165,3 +165,14 @@ def test_split_then_join_restores_the_fact(spark, sf_dir, scratch_dir):
         raise AssertionError("a name that does not depend on the id must refuse the split")
     except ValueError:
         pass
+
+
+def test_customer_pipeline_second_run_changes_nothing(spark, sf_dir, scratch_dir):
+    first = sorted(tuple(r) for r in jobs.customer_files_to_card_totals(spark, sf_dir, scratch_dir).collect())
+    second = sorted(tuple(r) for r in jobs.customer_files_to_card_totals(spark, sf_dir, scratch_dir).collect())
+    assert first == second and first
+    wh = jobs.CustomerWarehouse(scratch_dir)
+    users = wh.users.read(spark)
+    assert users.select("user_id").distinct().count() == users.count()
+    cards = wh.cards.read(spark)
+    assert cards.select("card_number").distinct().count() == cards.count()
