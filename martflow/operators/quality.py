@@ -64,6 +64,27 @@ def foreign_key_violations(child: DataFrame, parent: DataFrame, child_keys: list
     return orphans.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("violations"))
 
 
+def small_parent_violations(child: DataFrame, checks: list[tuple[str, str, DataFrame, str]]) -> DataFrame:
+    """Foreign keys to small dimensions, all checked in one pass over ``child``: (rule, violations).
+
+    ``checks`` holds (rule, child column, parent frame, parent column). Each parent's key
+    set is broadcast after a size check and looked up with a left join; the child is read once.
+    """
+    from martflow.functions import bounded_broadcast
+
+    flagged = child
+    counts = []
+    for i, (rule, column, parent, parent_column) in enumerate(checks):
+        keys = bounded_broadcast(parent.select(F.col(parent_column).alias(f"_k{i}")).distinct().withColumn(f"_hit{i}", F.lit(True)))
+        flagged = flagged.join(keys, F.col(column) == F.col(f"_k{i}"), "left")
+        counts.append(F.count_if(F.col(column).isNotNull() & F.col(f"_hit{i}").isNull()).alias(rule))
+    row = flagged.agg(*counts)
+    stack = ", ".join(f"'{rule}', `{rule}`" for rule, *_ in checks)
+    return row.selectExpr(f"stack({len(checks)}, {stack}) AS (rule, violations)").select(
+        "rule", F.col("violations").cast("bigint")
+    )
+
+
 def count_zeros(df: DataFrame, columns: list[str]) -> dict[str, int]:
     """Rows equal to 0 per column (NULL and negative values do not count)."""
     row = df.agg(*[F.count_if(F.col(c) == 0).alias(c) for c in columns]).first()

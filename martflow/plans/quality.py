@@ -7,7 +7,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martflow.operators.quality import check_row_constraints, foreign_key_violations, key_violations
+from martflow.operators.quality import (
+    check_row_constraints,
+    foreign_key_violations,
+    key_violations,
+    small_parent_violations,
+)
 from martflow.sources import read_table
 
 PRIMARY_KEYS = [
@@ -31,6 +36,9 @@ FOREIGN_KEYS = [
     ("fk_flights_arrival_airport", "flights", ["arrival_airport"], "airports", ["airport_code"]),
 ]
 
+# Foreign keys whose parent is a fixed dimension are checked together in one pass over the child.
+DIMENSION_PARENTS = {"aircrafts", "airports"}
+
 
 def airline_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows breaking each key, foreign-key and not-null rule: (rule, violations)."""
@@ -42,7 +50,12 @@ def airline_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     parts += [
         foreign_key_violations(t(child), t(parent), ck, pk).select(F.lit(rule).alias("rule"), "violations")
         for rule, child, ck, parent, pk in FOREIGN_KEYS
+        if parent not in DIMENSION_PARENTS
     ]
+    to_dimensions = [r for r in FOREIGN_KEYS if r[3] in DIMENSION_PARENTS]
+    for child in sorted({r[1] for r in to_dimensions}):
+        checks = [(rule, ck[0], t(parent), pk[0]) for rule, c, ck, parent, pk in to_dimensions if c == child]
+        parts.append(small_parent_violations(t(child), checks))
     parts.append(
         check_row_constraints(t("ticket_flights"), {"nn_ticket_flights_fare": F.col("fare_conditions").isNotNull()})
     )
