@@ -94,3 +94,14 @@ def test_clustered_layout_keeps_rows_and_sorts_files(spark, scratch_dir):
     assert ranges == 4
     plan = back.where("seat_no = '7'")._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters" in plan and "seat_no" in plan
+
+
+def test_insert_named_columns_fills_defaults(spark, scratch_dir):
+    from martflow.sinks.tables import create_table_if_absent, insert_columns
+
+    create_table_if_absent(spark, "promo_defaults", "promo_id BIGINT, code STRING, used_count INT DEFAULT 0, "
+                           "is_active INT DEFAULT 1", scratch_dir)
+    create_table_if_absent(spark, "promo_defaults", "promo_id BIGINT", scratch_dir)  # already there: no change
+    insert_columns(spark.createDataFrame([(1, "SPRING")], "promo_id bigint, code string"), "promo_defaults")
+    assert [tuple(r) for r in spark.table("promo_defaults").collect()] == [(1, "SPRING", 0, 1)]
+    spark.sql("DROP TABLE promo_defaults")
