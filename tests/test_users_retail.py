@@ -77,3 +77,22 @@ def test_added_reports(spark, sf_dir, job, sql, schema):
     expected = rows_of_duck(duck(sf_dir), sql)
     assert expected
     assert_same_rows(rows_of_spark(df), expected)
+
+
+def test_seeded_ages_are_repeatable_and_near_uniform(spark, sf_dir):
+    from pyspark.sql import functions as F
+
+    first = users.seeded_user_age(spark, sf_dir, seed=7)
+    again = users.seeded_user_age(spark, sf_dir, seed=7)
+    other = users.seeded_user_age(spark, sf_dir, seed=8)
+    a = {(r.user_id, r.exported_at): r.random_age for r in first.collect()}
+    assert a == {(r.user_id, r.exported_at): r.random_age for r in again.collect()}
+    assert a != {(r.user_id, r.exported_at): r.random_age for r in other.collect()}
+    per_user = first.groupBy("user_id").agg(F.count_distinct("random_age").alias("n"))
+    assert per_user.where("n > 1").count() == 0  # same user id, same value
+    stats = first.agg(F.min("random_age"), F.max("random_age"), F.count("*")).first()
+    assert stats[0] >= 18 and stats[1] <= 65
+    counts = [r[1] for r in first.groupBy("random_age").count().collect()]
+    expected = stats[2] / 48
+    chi2 = sum((c - expected) ** 2 / expected for c in counts) + (48 - len(counts)) * expected
+    assert chi2 < 100  # 47 degrees of freedom: far below this for a uniform spread
