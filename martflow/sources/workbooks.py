@@ -4,7 +4,8 @@ Workbooks are read as binary files and decoded inside the tasks with ``zipfile``
 ``xml.etree`` (``mapInPandas``), one workbook per task at a time, so many workbooks are read
 in parallel and none passes through the driver. Shared and inline strings, booleans,
 skipped (empty) cells and the active-sheet choice are handled; every cell comes back as text
-(numbers in their stored form) and is cast afterwards with ``try_cast``.
+(numbers in their stored form) and is cast afterwards with ``try_cast``; date and timestamp
+columns also accept spreadsheet serial numbers.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from xml.etree import ElementTree as ET
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructType, TimestampNTZType, TimestampType
 
 NS = {
     "m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
@@ -114,6 +115,22 @@ def scan_xlsx(spark: SparkSession, paths: str, schema: StructType | str, skip_ro
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(paths).select("path", "content")
     text = files.mapInPandas(decode, text_schema)
-    return text.select(
-        "workbook", "row_no", *[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in st]
-    )
+    return text.select("workbook", "row_no", *[typed_cell(F.col(f.name), f.dataType).alias(f.name) for f in st])
+
+
+# Spreadsheet day 0: serial numbers count days from here (the 1900 leap-year quirk included).
+SERIAL_EPOCH = "1899-12-30"
+
+
+def typed_cell(text, data_type):
+    """Cast cell text; date and timestamp columns also accept spreadsheet serial numbers."""
+    serial = text.rlike(r"^[0-9]+(\.[0-9]+)?$")
+    if isinstance(data_type, DateType):
+        days = F.floor(text.try_cast("double")).cast("int")
+        return F.when(serial, F.date_add(F.lit(SERIAL_EPOCH).cast("date"), days)).otherwise(text.try_cast(data_type))
+    if isinstance(data_type, (TimestampType, TimestampNTZType)):
+        seconds = F.round(text.try_cast("double") * F.lit(86400)).cast("long")
+        base = F.lit(SERIAL_EPOCH).cast("timestamp_ntz")
+        from_serial = F.timestamp_add("SECOND", seconds, base).cast(data_type)
+        return F.when(serial, from_serial).otherwise(text.try_cast(data_type))
+    return text.try_cast(data_type)

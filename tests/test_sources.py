@@ -78,6 +78,20 @@ def test_workbook_cells_by_position(spark, scratch_dir):
     assert column_index("A") == 0 and column_index("Z") == 25 and column_index("AA") == 26
 
 
+def test_workbook_date_serials(spark):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+    from pyspark.sql.types import DateType, TimestampNTZType
+
+    from martflow.sources.workbooks import typed_cell
+
+    df = spark.createDataFrame([("45000",), ("45000.5",), ("2024-01-02",), ("x",)], "t string")
+    got = df.select(typed_cell(F.col("t"), DateType()).alias("d"), typed_cell(F.col("t"), TimestampNTZType()).alias("ts")).collect()
+    assert [r.d for r in got] == [dt.date(2023, 3, 15), dt.date(2023, 3, 15), dt.date(2024, 1, 2), None]
+    assert got[1].ts == dt.datetime(2023, 3, 15, 12, 0)
+
+
 def test_csv_export_has_header(spark, scratch_dir):
     df = spark.createDataFrame([(1, "a,b")], "id int, name string")
     write_csv(df, scratch_dir, single_file=True)
