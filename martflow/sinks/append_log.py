@@ -25,7 +25,7 @@ class AppendLog:
 
     def _fs(self, spark: SparkSession):
         jvm = spark.sparkContext._jvm
-        conf = spark._jsparkSession.sessionState().newHadoopConf()
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
         p = jvm.org.apache.hadoop.fs.Path(self.path)
         return p.getFileSystem(conf), p, jvm
 
