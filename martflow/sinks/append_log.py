@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from martflow.sinks.folders import committed_subfolders
+
 
 class AppendLog:
     PREFIX = "run="
@@ -23,24 +25,9 @@ class AppendLog:
         self.path = path.rstrip("/")
         self.schema = schema
 
-    def _fs(self, spark: SparkSession):
-        jvm = spark.sparkContext._jvm
-        conf = spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(self.path)
-        return p.getFileSystem(conf), p, jvm
-
     def runs(self, spark: SparkSession) -> list[str]:
         """Committed run ids, in name order."""
-        fs, root, jvm = self._fs(spark)
-        if not fs.exists(root):
-            return []
-        out = []
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if status.isDirectory() and name.startswith(self.PREFIX):
-                if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                    out.append(name[len(self.PREFIX):])
-        return sorted(out)
+        return committed_subfolders(spark, self.path, self.PREFIX)
 
     def append(self, df: DataFrame, run_id: str | None = None) -> str:
         """Write ``df`` as one committed run and return its id."""

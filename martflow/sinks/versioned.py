@@ -11,6 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martflow.sinks.folders import committed_subfolders
+
 
 class VersionedTable:
     """A table folder holding ``version=000001``, ``version=000002``, ... sub-folders."""
@@ -20,24 +22,9 @@ class VersionedTable:
     def __init__(self, path: str):
         self.path = path.rstrip("/")
 
-    def _fs(self, spark: SparkSession):
-        jvm = spark.sparkContext._jvm
-        conf = spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(self.path)
-        return p.getFileSystem(conf), p, jvm
-
     def versions(self, spark: SparkSession) -> list[int]:
         """Committed version numbers, ascending."""
-        fs, root, jvm = self._fs(spark)
-        if not fs.exists(root):
-            return []
-        found = []
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if status.isDirectory() and name.startswith(self.PREFIX):
-                if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                    found.append(int(name[len(self.PREFIX):]))
-        return sorted(found)
+        return sorted(int(v) for v in committed_subfolders(spark, self.path, self.PREFIX))
 
     def version_path(self, version: int) -> str:
         return f"{self.path}/{self.PREFIX}{version:06d}"
