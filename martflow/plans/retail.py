@@ -20,9 +20,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from martflow.functions import left_join_skip_null_keys
 from martflow.operators import retail as ops
 from martflow.operators import users as user_ops
-from martflow.operators.warehouse import assign_surrogate_keys, insert_new_keys
+from martflow.operators.warehouse import assign_surrogate_keys, insert_new_keys, number_rows
 from martflow.session import fresh_dir, shared_dir
 from martflow.sinks.append_log import AppendLog
 from martflow.sinks.versioned import VersionedTable
@@ -191,8 +192,6 @@ class FileLanding:
             return None
         # Batch numbers continue after the highest one recorded, in arrival order.
         start = known.agg(F.coalesce(F.max("batch_no"), F.lit(0))).scalar() + F.lit(1)
-        from martflow.operators.warehouse import number_rows
-
         keys = number_rows(
             landed.groupBy("source_file").agg(F.min("landed_at").alias("landed_at")),
             ["landed_at", "source_file"],
@@ -422,8 +421,6 @@ FROM o JOIN cards c USING (card_number) LEFT JOIN u ON c.user_id = u.user_id GRO
 
 def orders_with_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order lines widened with the latest attributes of their user."""
-    from martflow.functions import left_join_skip_null_keys
-
     latest = user_ops.latest_user_record(read_table(spark, data_dir, "shop_users")).select(
         "user_id", "name", "surname", "city", "country"
     )
