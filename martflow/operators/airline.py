@@ -81,21 +81,31 @@ def flights_by_occupancy(occupancy: DataFrame, min_rate: int = 80) -> DataFrame:
 
 
 def reprice_by_occupancy(ticket_flights: DataFrame, occupancy: DataFrame, high: int = 80, low: int = 30,
-                         raise_factor: str = "1.10", cut_factor: str = "0.95") -> DataFrame:
+                         raise_factor: str = "1.10", cut_factor: str = "0.95", hot_legs: int = 1_000_000) -> DataFrame:
     """New leg prices: ×1.10 on flights fuller than ``high``, ×0.95 below ``low``.
 
     Business and NULL fares never change, nor do flights without an occupancy (no seats).
     Rounding is half away from zero to cents. Apply once to the original prices: running
     it on its own output compounds the change.
+
+    Every leg meets its flight's occupancy. Flights with more than ``hot_legs`` legs are
+    split off: their few occupancy rows are broadcast (at most total legs / ``hot_legs`` of
+    them), so the hot flight's legs are priced map-side instead of piling into one shuffle
+    partition; the remaining legs join the other flights as usual.
     """
-    occ = occupancy.select("flight_id", "occ_rate")
+    occ = occupancy.select("flight_id", "occ_rate", "tickets")
+    hot = F.broadcast(occ.where(F.col("tickets") > hot_legs).select("flight_id", "occ_rate"))
+    hot_legs_rows = ticket_flights.join(hot, "flight_id")
+    other_legs = ticket_flights.join(hot.select("flight_id"), "flight_id", "left_anti").join(
+        occ.where(F.col("tickets") <= hot_legs).select("flight_id", "occ_rate"), "flight_id", "left"
+    )
     factor = (
         F.when(F.col("fare_conditions").isNull() | (F.col("fare_conditions") == "Business"), None)
         .when(F.col("occ_rate") > high, F.lit(raise_factor).cast("decimal(4,2)"))
         .when(F.col("occ_rate") < low, F.lit(cut_factor).cast("decimal(4,2)"))
     )
     return (
-        ticket_flights.join(occ, "flight_id", "left")
+        hot_legs_rows.unionByName(other_legs)
         .withColumn("factor", factor)
         .select(
             "ticket_no",

@@ -108,3 +108,15 @@ def test_median_is_interpolated(spark):
                                LEG_SCHEMA)
     got = {r.flight_id: r.median_ticket_amount for r in ops.flight_median_amount(tf).collect()}
     assert got == {1: 1.505, 2: 5.0}
+
+
+def test_repricing_with_hot_flight_split_matches_plain_join(spark, sf_dir):
+    from martflow.sources import read_table
+
+    tf, fl, se = (read_table(spark, sf_dir, n) for n in ("ticket_flights", "flights", "seats"))
+    occ = ops.flight_occupancy(tf, fl, se)
+    split = ops.reprice_by_occupancy(tf, occ, hot_legs=200)  # several flights count as hot here
+    plain = ops.reprice_by_occupancy(tf, occ)
+    assert occ.where("tickets > 200").count() > 0
+    assert split.count() == tf.count()
+    assert split.exceptAll(plain).count() == 0 and plain.exceptAll(split).count() == 0
