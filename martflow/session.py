@@ -23,6 +23,22 @@ DEFAULT_CONF = {
 }
 
 
+def cluster_settings(total_cores: int) -> dict[str, str]:
+    """Settings for large inputs on a cluster with ``total_cores`` executor cores.
+
+    Shuffles start with several partitions per core (adaptive execution merges the small
+    ones towards 128 MB), scans split files into 256 MB partitions, and skewed join
+    partitions above 256 MB are split.
+    """
+    return {
+        "spark.sql.shuffle.partitions": str(max(200, 4 * total_cores)),
+        "spark.sql.files.maxPartitionBytes": "256m",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256m",
+        "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    }
+
+
 def build_session(app_name: str = "martflow", master: str | None = None, **conf: str) -> SparkSession:
     """Create (or reuse) a SparkSession with the settings the jobs assume."""
     builder = SparkSession.builder.appName(app_name)
