@@ -10,10 +10,14 @@ harmless because the checkpoint already knows it.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from martflow.sinks.append_log import AppendLog
+
 
 def inbox_stream(spark: SparkSession, inbox: str, schema: StructType | str, archive: str | None = None,
                  file_glob: str = "*.csv", max_files_per_trigger: int | None = None) -> DataFrame:
@@ -43,3 +47,37 @@ def ingest_to_raw(rows: DataFrame, raw: str, checkpoint: str, until_idle: bool =
 def read_raw(spark: SparkSession, raw: str) -> DataFrame:
     """Everything ingested so far."""
     return spark.read.option("pathGlobFilter", "*.parquet").option("recursiveFileLookup", "true").parquet(raw)
+
+
+def ingest_new_files(spark: SparkSession, inbox: str, raw: str, ledger: str, schema: StructType | str,
+                     file_glob: str = "*.csv") -> str | None:
+    """Batch landing: append CSV files whose name is not in the ledger yet, then record their names.
+
+    Listing reads only paths (``binaryFile`` without its content column), so the ledger
+    check costs nothing per byte of data. Lines are appended as one committed run and the
+    names recorded under the same run id afterwards; readers trust only runs named in the
+    ledger, so a stop in between lands the files again next time. A changed file under a
+    known name is ignored. Returns the run id, or None when nothing is new.
+    """
+    ledger_log = AppendLog(ledger, StructType.fromDDL("source_file string"))
+    listed = (
+        spark.read.format("binaryFile").option("pathGlobFilter", file_glob).load(inbox)
+        .select(F.col("path"), F.element_at(F.split("path", "/"), -1).alias("source_file"))
+    )
+    new = listed.join(ledger_log.read(spark).select("source_file"), "source_file", "left_anti")
+    paths = [r.path for r in new.select("path").collect()]
+    if not paths:
+        return None
+    run = uuid.uuid4().hex
+    lines = spark.read.schema(schema).option("header", True).csv(paths).withColumn("source_file", F.col("_metadata.file_name"))
+    AppendLog(raw).append(lines, run)
+    ledger_log.append(spark.createDataFrame([(p.rsplit("/", 1)[-1],) for p in paths], "source_file string"), run)
+    return run
+
+
+def landed_lines(spark: SparkSession, raw: str, ledger: str) -> DataFrame:
+    """Lines of the landings recorded in the ledger."""
+    runs = AppendLog(ledger).runs(spark)
+    if not runs:
+        raise FileNotFoundError("nothing has landed yet")
+    return AppendLog(raw).read(spark, runs=runs)

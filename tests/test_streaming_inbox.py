@@ -39,3 +39,18 @@ def test_empty_inbox_is_no_work(spark, scratch_dir):
     os.makedirs(f"{base}/inbox", exist_ok=True)
     ingest_to_raw(inbox_stream(spark, f"{base}/inbox", SCHEMA), f"{base}/raw", f"{base}/ckpt")
     assert not os.path.exists(f"{base}/raw") or not any(f.endswith(".parquet") for _, _, fs in os.walk(f"{base}/raw") for f in fs)
+
+
+def test_batch_landing_by_file_name(spark, scratch_dir):
+    from martflow.streaming.inbox import ingest_new_files, landed_lines
+
+    base = scratch_dir.removeprefix("file:")
+    inbox, raw, ledger = f"{base}/inbox", f"{base}/raw", f"{base}/ledger"
+    _drop(inbox, "orders_1.csv", ["O-1,Cap,1", "O-2,Hat,2"])
+    assert ingest_new_files(spark, inbox, raw, ledger, SCHEMA) is not None
+    assert ingest_new_files(spark, inbox, raw, ledger, SCHEMA) is None  # nothing new
+    _drop(inbox, "orders_1.csv", ["O-1,Cap,9"])  # changed under a known name: ignored
+    _drop(inbox, "orders_2.csv", ["O-3,Zip,3"])
+    ingest_new_files(spark, inbox, raw, ledger, SCHEMA)
+    rows = sorted((r.source_file, r.order_id, r.quantity) for r in landed_lines(spark, raw, ledger).collect())
+    assert rows == [("orders_1.csv", "O-1", "1"), ("orders_1.csv", "O-2", "2"), ("orders_2.csv", "O-3", "3")]
