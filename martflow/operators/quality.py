@@ -41,10 +41,18 @@ def check_row_constraints(df: DataFrame, rules: dict[str, Column]) -> DataFrame:
     )
 
 
-def key_violations(df: DataFrame, keys: list[str], primary: bool = True) -> DataFrame:
-    """One-row count of rows whose key repeats or (for a primary key) has a NULL part."""
+def key_groups(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows per key value (``n``) and whether the key has a NULL part (``has_null``)."""
     any_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
-    grouped = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.max(any_null.cast("int")).alias("has_null"))
+    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.max(any_null.cast("int")).alias("has_null"))
+
+
+def key_violations(df: DataFrame, keys: list[str], primary: bool = True, groups: DataFrame | None = None) -> DataFrame:
+    """One-row count of rows whose key repeats or (for a primary key) has a NULL part.
+
+    ``groups`` may pass a :func:`key_groups` result that other checks share.
+    """
+    grouped = groups if groups is not None else key_groups(df, keys)
     bad = (F.col("n") > 1) if not primary else ((F.col("n") > 1) | (F.col("has_null") == 1))
     if not primary:
         bad = bad & (F.col("has_null") == 0)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from martflow.operators.quality import (
     check_row_constraints,
     foreign_key_violations,
+    key_groups,
     key_violations,
     small_parent_violations,
 )
@@ -46,9 +47,20 @@ def airline_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     def t(name: str) -> DataFrame:
         return read_table(spark, data_dir, name)
 
-    parts = [key_violations(t(tbl), keys).select(F.lit(rule).alias("rule"), "violations") for rule, tbl, keys in PRIMARY_KEYS]
+    # Key groups of each table are computed once and shared by its key check and by
+    # foreign keys that point at the same columns.
+    groups = {(tbl, tuple(keys)): key_groups(t(tbl), keys) for _, tbl, keys in PRIMARY_KEYS}
+
+    def parent_keys(parent: str, pk: list[str]) -> DataFrame:
+        shared = groups.get((parent, tuple(pk)))
+        return shared.select(*pk) if shared is not None else t(parent).select(*pk)
+
+    parts = [
+        key_violations(t(tbl), keys, groups=groups[(tbl, tuple(keys))]).select(F.lit(rule).alias("rule"), "violations")
+        for rule, tbl, keys in PRIMARY_KEYS
+    ]
     parts += [
-        foreign_key_violations(t(child), t(parent), ck, pk).select(F.lit(rule).alias("rule"), "violations")
+        foreign_key_violations(t(child), parent_keys(parent, pk), ck, pk).select(F.lit(rule).alias("rule"), "violations")
         for rule, child, ck, parent, pk in FOREIGN_KEYS
         if parent not in DIMENSION_PARENTS
     ]
