@@ -169,42 +169,55 @@ def amount_frequencies(ticket_flights: DataFrame) -> DataFrame:
     return ticket_flights.groupBy("flight_id", "amount").agg(F.count(F.lit(1)).alias("n"))
 
 
-def exact_median(freq: DataFrame, key: str, value: str = "amount", count: str = "n") -> DataFrame:
-    """Exact interpolated median per ``key`` from (key, value, count) frequency rows.
+def ranked_frequencies(freq: DataFrame, key: str, value: str = "amount", count: str = "n") -> DataFrame:
+    """Adds running counts over the sorted distinct values of each ``key``: ``before``, ``upto``, ``total``.
 
-    Works on distinct values only: a running count over the sorted distinct values of a
-    group finds the one or two middle positions. The window therefore holds one row per
-    distinct value, never one per input row, even for a group with a tenth of the data.
+    The window holds one row per distinct value, never one per input row, even for a
+    group with a tenth of the data.
     """
     w = Window.partitionBy(key).orderBy(value)
-    ranked = (
+    return (
         freq.withColumn("upto", F.sum(count).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
         .withColumn("total", F.sum(count).over(Window.partitionBy(key)))
         .withColumn("before", F.col("upto") - F.col(count))
     )
-    # 0-based positions of the middle element(s): lo = (total-1) div 2, hi = total div 2.
+
+
+def median_of_ranked(value: str = "amount"):
+    """Aggregate over :func:`ranked_frequencies` rows: the exact interpolated median, as a double.
+
+    The middle 0-based positions are ``(total-1) div 2`` and ``total div 2``; the median is
+    the mean of the values holding them.
+    """
     lo = F.expr("(total - 1) div 2")
     hi = F.expr("total div 2")
-    picked = ranked.where(
-        ((F.col("before") <= lo) & (F.col("upto") > lo)) | ((F.col("before") <= hi) & (F.col("upto") > hi))
-    )
-    return picked.groupBy(key).agg(
-        ((F.min(value).cast("double") + F.max(value).cast("double")) / F.lit(2.0)).alias("median")
-    )
+    holds_lo = (F.col("before") <= lo) & (F.col("upto") > lo)
+    holds_hi = (F.col("before") <= hi) & (F.col("upto") > hi)
+    return (F.max(F.when(holds_lo, F.col(value))).cast("double") + F.max(F.when(holds_hi, F.col(value))).cast("double")) / F.lit(2.0)
+
+
+def exact_median(freq: DataFrame, key: str, value: str = "amount", count: str = "n") -> DataFrame:
+    """Exact interpolated median per ``key`` from (key, value, count) frequency rows."""
+    return ranked_frequencies(freq, key, value, count).groupBy(key).agg(median_of_ranked(value).alias("median"))
 
 
 def ticket_price_stats(ticket_flights: DataFrame, with_amounts: bool = True) -> DataFrame:
-    """Per flight: min, max, rounded mean, range, exact median and (optionally) sorted amounts."""
-    freq = amount_frequencies(ticket_flights)
-    stats = freq.groupBy("flight_id").agg(
+    """Per flight: min, max, rounded mean, range, exact median and (optionally) sorted amounts.
+
+    One pass: distinct (flight, amount) counts, running counts per flight, then a single
+    aggregate on the same partitioning computes every statistic (no join back).
+    """
+    ranked = ranked_frequencies(amount_frequencies(ticket_flights), "flight_id")
+    aggs = [
         F.min("amount").alias("min_amount"),
         F.max("amount").alias("max_amount"),
         rounded_ratio(F.sum(to_cents("amount") * F.col("n")), F.sum("n") * F.lit(100), 2, "decimal(12,2)").alias(
             "avg_amount"
         ),
-        *([sorted_with_repeats("amount", "n").alias("amounts")] if with_amounts else []),
-    )
-    med = exact_median(freq, "flight_id").withColumnRenamed("median", "median_amount")
+        median_of_ranked("amount").alias("median_amount"),
+    ]
+    if with_amounts:
+        aggs.append(sorted_with_repeats("amount", "n").alias("amounts"))
     cols = [
         "flight_id",
         "min_amount",
@@ -215,7 +228,7 @@ def ticket_price_stats(ticket_flights: DataFrame, with_amounts: bool = True) ->
     ]
     if with_amounts:
         cols.append("amounts")
-    return stats.join(med, "flight_id").select(*cols)
+    return ranked.groupBy("flight_id").agg(*aggs).select(*cols)
 
 
 def flight_median_amount(ticket_flights: DataFrame) -> DataFrame:
