@@ -147,3 +147,16 @@ def test_category_sales_use_item_price(spark):
     products = spark.createDataFrame([(1, "hats", Decimal("99.00")), (2, "hats", Decimal("1.00"))],
                                      "product_id bigint, category string, price decimal(10,2)")
     assert tuple(category_sales(items, products).first()) == ("hats", 6, Decimal("20.50"))
+
+
+def test_null_keys_spread_and_match_nothing(spark):
+    from martflow.functions import left_join_skip_null_keys
+
+    left = spark.range(0, 2000).selectExpr("id", "CASE WHEN id % 10 = 0 THEN 'u1' END AS user_id")
+    right = spark.createDataFrame([("u1", "Anna"), (None, "nobody")], "user_id string, name string")
+    out = left_join_skip_null_keys(left, right, ["user_id"])
+    assert out.count() == 2000
+    assert out.where("user_id IS NULL AND name IS NOT NULL").count() == 0
+    assert out.where("name = 'Anna'").count() == 200
+    assert "_spread" in out._jdf.queryExecution().analyzed().toString()  # joined on key plus spread
+    assert out.columns == ["id", "user_id", "name"]
