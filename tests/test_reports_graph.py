@@ -160,3 +160,20 @@ def test_null_keys_spread_and_match_nothing(spark):
     assert out.where("name = 'Anna'").count() == 200
     assert "_spread" in out._jdf.queryExecution().analyzed().toString()  # joined on key plus spread
     assert out.columns == ["id", "user_id", "name"]
+
+
+def test_null_key_rows_use_many_partitions(spark):
+    from martflow.functions import left_join_skip_null_keys
+
+    saved = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        left = spark.range(0, 4000).selectExpr("id", "CASE WHEN id % 10 = 0 THEN 'u1' END AS user_id")
+        right = spark.createDataFrame([("u1", "Anna")], "user_id string, name string")
+        out = left_join_skip_null_keys(left, right, ["user_id"]).withColumn("p", F.spark_partition_id())
+        used = out.where("user_id IS NULL").groupBy("p").agg(F.max("name")).count()
+        assert used > 1
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
