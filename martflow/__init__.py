@@ -3,7 +3,7 @@
 Sub-packages:
 
 * ``functions``  – reusable Column expressions (exact rounding, text parsing, labels).
-* ``sources``    – table readers (Parquet folders, CSV, delimited text, JSON, JDBC, workbooks).
+* ``sources``    – table readers (Parquet folders, CSV, delimited text, JSON, JDBC).
 * ``sinks``      – writers (append, versioned full refresh, CSV, text reports, clustered layout).
 * ``operators``  – DataFrame -> DataFrame building blocks grouped by subject area.
 * ``plans``      – runnable jobs: each takes ``(spark, data_dir, ...)`` and returns a DataFrame.

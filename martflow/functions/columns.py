@@ -41,7 +41,7 @@ def parse_iso_timestamp(c: str | Column) -> Column:
     """Zoneless timestamp from ISO-8601 text ('T' or space, trailing 'Z' dropped); else NULL."""
     t = col_(c)
     body = F.regexp_replace(F.regexp_replace(t, "Z$", ""), " ", "T")
-    return F.when(t.rlike(ISO_TIMESTAMP_TEXT), F.try_to_timestamp(body, F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]")).cast("timestamp_ntz"))
+    return F.when(t.rlike(ISO_TIMESTAMP_TEXT), body.try_cast("timestamp_ntz"))
 
 
 def elapsed_seconds(start: str | Column, end: str | Column) -> Column:

@@ -24,11 +24,6 @@ def validate(df: DataFrame, rules: dict[str, Column]) -> DataFrame:
     return df.withColumn("reasons", failure_reasons(rules)).withColumn("is_valid", F.size("reasons") == 0)
 
 
-def split_valid(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(valid rows, rejected rows) of a frame produced by :func:`validate`."""
-    return checked.where("is_valid"), checked.where("NOT is_valid")
-
-
 def check_row_constraints(df: DataFrame, rules: dict[str, Column]) -> DataFrame:
     """Rows breaking each CHECK / NOT NULL rule, in one pass: (rule, violations).
 

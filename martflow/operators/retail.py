@@ -179,5 +179,5 @@ def category_sales(order_items: DataFrame, products: DataFrame) -> DataFrame:
     return (
         items.join(bounded_broadcast(products.select("product_id", "category")), "product_id")
         .groupBy("category")
-        .agg(F.sum("units").cast("bigint").alias("units_sold"), F.sum("revenue").cast("decimal(22,2)").alias("revenue"))
+        .agg(F.sum("units").cast("bigint").alias("total_quantity"), F.sum("revenue").cast("decimal(18,2)").alias("total_sales"))
     )

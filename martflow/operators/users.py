@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martflow.functions.components import connected_components
+
 from martflow.functions import parse_int_text, rounded_ratio
 from martflow.operators.quality import validate
 
@@ -221,3 +223,20 @@ def explode_multivalued(df: DataFrame, column: str, sep: str, keys: list[str]) -
     return df.select(*keys, F.posexplode_outer(pieces).alias("position", "value")).select(
         *keys, F.col("position").cast("int"), "value"
     )
+
+
+def linked_by_card(held: DataFrame) -> DataFrame:
+    """Users connected through shared cards: ``(user_id, group_id, user_count, card_count)``.
+
+    ``held`` has ``user_id`` and ``card_number``; rows where either is NULL or empty don't count. Each card
+    links its holders to the first of them, so a card with many holders makes no more links than
+    holders. ``group_id`` is the smallest user of a group; users who share no card are left out.
+    """
+    held = held.where("user_id != '' and card_number != ''").select("user_id", "card_number").distinct()
+    first = held.groupBy("card_number").agg(F.min("user_id").alias("first"))
+    edges = held.join(first, "card_number").select(F.col("first").alias("a"), F.col("user_id").alias("b"))
+    groups = connected_components(edges).select(F.col("node").alias("user_id"), F.col("component").alias("group_id"))
+    users = groups.groupBy("group_id").agg(F.count("*").alias("user_count"))
+    # all holders of a card are in one group, so its first holder tells which
+    cards = first.join(groups, F.col("first") == F.col("user_id")).groupBy("group_id").agg(F.count("*").alias("card_count"))
+    return groups.join(users, "group_id").join(cards, "group_id").select("user_id", "group_id", "user_count", "card_count")

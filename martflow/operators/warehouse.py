@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martflow.operators.retail import first_version_per_key
+from martflow.session import shared_dir
 
 # monotonically_increasing_id() keeps the partition index in the bits above this position.
 _ROW_BITS = 33
@@ -32,10 +33,8 @@ def number_rows(df: DataFrame, order_by: list[str], start: int | Column = 1, nam
     Rows are range-partitioned and sorted by ``order_by``, which must be unique per row;
     each row's position inside its partition comes from ``monotonically_increasing_id``
     and each partition's offset from a running total over the per-partition counts (one
-    small row per partition). Both branches read the same range-partitioned exchange and,
-    with unique keys, a recomputed partition gets the same rows in the same order, so the
-    numbers are stable within the job that writes them. Write the result before other
-    tables join to it.
+    small row per partition). The partitioned rows are checkpointed to the shared folder
+    first, so that counts and positions come from one copy, however the rest is planned.
     """
     parts = df.sparkSession.sparkContext.defaultParallelism
     tagged = (
@@ -45,6 +44,8 @@ def number_rows(df: DataFrame, order_by: list[str], start: int | Column = 1, nam
         .withColumn("_part", F.shiftright("_mid", _ROW_BITS))
         .withColumn("_pos", F.col("_mid").bitwiseAND(F.lit((1 << _ROW_BITS) - 1)))
     )
+    shared_dir(df.sparkSession)
+    tagged = tagged.checkpoint()
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.withColumn(
         "_offset", F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))

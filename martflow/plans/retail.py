@@ -127,10 +127,12 @@ def order_fact_load(spark: SparkSession, data_dir: str, target_dir: str | None =
     load_products(spark, products, valid)
     winners, losers = ops.first_version_per_key(valid, "order_id", ops.ARRIVAL_ORDER)
     AppendLog(f"{root}/rejects").append(losers.withColumn("reasons", F.array(F.lit("superseded"))))
+    log = AppendLog(f"{root}/orders")
+    if log.runs(spark):
+        winners = insert_new_keys(winners, log.read(spark), ["order_id"])
     fact = ops.attach_product_ids(winners, products.read(spark)).select(
         "order_id", "product_name", "quantity", "price_per_unit", "total_price", "product_id", "source_file", "line_no"
     )
-    log = AppendLog(f"{root}/orders")
     log.append(fact)
     return log.read(spark)
 
@@ -162,6 +164,14 @@ SELECT DISTINCT pr.product_id, w.product_name FROM winners w LEFT JOIN products
 # ----------------------------------------------------------------------------- landing and incremental loads
 
 
+RAW_SCHEMA = T.StructType(
+    [
+        T.StructField("source_file", T.StringType()),
+        T.StructField("line_no", T.IntegerType()),
+        T.StructField("landed_at", T.TimestampNTZType()),
+        *[T.StructField(name, T.StringType()) for name in LINE_TEXT_FIELDS],
+    ]
+)
 LEDGER_SCHEMA = T.StructType([T.StructField("source_file", T.StringType()), T.StructField("batch_no", T.LongType())])
 
 
@@ -176,7 +186,7 @@ class FileLanding:
     """
 
     def __init__(self, root: str):
-        self.raw = AppendLog(f"{root}/raw/order_lines")
+        self.raw = AppendLog(f"{root}/raw/order_lines", RAW_SCHEMA)
         self.ledger = AppendLog(f"{root}/raw/ledger", LEDGER_SCHEMA)
 
     def land(self, spark: SparkSession, lines: DataFrame) -> str | None:
@@ -206,10 +216,16 @@ class FileLanding:
 
     def lines(self, spark: SparkSession, runs: list[str] | None = None) -> DataFrame:
         """Landed lines of the committed runs (all of them by default), read by one scan."""
-        runs = self.committed_runs(spark) if runs is None else runs
-        if not runs:
-            raise FileNotFoundError("nothing has landed yet")
-        return self.raw.read(spark, runs=runs)
+        return self.raw.read(spark, runs=self.committed_runs(spark) if runs is None else runs)
+
+    def waiting_runs(self, spark: SparkSession, loaded: list[str]) -> list[str]:
+        """Landed runs that are not among the ``loaded`` ones, in landing order.
+
+        A load takes all of them, not only the run that just landed, so one that stopped after
+        landing is made up for by the next.
+        """
+        first = self.ledger.read(spark, with_run=True).groupBy("run_id").agg(F.min("batch_no").alias("first"))
+        return [r.run_id for r in first.orderBy("first").collect() if r.run_id not in loaded]
 
     def batches(self, spark: SparkSession) -> DataFrame:
         return self.ledger.read(spark)
@@ -271,8 +287,8 @@ def incremental_order_load(spark: SparkSession, data_dir: str, target_dir: str |
     cut = feed.agg(F.percentile_approx("landed_at", 0.5)).scalar()
     load = IncrementalOrderLoad(root)
     for part in (feed.where(F.col("landed_at") <= cut), feed):
-        run = landing.land(spark, part)
-        if run is not None:
+        landing.land(spark, part)
+        for run in landing.waiting_runs(spark, load.fact.runs(spark)):
             load.apply(spark, landing.lines(spark, [run]), landing.batches(spark), run)
     return load.fact.read(spark)
 
@@ -299,12 +315,23 @@ class RetailWarehouse:
         self.orders = AppendLog(f"{self.root}/dds/orders")
         self.rejects = AppendLog(f"{self.root}/rejects/order_lines")
         self.mart = VersionedTable(f"{self.root}/mart/product_popularity")
+        # loaded runs that the mart covers
+        self.shown = AppendLog(f"{self.root}/mart/product_popularity_runs")
 
     def run(self, spark: SparkSession, inbox: DataFrame) -> None:
-        run = self.landing.land(spark, inbox)
-        if run is None:
-            return
-        lines = self.landing.lines(spark, [run])
+        """Land the inbox, load every landed run that the fact lacks, and refresh an outdated mart."""
+        self.landing.land(spark, inbox)
+        for run in self.landing.waiting_runs(spark, self.orders.runs(spark)):
+            self._load(spark, self.landing.lines(spark, [run]), run)
+        if not self.orders.runs(spark):
+            self._load(spark, self.landing.lines(spark, []), "empty")
+        runs = self.orders.runs(spark)
+        if set(runs) != set(self.shown.runs(spark)):
+            self.mart.write(ops.product_popularity(self.orders.read(spark)))
+            for run in set(runs) - set(self.shown.runs(spark)):
+                self.shown.append(spark.createDataFrame([(run,)], "run string"), run)
+
+    def _load(self, spark: SparkSession, lines: DataFrame, run: str) -> None:
         checked = ops.typed_order_lines(lines)
         self.rejects.append(
             checked.where("NOT is_valid").select("source_file", "line_no", *LINE_TEXT_FIELDS, "reasons"), run
@@ -332,7 +359,6 @@ class RetailWarehouse:
         )
         fact = ops.attach_product_ids(winners, self.products.read(spark))
         self.orders.append(fact, run)
-        self.mart.write(ops.product_popularity(self.orders.read(spark)))
 
 
 def retail_order_files_to_popularity_mart(spark: SparkSession, data_dir: str,
@@ -380,9 +406,11 @@ class CustomerWarehouse:
         users = self.users.read(spark)
         self.cards.write(user_ops.card_dimension(users, from_dimension=True))
 
-        run = self.landing.land(spark, order_lines)
-        if run is not None:
-            lines = self.landing.lines(spark, [run])
+        self.landing.land(spark, order_lines)
+        loaded = self.orders.runs(spark)
+        # without any order yet, an empty load gives the fact its columns
+        for run in self.landing.waiting_runs(spark, loaded) or ([] if loaded else ["empty"]):
+            lines = self.landing.lines(spark, [run] if run != "empty" else [])
             checked = ops.typed_order_lines(lines)
             self.line_rejects.append(
                 checked.where("NOT is_valid").select("source_file", "line_no", *LINE_TEXT_FIELDS, "reasons"), run
@@ -457,3 +485,29 @@ SELECT reason, count(*) AS line_count FROM (
     CASE WHEN product_name IS NULL THEN 'product_name' END, CASE WHEN q IS NULL THEN 'quantity' END,
     CASE WHEN t IS NULL THEN 'total_price' END], lambda x: x IS NOT NULL)) AS reason FROM typed)
 GROUP BY 1"""
+
+
+def category_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units sold and revenue per product category, at the price each item was sold for."""
+    return ops.category_sales(read_table(spark, data_dir, "order_items"), read_table(spark, data_dir, "products"))
+
+
+CATEGORY_SALES_SQL = """SELECT p.category, CAST(sum(i.quantity) AS BIGINT) AS total_quantity,
+  CAST(sum(i.quantity * i.price) AS DECIMAL(18,2)) AS total_sales
+FROM order_items i JOIN products p USING (product_id) GROUP BY 1"""
+
+
+def linked_card_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of users whom shared payment cards connect, over any number of steps."""
+    held = [read_table(spark, data_dir, name).select("user_id", "card_number") for name in ("shop_users", "order_feed")]
+    return user_ops.linked_by_card(held[0].unionByName(held[1]))
+
+
+LINKED_CARD_USERS_SQL = """WITH RECURSIVE held AS (
+  SELECT DISTINCT user_id, card_number FROM (SELECT user_id, card_number FROM shop_users UNION ALL SELECT user_id, card_number FROM order_feed)
+  WHERE user_id <> '' AND card_number <> ''),
+near AS (SELECT DISTINCT a.user_id AS u, b.user_id AS v FROM held a JOIN held b USING (card_number)),
+reach AS (SELECT u, v FROM near UNION SELECT r.u, n.v FROM reach r JOIN near n ON r.v = n.u),
+grouped AS (SELECT u AS user_id, min(v) AS group_id, count(*) AS user_count FROM reach GROUP BY 1 HAVING count(*) > 1)
+SELECT user_id, group_id, user_count, card_count FROM grouped JOIN (
+  SELECT group_id, count(DISTINCT card_number) AS card_count FROM grouped JOIN held USING (user_id) GROUP BY 1) USING (group_id)"""

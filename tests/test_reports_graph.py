@@ -40,8 +40,8 @@ def test_group_mean_of_means_known_values(spark):
 
 
 def test_student_averages_drop_students_without_grades(spark):
-    students = spark.createDataFrame([("Ann", "A"), ("Ben", "A")], "full_name string, group_name string")
-    grades = spark.createDataFrame([("Ann", [5, 4, 3, 4, 5])], "full_name string, grades array<int>")
+    students = spark.createDataFrame([(1, "Ann", "A"), (2, "Ben", "A")], "student_id long, full_name string, group_name string")
+    grades = spark.createDataFrame([(1, [5, 4, 3, 4, 5])], "student_id long, grades array<int>")
     rows = cohorts.student_averages(students, grades).collect()
     assert [(r.full_name, round(r.mean_grade, 2)) for r in rows] == [("Ann", 4.2)]
 

@@ -1,4 +1,4 @@
-"""Readers and writers: delimited text, JSON records, JDBC, workbooks, CSV export and clustered layout."""
+"""Readers and writers: delimited text, JSON records, JDBC, CSV export and clustered layout."""
 
 from __future__ import annotations
 
@@ -7,7 +7,6 @@ import zipfile
 
 from martflow.sinks import write_clustered, write_csv
 from martflow.sources import count_rows_per_file, scan_delimited, scan_jdbc, scan_json_records, sink_jdbc
-from martflow.sources.workbooks import column_index, scan_xlsx
 
 
 def test_delimited_text_with_crlf_and_two_character_separator(spark, scratch_dir):
@@ -43,55 +42,6 @@ def test_jdbc_round_trip_in_memory_database(spark):
     assert sorted(tuple(r) for r in back.collect()) == [(i, f"n{i}") for i in range(20)]
 
 
-def _workbook(path: str) -> None:
-    """A two-sheet workbook made up for the test; the second sheet is active."""
-    main = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
-    rel = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
-    pkg = "http://schemas.openxmlformats.org/package/2006/relationships"
-    data = (f'<worksheet xmlns="{main}"><sheetData>'
-            '<row r="1"><c r="A1" t="s"><v>0</v></c><c r="B1" t="s"><v>1</v></c><c r="C1" t="s"><v>2</v></c></row>'
-            '<row r="2"><c r="A2" t="s"><v>3</v></c><c r="C2"><v>34</v></c></row>'
-            '<row r="3"><c r="A3" t="inlineStr"><is><t>Ольга</t></is></c><c r="B3" t="s"><v>4</v></c>'
-            '<c r="C3"><v>27.5</v></c></row></sheetData></worksheet>')
-    other = f'<worksheet xmlns="{main}"><sheetData><row r="1"><c r="A1"><v>1</v></c></row></sheetData></worksheet>'
-    strings = ["name", "city", "age", "Anna", "Омск"]
-    sst = f'<sst xmlns="{main}">' + "".join(f"<si><t>{s}</t></si>" for s in strings) + "</sst>"
-    with zipfile.ZipFile(path, "w") as z:
-        z.writestr("xl/workbook.xml", f'<workbook xmlns="{main}" xmlns:r="{rel}"><bookViews><workbookView activeTab="1"/>'
-                   '</bookViews><sheets><sheet name="a" sheetId="1" r:id="rId1"/><sheet name="b" sheetId="2" r:id="rId2"/>'
-                   '</sheets></workbook>')
-        z.writestr("xl/_rels/workbook.xml.rels", f'<Relationships xmlns="{pkg}">'
-                   '<Relationship Id="rId1" Target="worksheets/sheet1.xml"/>'
-                   '<Relationship Id="rId2" Target="worksheets/sheet2.xml"/></Relationships>')
-        z.writestr("xl/worksheets/sheet1.xml", other)
-        z.writestr("xl/worksheets/sheet2.xml", data)
-        z.writestr("xl/sharedStrings.xml", sst)
-
-
-def test_workbook_cells_by_position(spark, scratch_dir):
-    base = scratch_dir.removeprefix("file:")
-    os.makedirs(base, exist_ok=True)
-    _workbook(f"{base}/users.xlsx")
-    df = scan_xlsx(spark, base, "name string, city string, age int")
-    rows = sorted((r.row_no, r.name, r.city, r.age) for r in df.collect())
-    assert rows == [(2, "Anna", None, 34), (3, "Ольга", "Омск", None)]
-    assert column_index("A") == 0 and column_index("Z") == 25 and column_index("AA") == 26
-
-
-def test_workbook_date_serials(spark):
-    import datetime as dt
-
-    from pyspark.sql import functions as F
-    from pyspark.sql.types import DateType, TimestampNTZType
-
-    from martflow.sources.workbooks import typed_cell
-
-    df = spark.createDataFrame([("45000",), ("45000.5",), ("2024-01-02",), ("x",)], "t string")
-    got = df.select(typed_cell(F.col("t"), DateType()).alias("d"), typed_cell(F.col("t"), TimestampNTZType()).alias("ts")).collect()
-    assert [r.d for r in got] == [dt.date(2023, 3, 15), dt.date(2023, 3, 15), dt.date(2024, 1, 2), None]
-    assert got[1].ts == dt.datetime(2023, 3, 15, 12, 0)
-
-
 def test_csv_export_has_header(spark, scratch_dir):
     df = spark.createDataFrame([(1, "a,b")], "id int, name string")
     write_csv(df, scratch_dir, single_file=True)

@@ -176,3 +176,16 @@ def test_customer_pipeline_second_run_changes_nothing(spark, sf_dir, scratch_dir
     assert users.select("user_id").distinct().count() == users.count()
     cards = wh.cards.read(spark)
     assert cards.select("card_number").distinct().count() == cards.count()
+
+
+def test_load_makes_up_for_a_stop_after_landing(spark, sf_dir, scratch_dir):
+    clean = jobs.retail_order_files_to_popularity_mart(spark, sf_dir, f"{scratch_dir}/clean")
+    jobs.RetailWarehouse(f"{scratch_dir}/stopped").landing.land(spark, jobs._lines(spark, sf_dir))
+    late = jobs.retail_order_files_to_popularity_mart(spark, sf_dir, f"{scratch_dir}/stopped")
+    assert sorted(map(tuple, clean.collect())) == sorted(map(tuple, late.collect()))
+
+
+def test_empty_inbox_is_no_work(spark, sf_dir, scratch_dir):
+    warehouse = jobs.RetailWarehouse(scratch_dir)
+    warehouse.run(spark, jobs._lines(spark, sf_dir).limit(0))
+    assert warehouse.mart.read(spark).count() == 0
