@@ -515,15 +515,16 @@ def boarding_lookup(boarding_passes: DataFrame, tickets: DataFrame, seats: DataF
     """Boarding number and passenger id over passes, tickets, seats (by seat number) and bookings.
 
     Seats join on the seat number alone, so a pass repeats once per aircraft that has
-    such a seat; repeats are kept.
+    such a seat; repeats are kept. The few chosen tickets travel to the large tables, so
+    neither bookings nor passes are shuffled.
     """
     t = tickets.where(F.col("passenger_id").isin(list(passenger_ids))).select("ticket_no", "book_ref", "passenger_id")
+    booked = bookings.select("book_ref").join(bounded_broadcast(t), "book_ref")
     bp = boarding_passes.where(F.col("boarding_no") < below).select("ticket_no", "boarding_no", "seat_no")
     seat_numbers = bounded_broadcast(seats.select("seat_no"))
     return (
-        bp.join(t, "ticket_no")
+        bp.join(bounded_broadcast(booked), "ticket_no")
         .join(seat_numbers, "seat_no")
-        .join(bookings.select("book_ref"), "book_ref")
         .select("boarding_no", "passenger_id")
     )
 

@@ -7,7 +7,7 @@ Order lines arrive as text exactly as landed (see ``order_feed``): ``source_file
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martflow.functions import bounded_broadcast, parse_decimal_text, parse_int_text, rounded_ratio, to_cents
@@ -181,3 +181,49 @@ def category_sales(order_items: DataFrame, products: DataFrame) -> DataFrame:
         .groupBy("category")
         .agg(F.sum("units").cast("bigint").alias("total_quantity"), F.sum("revenue").cast("decimal(18,2)").alias("total_sales"))
     )
+
+
+def products_bought_together(order_items: DataFrame, k: int = 5) -> DataFrame:
+    """For every product, the ``k`` others that most often share an order with it (ties by smaller id).
+
+    Quantities and repeats within an order don't matter. Each pair is counted once, map-side first,
+    so a product in every tenth order shuffles one row per partner and task.
+    """
+    bought = order_items.select("order_id", "product_id").dropna().distinct()
+    pairs = (
+        bought.withColumnRenamed("product_id", "a")
+        .join(bought.withColumnRenamed("product_id", "b"), "order_id")
+        .where("a < b")
+        .groupBy("a", "b")
+        .agg(F.count(F.lit(1)).alias("order_count"))
+    )
+    sides = F.array(F.struct(F.col("a").alias("product_id"), F.col("b").alias("other_product_id")),
+                    F.struct(F.col("b").alias("product_id"), F.col("a").alias("other_product_id")))
+    both = pairs.select(F.explode(sides).alias("side"), "order_count").select("side.*", "order_count")
+    rank = Window.partitionBy("product_id").orderBy(F.desc("order_count"), "other_product_id")
+    return (
+        both.withColumn("position", F.row_number().over(rank))
+        .where(F.col("position") <= k)
+        .select("product_id", "position", "other_product_id", "order_count")
+    )
+
+
+def monthly_sales_stats(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Total sales and best-selling product per month of order.
+
+    ``orders`` has ``order_id`` (one date per order counts, the earliest) and ``ordered_at``; ``lines`` has
+    ``order_id``, ``product_id`` and ``amount`` (double). Amounts are rounded to cents before summing; missing,
+    NaN and infinite ones count as 0. Lines without a product count in the total only.
+    """
+    amount = F.when(F.abs("amount") < float("inf"), F.round("amount", 2)).otherwise(0.0).cast("decimal(18,2)")
+    dated = orders.groupBy("order_id").agg(F.trunc(F.min("ordered_at"), "month").alias("period")).where("period is not null")
+    per_product = (
+        lines.select("order_id", "product_id", amount.alias("amount"))
+        .join(dated, "order_id")
+        .groupBy("period", "product_id")
+        .agg(F.sum("amount").alias("sales"))
+    )
+    best = F.when(F.col("product_id").isNotNull(), F.struct("sales", -F.col("product_id")))
+    return per_product.groupBy("period").agg(
+        F.sum("sales").cast("decimal(18,2)").alias("total_sales"), F.max_by("product_id", best).alias("top_product_id")
+    )

@@ -426,14 +426,14 @@ SEAT_LOOKUP_SQL = f"SELECT * FROM boarding_passes WHERE seat_no = '{DEFAULT_SEAT
 
 
 def clustered_boarding_passes(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
-    """Rewrite boarding passes range-partitioned and sorted by seat number; return the table read back.
+    """Rewrite boarding passes range-partitioned and sorted by seat and ticket number; return the table read back.
 
     Each output file then covers a narrow seat range and its row groups carry tight
     min/max statistics, so a seat lookup on the rewritten table skips most files and
     row groups.
     """
     path = target_dir or fresh_dir(spark, "boarding_passes_by_seat")
-    write_clustered(read_table(spark, data_dir, "boarding_passes"), path, ["seat_no"])
+    write_clustered(read_table(spark, data_dir, "boarding_passes"), path, ["seat_no", "ticket_no"])
     return spark.read.parquet(path)
 
 

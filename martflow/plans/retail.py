@@ -511,3 +511,34 @@ reach AS (SELECT u, v FROM near UNION SELECT r.u, n.v FROM reach r JOIN near n O
 grouped AS (SELECT u AS user_id, min(v) AS group_id, count(*) AS user_count FROM reach GROUP BY 1 HAVING count(*) > 1)
 SELECT user_id, group_id, user_count, card_count FROM grouped JOIN (
   SELECT group_id, count(DISTINCT card_number) AS card_count FROM grouped JOIN held USING (user_id) GROUP BY 1) USING (group_id)"""
+
+
+def products_bought_together(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Recommendations: for every product, the others that most often share an order with it."""
+    return ops.products_bought_together(read_table(spark, data_dir, "order_items"), k)
+
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = """WITH i AS (SELECT DISTINCT order_id, product_id FROM order_items WHERE product_id IS NOT NULL),
+p AS (SELECT a.product_id, b.product_id AS other_product_id, count(*) AS order_count
+      FROM i a JOIN i b ON a.order_id = b.order_id AND a.product_id <> b.product_id GROUP BY 1, 2)
+SELECT product_id, row_number() OVER (PARTITION BY product_id ORDER BY order_count DESC, other_product_id) AS position,
+  other_product_id, order_count FROM p QUALIFY position <= 5"""
+
+
+def sales_stats_refresh(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Replace the table of sales statistics: total sales and top product per month."""
+    table = VersionedTable(target_dir or fresh_dir(spark, "sales_stats"))
+    orders = read_table(spark, data_dir, "orders").select(F.col("o_orderkey").alias("order_id"), F.col("o_orderdate").alias("ordered_at"))
+    lines = read_table(spark, data_dir, "lineitem").select(
+        F.col("l_orderkey").alias("order_id"), F.col("l_partkey").alias("product_id"), F.col("l_extendedprice").alias("amount")
+    )
+    table.write(ops.monthly_sales_stats(orders, lines))
+    return table.read(spark)
+
+
+SALES_STATS_REFRESH_SQL = """WITH o AS (SELECT o_orderkey, min(o_orderdate) AS d FROM orders GROUP BY 1 HAVING d IS NOT NULL),
+s AS (SELECT CAST(date_trunc('month', d) AS DATE) AS period, l_partkey,
+        sum(CASE WHEN isfinite(l_extendedprice) THEN CAST(l_extendedprice AS DECIMAL(18,2)) ELSE 0 END) AS sales
+      FROM lineitem JOIN o ON l_orderkey = o_orderkey GROUP BY 1, 2)
+SELECT period, CAST(sum(sales) AS DECIMAL(18,2)) AS total_sales,
+  first(l_partkey ORDER BY sales DESC, l_partkey) FILTER (l_partkey IS NOT NULL) AS top_product_id FROM s GROUP BY 1"""

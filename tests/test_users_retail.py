@@ -47,6 +47,9 @@ CASES = [
     (retail.orders_with_customer, retail.ORDERS_WITH_CUSTOMER_SQL,
      "source_file string, line_no int, order_id string, user_id string, name string, surname string, "
      "city string, country string"),
+    (retail.products_bought_together, retail.PRODUCTS_BOUGHT_TOGETHER_SQL,
+     "product_id bigint, position int, other_product_id bigint, order_count bigint"),
+    (retail.sales_stats_refresh, retail.SALES_STATS_REFRESH_SQL, "period date, total_sales decimal(18,2), top_product_id bigint"),
 ]
 
 
