@@ -1,36 +1,15 @@
-"""General relational building blocks: lookups, ranges, tagging, set operations and top rows."""
+"""General relational building blocks: tagging, parsing, unions and default columns."""
 
 from __future__ import annotations
 
 import re
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
-def filter_equals(df: DataFrame, column: str, value, columns: list[str] | None = None) -> DataFrame:
-    """Rows where ``column`` equals ``value``, optionally projected (the filter reaches the scan)."""
-    out = df.where(F.col(column) == F.lit(value))
-    return out.select(*columns) if columns else out
-
-
-def filter_between(df: DataFrame, column: str, lo, hi) -> DataFrame:
-    """Inclusive range."""
-    return df.where(F.col(column).between(lo, hi))
-
-
-def filter_open_range(df: DataFrame, column: str, gt=None, lt=None) -> DataFrame:
-    """Strict bounds, either optional; NULL never matches."""
-    cond = F.col(column).isNotNull()
-    if gt is not None:
-        cond = cond & (F.col(column) > gt)
-    if lt is not None:
-        cond = cond & (F.col(column) < lt)
-    return df.where(cond)
-
-
 def drop_lines_containing(lines: DataFrame, marker: str = "ERROR", column: str = "value") -> DataFrame:
     """Lines without ``marker`` anywhere in them (case-sensitive), to be parsed afterwards."""
     return lines.where(~F.col(column).contains(marker) | F.col(column).isNull())
@@ -55,10 +34,6 @@ def union_batches(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
-def distinct_rows(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    return (df.select(*columns) if columns else df).distinct()
-
-
 def first_common_value(left: DataFrame, right: DataFrame, column: str) -> DataFrame:
     """The smallest value of ``column`` present on both sides; no row when there is none."""
     return (
@@ -69,17 +44,6 @@ def first_common_value(left: DataFrame, right: DataFrame, column: str) -> DataFr
     )
 
 
-def last_row_per_key(df: DataFrame, keys: list[str], order_by: list[str]) -> DataFrame:
-    """The last row per key by ``order_by`` (later records overwrite earlier ones)."""
-    w = Window.partitionBy(*keys).orderBy(*[F.desc(c) for c in order_by])
-    return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
-
-
-def top_row(df: DataFrame, by: list[Column], columns: list[str]) -> DataFrame:
-    """The first row by ``by`` (state the NULL order in each expression), projected."""
-    return df.orderBy(*by).limit(1).select(*columns)
-
-
 def denormalize(fact: DataFrame, dimensions: list[tuple[DataFrame, list[str]]]) -> DataFrame:
     """Widen a fact with the attributes of several dimensions (left joins, one per dimension)."""
     out = fact
@@ -94,7 +58,6 @@ def parse_delimited(lines: DataFrame, sep: str, names: list[str], column: str =
     return lines.select(*[F.trim(F.get(parts, i)).alias(n) for i, n in enumerate(names)])
 
 
-
 def global_stats(df: DataFrame, column: str) -> DataFrame:
     """Whole-table minimum, maximum and mean of ``column`` (NULLs on empty input)."""
     return df.agg(F.min(column).alias("min"), F.max(column).alias("max"), F.avg(column).alias("mean"))

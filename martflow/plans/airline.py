@@ -13,7 +13,7 @@ from martflow.operators import airline as ops
 from martflow.session import fresh_dir
 from martflow.sinks import write_clustered, write_csv
 from martflow.sinks.versioned import VersionedTable
-from martflow.sources import read_table
+from martflow.sources import read_table, scan_csv
 
 # Default lookup values used by the parameterised jobs.
 DEFAULT_SEAT = "1A"
@@ -295,8 +295,8 @@ def flight_schedule_csv_export(spark: SparkSession, data_dir: str, dep_city: str
     fl, ap, ac, tf = _t(spark, data_dir, "flights", "airports", "aircrafts", "ticket_flights")
     result = ops.route_schedule(fl, ap, ac, tf, dep_city, arr_city)
     path = target_dir or fresh_dir(spark, "flight_schedule_csv")
-    write_csv(result, path, single_file=True)
-    return spark.read.csv(path, header=True, schema=result.schema)
+    write_csv(result, path)
+    return scan_csv(spark, path, result.schema)
 
 
 FLIGHT_SCHEDULE_CSV_EXPORT_SQL = f"""WITH legs AS (

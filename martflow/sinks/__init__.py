@@ -1,6 +1,6 @@
 """Writers: appends, versioned full refreshes, CSV exports, text reports and clustered layouts."""
 
-from martflow.sinks.files import sink_append, write_clustered, write_csv, write_text_report
+from martflow.sinks.files import write_clustered, write_csv, write_text_report
 from martflow.sinks.versioned import VersionedTable
 
-__all__ = ["VersionedTable", "sink_append", "write_clustered", "write_csv", "write_text_report"]
+__all__ = ["VersionedTable", "write_clustered", "write_csv", "write_text_report"]

@@ -1,4 +1,4 @@
-"""Listing of committed sub-folders (those holding Spark's ``_SUCCESS`` marker) on any Hadoop file system."""
+"""Folders on any Hadoop file system: committed sub-folders (those holding Spark's ``_SUCCESS`` marker), and moving files."""
 
 from __future__ import annotations
 
@@ -19,3 +19,20 @@ def committed_subfolders(spark: SparkSession, path: str, prefix: str) -> list[st
             if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
                 found.append(name[len(prefix):])
     return sorted(found)
+
+
+def matching_files(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """Names of the files in ``folder`` that match a glob pattern."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    files = path(folder).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(s.getPath().getName() for s in files.globStatus(path(f"{folder}/{pattern}")) or () if s.isFile())
+
+
+def move_files(spark: SparkSession, source: str, target: str, names: list[str]) -> None:
+    """Move files between two folders; one whose name is taken in ``target`` stays."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    files = path(source).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files.mkdirs(path(target))
+    for name in names:
+        if not files.exists(path(f"{target}/{name}")):
+            files.rename(path(f"{source}/{name}"), path(f"{target}/{name}"))
