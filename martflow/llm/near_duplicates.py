@@ -21,8 +21,10 @@ CELLS = 1 << 18
 # The rarest shingle weighs 1, one in every document this much. A large group of near copies makes
 # its own shingles frequent; a wider range would let the few edited ones outweigh all the rest.
 LEAST_WEIGHT = 0.75
-# Buckets up to this size compare all their members, larger ones compare them with a central member.
-SMALL_BUCKET = 8
+# Texts, and words, that one side of a comparison of many texts with many holds at most on average.
+BLOCK_TEXTS, BLOCK_WORDS = 256, 1_000_000
+# Shingles compared at a time, which bounds the memory of a comparison.
+BLOCK_SHINGLES = 4096
 DRAW_BITS = 14
 
 
@@ -59,6 +61,20 @@ def _weigh(row: np.ndarray, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return shingles, (1 + np.log(times)) * idf[(shingles % np.uint64(CELLS)).astype(np.int64)]
 
 
+def _counted(row: np.ndarray, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A document's shingles, numbered where they repeat, and the weight that each occurrence adds.
+
+    The weights of a shingle's first n occurrences sum up to its weight in ``_weigh``. So the smaller
+    weight of two documents is the sum over the occurrences that both have.
+    """
+    shingles = np.sort(grams(row, SHINGLE))
+    first = np.flatnonzero(np.concatenate(([True], shingles[1:] != shingles[:-1])))
+    times = np.arange(len(shingles)) - np.repeat(first, np.diff(np.append(first, len(shingles))))
+    added = np.where(times > 0, np.log((times + 1) / np.maximum(times, 1)), 1.0)
+    numbered = np.where(times > 0, mix(shingles + times.astype(np.uint64)), shingles)
+    return numbered, added * idf[(shingles % np.uint64(CELLS)).astype(np.int64)]
+
+
 def _signatures(found: list[tuple[np.ndarray, np.ndarray]], draws: tuple[np.ndarray, ...]) -> np.ndarray:
     """Band keys, one row per document, from consistent weighted samples.
 
@@ -96,55 +112,93 @@ def _draws() -> tuple[np.ndarray, ...]:
     return tuple(x.astype(np.float32) for x in (rng.gamma(2, 1, n), np.log(rng.gamma(2, 1, n)), rng.random(n)))
 
 
-def _candidate_pairs(buckets: DataFrame) -> DataFrame:
-    """Pairs (a, b), a < b, of texts to compare.
+def _blocks(texts: DataFrame) -> DataFrame:
+    """Members of the comparisons to make: ``(id, bands, band, key, left, right, part)``.
 
-    A small bucket compares all its members, a large one each member with its central member. So
-    pairs grow with the documents, not with the square of a bucket.
+    The members of a bucket are dealt into parts, and every part is compared with itself and with
+    every other one, so that all pairs meet and no task holds a whole large bucket. A bucket whose
+    members also share an earlier band has no pair of its own and is left out.
     """
-    large = buckets.where(F.col("size") > SMALL_BUCKET).select(F.col("central").alias("a"), F.col("id").alias("b"))
-    small = buckets.where(F.col("size") <= SMALL_BUCKET).groupBy("band", "key").agg(F.collect_list("id").alias("ids"))
-    small = small.select(F.explode("ids").alias("a"), "ids").select("a", F.explode("ids").alias("b"))
-    pairs = large.unionByName(small).where("a != b")
-    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    spread = texts.select("id", "words", "bands", F.posexplode("bands").alias("band", "key"))
+    ends = [f(F.col("bands")[j]).alias(f"{name}{j}") for j in range(BANDS) for name, f in (("low", F.min), ("high", F.max))]
+    sizes = spread.groupBy("band", "key").agg(F.count("*").alias("n"), F.sum("words").alias("words"), *ends).where("n > 1")
+    repeated = " or ".join(f"(band > {j} and low{j} = high{j})" for j in range(BANDS))
+    parts = F.ceil(F.greatest(F.col("n") / BLOCK_TEXTS, F.col("words") / BLOCK_WORDS)).cast("int")
+    buckets = stored(sizes.where(f"not ({repeated})").select("band", "key", F.least(parts, "n").cast("int").alias("parts")), "buckets")
+    members = spread.drop("words").join(bounded_broadcast(buckets), ["band", "key"])
+    members = members.withColumn("part", F.pmod(F.xxhash64("id"), "parts").cast("int"))
+    members = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    return members.select("id", "bands", "band", "key", F.least("part", "other").alias("left"), F.greatest("part", "other").alias("right"), "part")
 
 
 def _links(texts: DataFrame, docs: DataFrame, weights, similarity: float) -> DataFrame:
-    """Verified pairs (a, b) among texts with rows (id, bands).
+    """Verified links among texts with rows (id, words, bands), as ``(id, other, n)``.
 
-    The central member of a bucket is the one whose other bands also fall into the fullest buckets:
-    the text from which edited copies were made. Members of a large bucket that are not similar to
-    it are dealt into finer buckets, which must agree in one more band, until every bucket is small
-    or all bands are used.
+    ``n`` links of the text were found in one comparison, where a chain of links joins it to ``other``.
     """
-    spread = texts.select("id", F.posexplode("bands").alias("band", "key"))
-    sizes = spread.groupBy("band", "key").agg(F.count("*").alias("n")).where("n > 1")
-    shared = stored(spread.join(sizes, ["band", "key"]), "buckets")
-    fullness = shared.groupBy("id").agg(F.sum("n").alias("fullness"), F.collect_list(F.struct("band", "key")).alias("bands"))
-    members = stored(shared.drop("n").join(fullness, "id"), "bucket-members")
-    compared = stored(
+    blocks = stored(_blocks(texts), "comparisons")
+    compared = (
         docs.withColumnRenamed("doc_id", "id")
-        .join(bounded_broadcast(shared.select("id").distinct()), "id")
-        .dropDuplicates(["id"]),
-        "compared-texts",
+        .join(bounded_broadcast(blocks.select("id").distinct()), "id")
+        .dropDuplicates(["id"])
     )
-    found = None
-    while True:
-        heads = members.groupBy("band", "key").agg(
-            F.count("*").alias("size"), F.max_by("id", F.struct("fullness", -F.col("id"))).alias("central")
-        )
-        buckets = stored(members.join(heads.where("size > 1"), ["band", "key"]), "sized-buckets")
-        links = stored(_verified(compared, _candidate_pairs(buckets), weights, similarity), "links")
-        found = links if found is None else found.unionByName(links)
-        near = links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        unlike = buckets.where((F.col("size") > SMALL_BUCKET) & (F.col("id") != F.col("central"))).join(
-            near, (F.col("central") == near.a) & (F.col("id") == near.b), "left_anti"
-        )
-        finer = unlike.withColumn("next", F.explode(F.filter("bands", lambda x: x["band"] > F.col("band"))))
-        finer = finer.select("id", F.col("next.band").alias("band"), F.xxhash64("band", "key", "next").alias("key"), "fullness", "bands")
-        members = stored(finer, "finer-buckets")
-        if members.isEmpty():
-            return stored(found.distinct(), "all-links")
+
+    def compare(block: pa.Table) -> pa.Table:
+        return _compare(block, weights.value, similarity)
+
+    met = blocks.join(compared, "id").groupBy("band", "key", "left", "right")
+    return stored(met.applyInArrow(compare, "id long, other long, n long"), "links")
+
+
+def _compare(block: pa.Table, idf: np.ndarray, similarity: float) -> pa.Table:
+    """Links between two parts of a bucket, or within one, without those found in an earlier band."""
+    ids, part = block["id"].to_numpy(), block["part"].to_numpy()
+    band, left, right = (block[c][0].as_py() for c in ("band", "left", "right"))
+    keys = block["bands"].combine_chunks().flatten().to_numpy().reshape(-1, BANDS)
+    found = [_counted(row, idf) for chunk in block["text"].chunks for row in _rows(chunk)]
+    total = np.array([w.sum() for _, w in found])
+    a, b = np.flatnonzero(part == left), np.flatnonzero(part == right)
+    low = np.zeros((len(a), len(b)))
+    if low.size:
+        owner = np.repeat(np.arange(len(found)), [len(s) for s, _ in found])
+        _, first, column, times = np.unique(np.concatenate([s for s, _ in found]), return_index=True, return_inverse=True, return_counts=True)
+        weight = np.concatenate([w for _, w in found])[first]
+        # by shingle, without those of a single text
+        order = np.argsort(column, kind="stable")
+        order = order[times[column[order]] > 1]
+        owner, weight = owner[order], weight[times > 1]
+        column = (np.cumsum(times > 1) - 1)[column[order]]
+        for start in range(0, len(weight), BLOCK_SHINGLES):
+            some = slice(*np.searchsorted(column, (start, start + BLOCK_SHINGLES)))
+            has = np.zeros((len(found), min(BLOCK_SHINGLES, len(weight) - start)))
+            has[owner[some], column[some] - start] = 1
+            low += (has[a] * weight[start : start + BLOCK_SHINGLES]) @ has[b].T
+    linked = low >= similarity * (total[a][:, None] + total[b] - low)
+    for earlier in range(band):
+        linked &= keys[a, earlier][:, None] != keys[b, earlier]
+    linked &= ids[a][:, None] != ids[b]
+    count = np.zeros(len(ids), np.int64)
+    count[a] = linked.sum(axis=1)
+    if left != right:
+        count[b] = linked.sum(axis=0)
+    joined = np.flatnonzero(count)
+    others = ids[_chained(len(ids), a, b, linked)]
+    return pa.table({"id": ids[joined], "other": others[joined], "n": count[joined]})
+
+
+def _chained(size: int, a: np.ndarray, b: np.ndarray, linked: np.ndarray) -> np.ndarray:
+    """For each text one text, the same for all that chains of links between ``a`` and ``b`` join."""
+    near = np.zeros((size, size), bool)
+    near[np.ix_(a, b)] = linked
+    near |= near.T
+    head = np.full(size, -1)
+    for start in range(size):
+        if head[start] < 0:
+            head[start], reached = start, np.array([start])
+            while len(reached):
+                reached = np.flatnonzero(near[reached].any(axis=0) & (head < 0))
+                head[reached] = start
+    return head
 
 
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -152,7 +206,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
 
     ``docs`` has ``doc_id`` and ``text``; other columns are ignored. Documents belong together if a
     chain of pairs with a weighted Jaccard similarity of at least ``similarity`` over five-word
-    shingles joins them. ``class_id`` is the smallest doc_id of the class, ``n_links`` the number of
+    shingles joins them. All pairs of texts that agree in a band of their samples are compared. ``class_id`` is the smallest doc_id of the class, ``n_links`` the number of
     verified links of the document's text to different texts. Texts of the same words are one text
     and are compared once. A text of fewer than five words is one shingle, so only equal ones
     match. Documents without any word (NULL, empty, only signs) are no duplicates of each other:
@@ -167,10 +221,11 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         draws = _draws()
         for batch in batches:
-            keys, bands = [None] * batch.num_rows, [[]] * batch.num_rows
+            keys, bands, words = [None] * batch.num_rows, [[]] * batch.num_rows, [0] * batch.num_rows
             waiting, size = [], 0
             for i, row in enumerate(_rows(batch.column("text"))):
                 if len(row):
+                    words[i] = len(row)
                     keys[i] = int(mix(row + np.arange(len(row), dtype=np.uint64)).sum() >> np.uint64(1))
                     waiting.append((i, _weigh(row, weights.value)))
                     size += len(row)
@@ -180,42 +235,26 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
                         bands[j] = own
                     waiting, size = [], 0
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(keys, pa.int64()), pa.array(bands, pa.list_(pa.int64()))],
-                ["doc_id", "text_key", "bands"],
+                [batch.column("doc_id"), pa.array(keys, pa.int64()), pa.array(words, pa.int64()), pa.array(bands, pa.list_(pa.int64()))],
+                ["doc_id", "text_key", "words", "bands"],
             )
 
-    signed = stored(docs.mapInArrow(sign, "doc_id long, text_key long, bands array<long>"), "signatures")
+    signed = stored(docs.mapInArrow(sign, "doc_id long, text_key long, words long, bands array<long>"), "signatures")
     texts = stored(
-        signed.where(F.size("bands") > 0).groupBy("text_key").agg(F.min("doc_id").alias("id"), F.first("bands").alias("bands")),
+        signed.where(F.size("bands") > 0)
+        .groupBy("text_key")
+        .agg(F.min("doc_id").alias("id"), F.first("words").alias("words"), F.first("bands").alias("bands")),
         "distinct-texts",
     )
     links = _links(texts, docs, weights, similarity)
-    classes = connected_components(links)
-    degree = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count("*").alias("n_links"))
+    classes = connected_components(links.where("id != other").select("id", "other").distinct(), "id", "other")
+    degree = links.groupBy("id").agg(F.sum("n").alias("n_links"))
     named = texts.select("text_key", "id").join(classes.withColumnRenamed("node", "id"), "id", "left").join(degree, "id", "left")
     named = named.select("text_key", F.coalesce("component", "id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
     alone = signed.where(F.size("bands") == 0).select("doc_id", F.col("doc_id").alias("class_id"), F.lit(0).cast("long").alias("n_links"))
     return signed.where(F.size("bands") > 0).join(named, "text_key").select("doc_id", "class_id", "n_links").unionByName(alone)
 
 
-def _verified(texts: DataFrame, pairs: DataFrame, weights, similarity: float) -> DataFrame:
-    """Pairs whose weighted Jaccard similarity, over all their shingles, reaches ``similarity``."""
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = []
-            for left, right in zip(_rows(batch.column("text_a")), _rows(batch.column("text_b"))):
-                (sa, wa), (sb, wb) = _weigh(left, weights.value), _weigh(right, weights.value)
-                _, i, j = np.intersect1d(sa, sb, assume_unique=True, return_indices=True)
-                low = np.minimum(wa[i], wb[j]).sum()
-                keep.append(bool(low >= similarity * (wa.sum() + wb.sum() - low)))
-            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-    left = texts.select(F.col("id").alias("a"), F.col("text").alias("text_a"))
-    right = texts.select(F.col("id").alias("b"), F.col("text").alias("text_b"))
-    return pairs.join(left, "a").join(right, "b").mapInArrow(compare, "a long, b long")
-
-
 def keep_one_of_each_class(docs: DataFrame) -> DataFrame:
     """``docs`` without near duplicates: of each class the document with the smallest doc_id stays."""
     classes = near_duplicate_classes(docs)

@@ -46,6 +46,27 @@ def test_near_duplicates_match_exact_and_edited_copies(spark):
     assert near_duplicates.near_duplicate_classes(docs(spark, [])).count() == 0
 
 
+def test_every_link_of_a_large_group_is_found(spark, monkeypatch):
+    # made-up edits of one text: light copies, and chains whose far end is like its neighbour only
+    monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", 20)
+    base = prose(20, 400).split(" ")
+    rows = [(0, base)]
+    for i in range(1, 41):
+        rows.append((i, [*base[: 9 * i], f"light{i}", *base[9 * i + 1 :]]))
+    for i in range(10):
+        middle = [*base[:375], *prose(100 + i, 25).split(" ")]
+        rows += [(100 + i, middle), (200 + i, [*prose(300 + i, 25).split(" "), *middle[25:]])]
+    sets = {i: {tuple(words[k : k + 5]) for k in range(len(words) - 4)} for i, words in rows}
+    alike = {(i, j): len(sets[i] & sets[j]) / len(sets[i] | sets[j]) for i in sets for j in sets if i != j}
+    # the rarity of shingles moves no pair across the limit
+    assert not any(0.79 < share < 0.84 for share in alike.values()) and alike[200, 0] < 0.79
+    found = {r.doc_id: r for r in near_duplicates.near_duplicate_classes(docs(spark, [(i, " ".join(w)) for i, w in rows])).collect()}
+    assert {r.class_id for r in found.values()} == {0}
+    missed = [sum(alike[i, j] > 0.84 for j in sets if j != i) - found[i].n_links for i in sets]
+    # of a thousand pairs this alike, less than one agrees in no band of its samples
+    assert min(missed) >= 0 and sum(missed) <= 2
+
+
 def test_one_document_of_each_class_stays(spark):
     kept = near_duplicates.keep_one_of_each_class(docs(spark, [(1, prose(1)), (2, prose(1)), (3, None)]))
     assert sorted(r.doc_id for r in kept.collect()) == [1, 3] and "band" in kept.columns
