@@ -1,4 +1,4 @@
-"""Benchmark items in training documents: rare word runs as seeds, then local alignment."""
+"""Benchmark items in training documents: shared word runs as seeds, then local alignment."""
 
 from __future__ import annotations
 
@@ -58,9 +58,9 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, least_score: float
     Repeated items or documents give the same result as single ones. NULL and empty texts match
     nothing, nor do items of fewer than four words. An empty table gives an empty result.
 
-    Every run of four words in an item that occurs in a document is a hit. Of each few neighbouring
-    runs of an item only the one rarest in the corpus is a seed, so frequent phrases alone start
-    no alignment, yet an item that is itself copied everywhere keeps its seeds.
+    Every run of four words that an item and a document share is a seed, and the passage around it is
+    aligned unless it holds too few of the item's words for the least score. So a document's result
+    depends on that document and the items alone.
     """
     results = [_matches(docs, ids, items, least_score) for ids, items in _items(benchmark)]
     if not results:
@@ -78,10 +78,11 @@ def _matches(docs: DataFrame, ids: list[int], items: list[np.ndarray], least_sco
     order = np.argsort(gram, kind="stable")
     owner = np.repeat(np.arange(len(items)), [len(r) for r in runs])[order]
     place = np.concatenate([np.arange(len(r)) for r in runs])[order]
-    index = spark.sparkContext.broadcast((gram[order], owner, place, [len(i) for i in items]))
+    index = spark.sparkContext.broadcast((gram[order], owner, place, items, ids))
 
-    def hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seeds, owners, places, lengths = index.value
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seeds, owners, places, items, ids = index.value
+        lengths = [len(item) for item in items]
         for batch in batches:
             doc_ids = batch.column("doc_id")
             for first, hashed, offsets in word_hashes(batch.column("text")):
@@ -92,44 +93,23 @@ def _matches(docs: DataFrame, ids: list[int], items: list[np.ndarray], least_sco
                     at = np.flatnonzero(seeds[np.minimum(low, len(seeds) - 1)] == own)
                     doc = np.searchsorted(offsets, at, "right") - 1
                     inside = at + SEED_WORDS <= offsets[doc + 1]
-                    out = _passages(at[inside], doc[inside], low, own, seeds, owners, places, lengths, hashed, offsets)
+                    for row, item, words in _passages(at[inside], doc[inside], low, own, seeds, owners, places, lengths, hashed, offsets):
+                        # no alignment scores more than the share of the item's words that occur at all
+                        if np.isin(items[item], words).mean() >= least_score:
+                            found = _align(items[item], words)
+                            if found >= least_score:
+                                out.append((first + row, ids[item], found))
                 if out:
-                    rows, item, words, found = zip(*out)
+                    rows, item, scores = zip(*out)
                     yield pa.RecordBatch.from_arrays(
-                        [doc_ids.take(pa.array([first + r for r in rows])), pa.array(item, pa.int64()), pa.array(words, pa.list_(pa.int64())), pa.array(found, pa.list_(pa.int64()))],
-                        ["doc_id", "item", "words", "seeds"],
+                        [doc_ids.take(pa.array(rows)), pa.array(item, pa.int64()), pa.array(scores, pa.float64())], ["doc_id", "item_id", "score"]
                     )
 
-    found = stored(docs.select("doc_id", "text").mapInArrow(hits, "doc_id long, item long, words array<long>, seeds array<long>"), "seed-hits")
-    # at most one count per run of an item, however large the corpus
-    counts = found.select("item", F.explode("seeds").alias("seed")).groupBy("item", "seed").count().toPandas()
-    frequency = {(i, s): n for i, s, n in counts.itertuples(index=False)}
-    rare = set()
-    for i, run in enumerate(runs):
-        times = [frequency.get((i, k), 0) for k in range(len(run))]
-        for k in range(max(1, len(run) - 2)):
-            near = [j for j in range(k, min(k + 3, len(run))) if times[j]]
-            if near:
-                rare.add((i, min(near, key=lambda j: (times[j], j))))
-    chosen = spark.sparkContext.broadcast((rare, items, ids))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rare, items, ids = chosen.value
-        for batch in batches:
-            scores = []
-            for item, words, seeds in zip(*(batch.column(c).to_pylist() for c in ("item", "words", "seeds"))):
-                known = any((item, s) in rare for s in seeds)
-                scores.append(_align(items[item].view(np.int64), np.array(words)) if known else 0.0)
-            named = pa.array([ids[i] for i in batch.column("item").to_pylist()], pa.int64())
-            out = pa.RecordBatch.from_arrays([batch.column("doc_id"), named, pa.array(scores, pa.float64())], ["doc_id", "item_id", "score"])
-            yield out.filter(pa.array([s >= least_score for s in scores], pa.bool_()))
-
-    spread = found.repartition("doc_id", "item")
-    return spread.mapInArrow(score, "doc_id long, item_id long, score double")
+    return docs.select("doc_id", "text").mapInArrow(score, "doc_id long, item_id long, score double")
 
 
 def _passages(at, doc, low, own, seeds, owners, places, lengths, hashed, offsets) -> list[tuple]:
-    """Passages around hits as (row, item, words, seeds hit); near hits of one item share a passage."""
+    """Passages around seeds as (row, item, words); near seeds of one item share a passage."""
     spans: dict[tuple[int, int], list] = {}
     for position, row in zip(at.tolist(), doc.tolist()):
         k = low[position]
@@ -140,12 +120,11 @@ def _passages(at, doc, low, own, seeds, owners, places, lengths, hashed, offsets
             end = min(int(offsets[row + 1]), position - place + lengths[item] + margin)
             known = spans.setdefault((row, item), [])
             if known and start <= known[-1][1]:
-                known[-1][1] = max(end, known[-1][1])
-                known[-1][2].add(place)
+                known[-1][:] = min(start, known[-1][0]), max(end, known[-1][1])
             else:
-                known.append([start, end, {place}])
+                known.append([start, end])
             k += 1
-    return [(row, item, hashed[a:b].view(np.int64), sorted(hit)) for (row, item), known in spans.items() for a, b, hit in known]
+    return [(row, item, hashed[a:b]) for (row, item), known in spans.items() for a, b in known]
 
 
 def drop_leaked_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

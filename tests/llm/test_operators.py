@@ -91,6 +91,17 @@ def test_benchmark_items_are_found_whole_and_edited(spark):
     assert benchmark_leaks.benchmark_matches(docs(spark, rows), benchmark.limit(0)).count() == 0
 
 
+def test_an_edited_benchmark_item_is_found_beside_whole_copies(spark):
+    # a made-up item, whole and with every sixth word changed
+    item = prose(31, 48)
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    rows = [(1, f"{prose(32)} {edited(item, 6)} {prose(33)}"), (2, f"{prose(34)} {item}"), (3, f"{item} {prose(35)}")]
+    alone, beside = (
+        {r.doc_id: r.score for r in benchmark_leaks.benchmark_matches(docs(spark, some), benchmark).collect()} for some in (rows[:1], rows)
+    )
+    assert alone[1] == beside[1] == pytest.approx(0.75, abs=0.02) and beside[2] == beside[3] == 1
+
+
 def test_quality_choice_separates_held_out_labels(spark):
     good = [(i, prose(i, 80)) for i in range(300)]
     bad = [(1000 + i, re.sub(" ", " spam ", prose(i + 5000, 40))) for i in range(100)]
