@@ -37,15 +37,23 @@ LEAST_IMPORTANCE = 0.3
 
 
 def _blocks(page: str) -> list[tuple[str, str, bool, bool]]:
-    """The text blocks of a page in order: place in the tree, text, inside an article, set aside."""
+    """The text blocks of a page in order: place in the tree, text, inside an article, set aside.
+
+    The article of a page is its article or main element with the most text of its own. What
+    contains it is never set aside, whatever its name.
+    """
     out, open_, text = [], [], []
+    # for each article or main element: unlike a comment or advert by name, length of its own text, what it lies in
+    articles: list[list] = []
+    elements = 0
 
     def end_block() -> None:
         words = " ".join(html.unescape("".join(text)).split())
         if words:
-            names = [name for name, _, _ in open_]
-            main = any(name in ("article", "main") for name in names)
-            out.append(("/".join(label for _, label, _ in open_), words, main, any(aside for _, _, aside in open_)))
+            inner = next((article for *_, article in reversed(open_) if article is not None), None)
+            if inner is not None:
+                articles[inner][1] += len(words)
+            out.append(("/".join(label for _, label, _, _ in open_), words, inner is not None, {aside for _, _, aside, _ in open_ if aside}))
         text.clear()
 
     at = 0
@@ -81,9 +89,15 @@ def _blocks(page: str) -> list[tuple[str, str, bool, bool]]:
         inside = name == "header" and any(o[0] == "article" for o in open_)
         aside = (name in ASIDE and not inside) or bool(marks and name not in ("html", "body", "article", "main") and ASIDE_NAMES.search(marks))
         if name not in INLINE or aside:
-            open_.append((name, f"{name}.{marks}" if marks else name, aside))
+            article = None
+            if name in ("article", "main"):
+                article = len(articles)
+                articles.append([not ASIDE_NAMES.search(marks), 0, {o[2] for o in open_}])
+            elements += 1
+            open_.append((name, f"{name}.{marks}" if marks else name, elements if aside else 0, article))
     end_block()
-    return out
+    around = max(articles, key=lambda a: a[:2])[2] if articles else set()
+    return [(place, words, main, bool(asides - around)) for place, words, main, asides in out]
 
 
 def _site_frame(nodes: DataFrame) -> DataFrame:
@@ -107,8 +121,9 @@ def main_text(pages: DataFrame) -> DataFrame:
     ``pages`` has ``page_id``, ``url`` and ``html``; other columns are ignored. The text is that of the
     article: blocks in page order joined by a space, character references decoded, white space inside
     a block turned into single spaces. Menus, headers, footers, sidebars, forms, notices, adverts,
-    comments, scripts and styles are left out by their element or its class, id and role. On pages
-    that mark no article, blocks in places of low importance on their site are left out too. ``text``
+    comments, scripts and styles are left out by their element or its class, id and role, unless it
+    contains the article. Blocks in places of low importance on their site are left out too, inside
+    articles as well; only an article of nothing else stays whole, as on a site of equal pages. ``text``
     is empty where nothing is left or ``html`` is NULL; pages without a host are a site of their own
     kind. ``n_chars`` counts code points. Repeated rows stay.
     """
@@ -135,11 +150,10 @@ def main_text(pages: DataFrame) -> DataFrame:
     )
     parsed = stored(pages.select("page_id", "url", "html").mapInArrow(parse, schema), "page-blocks")
     nodes = parsed.select("host", F.explode("nodes").alias("node")).select("host", "node.*")
-    # only sites with unmarked pages need their frame
-    unmarked = parsed.where("not marked").select("host").distinct()
-    frames = stored(_site_frame(nodes).join(unmarked, "host", "left_semi"), "site-frames")
+    frames = stored(_site_frame(nodes), "site-frames")
     joined = parsed.drop("nodes").join(bounded_broadcast(frames), "host", "left")
-    kept = F.filter("blocks", lambda b: F.col("marked") | F.col("frame").isNull() | ~F.array_contains("frame", b["place"]))
+    kept = F.filter("blocks", lambda b: F.col("frame").isNull() | ~F.array_contains("frame", b["place"]))
+    kept = F.when(F.col("marked") & (F.size(kept) == 0), F.col("blocks")).otherwise(kept)
     text = F.array_join(F.transform(kept, lambda b: b["text"]), " ")
     return joined.select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
 

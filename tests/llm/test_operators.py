@@ -192,6 +192,15 @@ def test_main_text_leaves_the_frame_of_a_site_out(spark):
     assert page_text.main_text(pages.limit(0)).count() == 0
 
 
+def test_wrappers_keep_their_article_and_repeated_notices_in_it_go(spark):
+    # made-up pages of two sites
+    page = "<body><div class='site has sidebar'><div class='menu'>Home</div><article><p>{}</p><div class='x7'><p>Read our terms.</p></div></article><section class='comments'><article class='comment'>{}</article></section></div></body>"
+    rows = [(i, f"http://a.example/{i}", page.format(prose(i, 20), prose(50 + i, 40))) for i in range(6)]
+    rows += [(10 + i, f"http://b.example/{i}", "<form><main><p>Same text.</p></main></form>") for i in range(5)]
+    found = {r.page_id: r.text for r in page_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {i: prose(i, 20) for i in range(6)} | {10 + i: "Same text." for i in range(5)}
+
+
 def test_personal_spans_count_code_points(spark):
     text = "😀 mail ann.b@mail.example.com or +1 (743) 555-3824, host 10.0.0.256 1.2.3.4.5, card 4111 1111 1111 1111"
     rows = [(1, text), (1, text), *ODD, (2, "4" * 5000 + " " + "a" * 50_000), (3, "a@b.com_x@c.de")]
