@@ -6,15 +6,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martflow.llm.text import SPACES, stored, word_hashes
+from martflow.llm.text import SPACES, mix, stored, word_hashes
 
-# The most frequent words are classes of their own; the others share the classes after them by frequency.
-OWN_CLASS = 1008
-CLASSES = 1024
-# Counts of this many frequent words travel to every task, those of all others are joined.
+# Counts of this many frequent words, and of as many frequent pairs, travel to every task; all others are joined.
 CARRIED = 1 << 18
 END = np.uint64(1)
 # One training document in so many is held out to fit the mixture.
@@ -44,81 +41,82 @@ def _word_counts(docs: DataFrame) -> DataFrame:
     return counted.groupBy("word").agg(F.sum("main").alias("main"), F.sum("held").alias("held"))
 
 
-class _Classes:
-    """Classes and counts of the carried words."""
+def _before(tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The word before each token; a text begins as if after the end of another one."""
+    before = np.roll(tokens, 1)
+    before[offsets[:-1]] = tokens[offsets[1:] - 1]
+    return before
 
-    def __init__(self, words: np.ndarray, counts: np.ndarray):
-        rank = np.arange(len(words))
-        order = np.argsort(words)
-        self.words, self.counts = words[order], counts[order].astype(np.float64)
-        shared = OWN_CLASS + (np.log2(np.maximum(rank / OWN_CLASS, 1))).astype(np.int64)
-        self.classes = np.where(rank < OWN_CLASS, rank, np.minimum(shared, CLASSES - 2))[order]
 
-    def find(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Class and count of each token; words that aren't carried have the last class and count 0."""
-        at = np.minimum(np.searchsorted(self.words, tokens), len(self.words) - 1)
-        known = self.words[at] == tokens if len(self.words) else np.zeros(len(tokens), bool)
-        return np.where(known, self.classes[at], CLASSES - 1), np.where(known, self.counts[at], 0.0)
+def _keys(before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """One number for each pair of words."""
+    return mix(mix(before.view(np.uint64)) + word.view(np.uint64)).view(np.int64)
 
 
-def _class_pairs(docs: DataFrame, carried) -> tuple[np.ndarray, np.ndarray]:
-    """How often each class follows each other one, in both parts of the training documents."""
+def _pair_counts(docs: DataFrame) -> DataFrame:
+    """``(key, before, word, main, held)`` for all pairs of words, with their occurrences in both training parts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((2, CLASSES * CLASSES), np.int64)
         for batch in batches:
             role = batch.column("role").to_numpy()
-            for first, tokens, offsets in _tokens(batch.column("text")):
-                classes, _ = carried.value.find(tokens)
-                pairs = _before(classes, offsets) * CLASSES + classes
-                roles = role[first + np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))]
-                for r in (0, 1):
-                    np.add.at(total[r], pairs[roles == r], 1)
-        pairs = np.flatnonzero(total.any(axis=0))
-        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (pairs, total[0][pairs], total[1][pairs])], ["pair", "main", "held"])
-
-    counted = docs.where("role < 2").select("text", "role").mapInArrow(count, "pair long, main long, held long")
-    # at most CLASSES squared rows
-    rows = counted.groupBy("pair").agg(F.sum("main").alias("main"), F.sum("held").alias("held")).toPandas()
-    tables = np.zeros((2, CLASSES * CLASSES))
-    tables[0][rows["pair"].to_numpy(np.int64)] = rows["main"]
-    tables[1][rows["pair"].to_numpy(np.int64)] = rows["held"]
-    return tables[0].reshape(CLASSES, CLASSES), tables[1].reshape(CLASSES, CLASSES)
-
-
-def _before(classes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The class before each token; a text begins as if after the end of another one."""
-    before = np.roll(classes, 1)
-    before[offsets[:-1]] = classes[offsets[1:] - 1]
-    return before
+            parts = [
+                (_before(tokens, offsets), tokens, role[first + np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))])
+                for first, tokens, offsets in _tokens(batch.column("text"))
+            ]
+            if parts:
+                before, tokens, roles = (np.concatenate(x) for x in zip(*parts))
+                keys, first, at = np.unique(_keys(before, tokens), return_index=True, return_inverse=True)
+                counts = [np.bincount(at[roles == r], minlength=len(keys)) for r in (0, 1)]
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (keys, before[first], tokens[first], *counts)], ["key", "before", "word", "main", "held"])
+
+    counted = docs.select("text", "role").mapInArrow(count, "key long, before long, word long, main long, held long")
+    return counted.groupBy("key", "before", "word").agg(F.sum("main").alias("main"), F.sum("held").alias("held"))
 
 
-def _parts(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Estimates of a class after a class, of a class alone, and a uniform one."""
-    context = pairs.sum(axis=1, keepdims=True)
-    alone = pairs.sum(axis=0) / max(pairs.sum(), 1)
-    return pairs / np.maximum(context, 1), np.broadcast_to(alone, pairs.shape), np.full(pairs.shape, 1 / CLASSES)
+def _with_counts(pairs: DataFrame, column: str, counts: DataFrame, frequent: DataFrame) -> DataFrame:
+    """``pairs`` with the counts of the word in ``column`` in its place; no task gets all pairs of a frequent word."""
+    main, held = f"{column}_main", f"{column}_held"
+    near, far = (c.select(F.col("word").alias(column), F.col("main").alias(main), F.col("held").alias(held)) for c in (frequent, counts))
+    common = pairs.join(F.broadcast(near), column)
+    rare = pairs.join(F.broadcast(near.select(column)), column, "left_anti").join(far, column, "left")
+    return common.unionByName(rare).drop(column).fillna(0, [main, held])
 
 
-def _bucket(pairs: np.ndarray) -> np.ndarray:
-    """Frequency bucket of each context: the number of binary digits of its count."""
-    return np.ceil(np.log2(pairs.sum(axis=1) + 1)).astype(np.int64)
+def _bucket(count: Column) -> Column:
+    """Frequency bucket of a context: the number of binary digits of its count."""
+    return F.ceil(F.log2(count + F.lit(1))).cast("int")
 
 
-def _mixture(main: np.ndarray, held: np.ndarray, rounds: int = 30) -> np.ndarray:
-    """Weights of the estimates per context bucket, by expectation-maximisation on held-out counts."""
-    parts, buckets = np.stack(_parts(main)), _bucket(main)
-    weights = np.full((64, 3), 1 / 3)
+def _mixture(buckets: np.ndarray, parts: np.ndarray, times: np.ndarray, rounds: int = 30) -> np.ndarray:
+    """Weights of the pair, word and uniform estimates per context bucket, by expectation-maximisation.
+
+    ``parts`` has the three estimates of held-out pairs that occur ``times`` times. One more pair for
+    each estimate keeps all weights above 0, but a context never seen has no estimate of pairs.
+    """
+    start = np.ones((64, 3))
+    start[0, 0] = 0
+    weights = start / start.sum(axis=1, keepdims=True)
     for _ in range(rounds):
-        mixed = weights[buckets].T[:, :, None] * parts
-        share = mixed / np.maximum(mixed.sum(axis=0), 1e-300) * held
-        gained = np.zeros((64, 3))
-        np.add.at(gained, buckets, share.sum(axis=2).T)
-        seen = gained.sum(axis=1) > 0
-        weights[seen] = gained[seen] / gained[seen].sum(axis=1, keepdims=True)
+        mixed = weights[buckets] * parts
+        gained = start.copy()
+        np.add.at(gained, buckets, mixed / mixed.sum(axis=1, keepdims=True) * times[:, None])
+        weights = gained / gained.sum(axis=1, keepdims=True)
     return weights
 
 
+def _fitted(pairs: DataFrame, words: int, uniform: float) -> np.ndarray:
+    """The mixture's weights, learned from the held-out pairs; near-equal estimates are counted together."""
+    # eighths of a binary digit, so the rows are few for any corpus
+    near = lambda share: F.round(F.log2(share) * 8).cast("int")
+    pair = F.when(F.col("main") > 0, near(F.col("main") / F.col("before_main")))
+    word = F.when(F.col("word_main") > 0, near(F.col("word_main") / F.lit(max(words, 1))))
+    seen = pairs.where("held > 0").groupBy(_bucket(F.col("before_main")).alias("bucket"), pair.alias("pair"), word.alias("word"))
+    rows = seen.agg(F.sum("held").alias("n")).toPandas()
+    shares = [np.nan_to_num(2 ** (rows[c].to_numpy(np.float64, na_value=np.nan) / 8)) for c in ("pair", "word")]
+    parts = np.stack([*shares, np.full(len(rows), uniform)], axis=1)
+    return _mixture(rows["bucket"].to_numpy(np.int64), parts, rows["n"].to_numpy(np.float64))
+
+
 def text_scores(docs: DataFrame, held_out: str = "pmod(crc32(cast(doc_id as string)), 7) = 2") -> DataFrame:
     """Log10 probability of every text under a model of the other documents.
 
@@ -130,70 +128,59 @@ def text_scores(docs: DataFrame, held_out: str = "pmod(crc32(cast(doc_id as stri
     and that of the interpolated model. One word stands for all unknown ones in both. An empty
     training part leaves every word unknown. ``doc_id`` must be unique.
 
-    The model predicts the class of a word from the class before it, then the word in its class.
-    Frequent words are classes of their own, so these are word pairs; all others share classes by
-    frequency. The estimates of pairs, single classes and none are mixed with weights that depend on
-    how often the context was seen, learned on a held-out tenth of the training documents.
+    The model mixes how often a word follows the one before it, how often it occurs at all, and a
+    uniform estimate. The weights depend on how often the word before was seen, and are learned on a
+    held-out tenth of the training documents.
     """
     number = F.pmod(F.crc32(F.concat(F.lit("held"), F.col("doc_id").cast("string"))), F.lit(HELD))
     role = F.when(F.expr(held_out), 2).when(number == 0, 1).otherwise(0).alias("role")
     docs = docs.select("doc_id", "text", role)
     counts = stored(_word_counts(docs), "word-counts")
-    sums = counts.agg(F.sum("main"), F.sum("held"), F.count("*"), F.sum(F.when(F.col("main") == 0, F.col("held")))).first()
-    main_total, held_total, types, unseen = (x or 0 for x in sums)
-    total = main_total + held_total
-    top = counts.select("word", (F.col("main") + F.col("held")).alias("n")).orderBy(F.desc("n"), "word").limit(CARRIED).toPandas()
-    spark = docs.sparkSession
-    carried = spark.sparkContext.broadcast(_Classes(top["word"].to_numpy(np.int64), top["n"].to_numpy(np.int64)))
-    main, held = _class_pairs(docs, carried)
-    weights, full = _mixture(main, held), main + held
-    after = np.einsum("bk,kbc->bc", weights[_bucket(full)], np.stack(_parts(full)))
-    # how many words and occurrences each shared class has
-    inside = np.bincount(carried.value.classes, carried.value.counts, CLASSES)
-    rest = max(total - inside.sum(), 0)
-    # of the words not carried, the share never seen before, as the held-out part met them
-    rare_held = held[:, CLASSES - 1].sum()
-    unknown = min(max((unseen + 1) / (rare_held + 2), 1e-6), 0.99)
-    table = spark.sparkContext.broadcast((np.log10(after), inside))
-    base_floor = np.log10(total + types + 1)
+    main_total, held_total, types = (x or 0 for x in counts.agg(F.sum("main"), F.sum("held"), F.count("*")).first())
+    total, uniform = main_total + held_total, 1 / (types + 1)
+    frequent = stored(counts.orderBy(F.desc(F.col("main") + F.col("held")), "word").limit(CARRIED), "frequent-words")
+    pairs = stored(_pair_counts(docs), "pair-counts")
+    pairs = stored(_with_counts(_with_counts(pairs, "word", counts, frequent), "before", counts, frequent), "counted-pairs")
+    weights = _fitted(pairs, main_total, uniform)
+    before, word = F.col("before_main") + F.col("before_held"), F.col("word_main") + F.col("word_held")
+    of_pair, of_word, of_none = (F.array(*map(F.lit, w.tolist()))[_bucket(before)] for w in weights.T)
+    both = F.col("main") + F.col("held")
+    chance = of_pair * both / F.greatest(before, F.lit(1)) + of_word * word / F.lit(max(total, 1)) + of_none * F.lit(uniform)
+    priced = pairs.select("key", both.alias("times"), (word > 0).cast("int").alias("known"), F.log10(word + 1).alias("base"), F.log10(chance).alias("model"))
+    top = priced.orderBy(F.desc("times"), "key").limit(CARRIED).toPandas().sort_values("key")
+    carried = docs.sparkSession.sparkContext.broadcast([top[c].to_numpy() for c in ("key", "known", "base", "model")])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        log_after, sizes = table.value
+        keys, *values = carried.value
         for batch in batches:
             ids, roles = batch.column("doc_id").to_numpy(), batch.column("role").to_numpy()
             for first, tokens, offsets in _tokens(batch.column("text")):
-                classes, known = carried.value.find(tokens)
                 texts = len(offsets) - 1
                 owner = np.repeat(np.arange(texts), np.diff(offsets))
-                common = known > 0
-                model = log_after[_before(classes, offsets), classes]
-                model[common] += np.log10(known[common] / sizes[classes[common]])
-                base = np.where(common, np.log10(known + 1), 0) - base_floor
-                whole = [ids[first : first + texts], np.zeros(texts, np.int64), np.diff(offsets), np.bincount(owner, common, texts), np.bincount(owner, base, texts), np.bincount(owner, model, texts)]
-                # words whose counts are still to be joined
-                rare = np.unique(np.stack((owner[~common], tokens[~common])), axis=1, return_counts=True) if not common.all() else (np.empty((2, 0), np.int64), np.empty(0, np.int64))
-                (where, words), times = rare
-                nothing = np.zeros(len(times))
-                single = [ids[first + where], words, times, nothing, nothing, nothing]
-                held = pa.array(np.concatenate((roles[first : first + texts], roles[first + where])) == 2)
-                is_word = pa.array(np.arange(texts + len(times)) >= texts)
-                columns = [np.concatenate(pair) for pair in zip(whole, single)]
-                # a text's own row needs no count: its key is its number, so such rows spread evenly
-                columns[1][:texts] = columns[0][:texts]
-                types_ = (np.int64, np.int64, np.int64, np.int64, np.float64, np.float64)
-                arrays = [pa.array(c.astype(t)) for c, t in zip(columns, types_)]
-                yield pa.RecordBatch.from_arrays([*arrays, held, is_word], ["doc_id", "word", "n", "n_known", "base", "model", "held_out", "is_word"])
-
-    schema = "doc_id long, word long, n long, n_known long, base double, model double, held_out boolean, is_word boolean"
-    rows = docs.mapInArrow(score, schema)
-    found = rows.join(counts.select("word", (F.col("main") + F.col("held")).alias("count")), "word", "left")
-    known = F.col("is_word") & F.col("count").isNotNull()
-    in_class = F.when(known, F.log10(F.col("count") * (1 - unknown) / max(rest, 1))).otherwise(float(np.log10(unknown)))
+                own = _keys(_before(tokens, offsets), tokens)
+                at = np.minimum(np.searchsorted(keys, own), len(keys) - 1)
+                common = keys[at] == own
+                sums = [np.bincount(owner[common], v[at[common]], texts) for v in values]
+                # pairs whose estimates are still to be joined; a text's own row has its number as key, so such rows spread evenly
+                where, rest = owner[~common], own[~common]
+                nothing = np.zeros(len(rest))
+                columns = [np.concatenate((ids[first : first + texts], ids[first + where])), np.concatenate((ids[first : first + texts], rest))]
+                columns += [np.concatenate((np.diff(offsets), np.zeros(len(rest), np.int64)))]
+                columns += [np.concatenate((v, nothing)) for v in sums]
+                held = np.concatenate((roles[first : first + texts], roles[first + where])) == 2
+                is_pair = np.arange(len(held)) >= texts
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(c) for c in (*columns, held, is_pair)], ["doc_id", "key", "n", "n_known", "own_base", "own_model", "held_out", "is_pair"]
+                )
+
+    schema = "doc_id long, key long, n long, n_known double, own_base double, own_model double, held_out boolean, is_pair boolean"
+    found = docs.mapInArrow(score, schema).join(priced.drop("times"), "key", "left")
+    joined = lambda value, own: F.sum(F.when(F.col("is_pair"), F.col(value)).otherwise(F.col(own)))
     return found.groupBy("doc_id").agg(
         F.first("held_out").alias("held_out"),
-        F.sum(F.when(F.col("is_word"), 0).otherwise(F.col("n"))).alias("n_tokens"),
-        F.sum(F.when(known, F.col("n")).otherwise(F.col("n_known"))).alias("n_known"),
+        F.sum("n").alias("n_tokens"),
+        joined("known", "n_known").cast("long").alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
-        F.sum(F.when(known, F.col("n") * F.log10(F.col("count") + 1)).otherwise(F.col("base"))).alias("base_score"),
-        F.sum(F.when(F.col("is_word"), F.col("n") * in_class).otherwise(F.col("model"))).alias("score"),
+        (joined("base", "own_base") - F.sum("n") * F.lit(float(np.log10(total + types + 1)))).alias("base_score"),
+        joined("model", "own_model").alias("score"),
     )

@@ -130,11 +130,19 @@ def test_scores_agree_with_plain_counting(spark):
     assert scoring.text_scores(docs(spark, [])).count() == 0
 
 
-def test_class_probabilities_sum_to_one():
-    main, held = (np.random.default_rng(i).poisson(0.3, (scoring.CLASSES, scoring.CLASSES)).astype(float) for i in (1, 2))
-    weights = scoring._mixture(main, held, rounds=3)
-    mixed = np.einsum("bk,kbc->bc", weights[scoring._bucket(main)], np.stack(scoring._parts(main)))
-    assert np.allclose(mixed.sum(axis=1), 1)
+def test_mixture_weights_sum_to_one():
+    own = np.random.default_rng(1)
+    weights = scoring._mixture(own.integers(0, 9, 500), own.random((500, 3)), own.poisson(3, 500).astype(float), rounds=3)
+    assert np.allclose(weights.sum(axis=1), 1) and weights[0, 0] == 0 and (weights[1:] > 0).all()
+
+
+def test_the_order_of_ordinary_words_counts(spark):
+    # 6,000 made-up words, each equally frequent and always before the same other one
+    pairs = [f"first{i} second{i}" for i in range(3000)]
+    rows = [(i, " ".join(random.Random(i).sample(pairs, 3000))) for i in range(30)]
+    rows += [(100, " ".join(pairs[:50])), (101, " ".join(" ".join(reversed(p.split())) for p in pairs[:50]))]
+    found = {r.doc_id: r for r in scoring.text_scores(docs(spark, rows), "doc_id >= 100").collect()}
+    assert found[100].base_score == pytest.approx(found[101].base_score) and found[100].score > found[101].score + 100
 
 
 def test_pieces_equal_the_library_and_cover_the_text(spark):
