@@ -13,9 +13,12 @@ from martflow.llm.near_duplicates import near_duplicate_classes
 from martflow.llm.page_text import main_text
 from martflow.llm.personal_data import KINDS, personal_spans
 from martflow.llm.quality import resample
+from martflow.llm.ranked_search import search
 from martflow.llm.scoring import text_scores
+from martflow.llm.token_files import document_ids, id_checksums, with_starts, write_token_files
 from martflow.llm.tokens import encode_documents
 from martflow.llm.top_vectors import top_vectors
+from martflow.session import fresh_dir
 from martflow.sources.tables import read_table
 
 
@@ -40,6 +43,13 @@ def token_digests(docs: DataFrame, model_file: str | None = None) -> DataFrame:
     )
 
 
+def stored_token_ids(spark: SparkSession, data_dir: str, tokenizer: str | None = None, end_id: int = 2) -> DataFrame:
+    """Write the token ids of all documents to files, and list from there where each document's ids stand, with a checksum."""
+    path = fresh_dir(spark, "token-ids")
+    write_token_files(read_table(spark, data_dir, "documents"), path, tokenizer or tokenizer_file("word_bpe_49k.json"), end_id)
+    return with_starts(id_checksums(document_ids(spark, path)), path).select("doc_id", "start", "n_tokens", "ids_crc32")
+
+
 def quality_choice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its importance weight and whether it is kept for training."""
     return resample(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
@@ -66,6 +76,11 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_vectors(vectors, vectors.where("vec_id % 100 = 0"), k=10)
 
 
+def best_documents_per_item(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by its words."""
+    return search(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), k=10)
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every page."""
     return main_text(read_table(spark, data_dir, "pages"))

@@ -7,6 +7,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from martflow.session import fresh_dir
@@ -30,6 +31,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def text_slices(batch: pa.RecordBatch, size: int) -> Iterator[pa.RecordBatch]:
+    """Consecutive rows of ``batch`` whose texts have about ``size`` bytes together, one row at least."""
+    ends = np.cumsum(pc.binary_length(batch.column("text")).fill_null(0).to_numpy(zero_copy_only=False))
+    at = 0
+    while at < batch.num_rows:
+        end = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + size, "right")))
+        yield batch.slice(at, end - at)
+        at = end
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Spread 64-bit values over all bits (a finalizer of shift and multiply steps)."""
     x = values ^ (values >> np.uint64(31))
@@ -58,23 +69,28 @@ def _codes(separators: bytes) -> tuple[np.ndarray, np.ndarray]:
     return codes, inside
 
 
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of each span of ``data``, with A-Z as a-z: the difference of two running sums over the bytes."""
+    power, inverse = _powers(max(17, len(data).bit_length()))
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(_codes(SIGNS)[0][data] * power[: len(data)])))
+    return mix((sums[ends] - sums[starts]) * inverse[starts])
+
+
 def word_hashes(texts: pa.Array, separators: bytes = SIGNS) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Hashes of the words of UTF-8 texts, as ``(first row, hashes, offsets of the rows)`` per piece.
 
-    A-Z count as a-z. A NULL text has no words. A word's hash is the difference of two running sums
-    over the bytes, so whole pieces are hashed by a few array operations.
+    A-Z count as a-z. A NULL text has no words. Whole pieces are hashed by a few array operations.
     """
     texts = texts.cast(pa.large_string()).fill_null("")
     if not len(texts):
         return
     limits = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
-    codes, inside = _codes(separators)
+    inside = _codes(separators)[1]
     row = 0
     while row < len(texts):
         end = max(row + 1, int(np.searchsorted(limits, limits[row] + PIECE, "right")) - 1)
         part, edges = data[limits[row] : limits[end]], limits[row : end + 1] - limits[row]
-        power, inverse = _powers(max(17, len(part).bit_length()))
         word = inside[part]
         before = np.concatenate(([False], word))
         after = np.concatenate((word, [False]))
@@ -83,8 +99,7 @@ def word_hashes(texts: pa.Array, separators: bytes = SIGNS) -> Iterator[tuple[in
         starts = np.flatnonzero(after & ~before)
         after[edges] = False
         ends = np.flatnonzero(~after & np.concatenate(([False], word)))
-        sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(codes[part] * power[: len(part)])))
-        yield row, mix((sums[ends] - sums[starts]) * inverse[starts]), np.searchsorted(starts, edges)
+        yield row, span_hashes(part, starts, ends), np.searchsorted(starts, edges)
         row = end
 
 
