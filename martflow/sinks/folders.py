@@ -21,6 +21,13 @@ def committed_subfolders(spark: SparkSession, path: str, prefix: str) -> list[st
     return sorted(found)
 
 
+def existing_folders(spark: SparkSession, paths: list[str]) -> list[str]:
+    """Those of ``paths`` that are folders."""
+    path, conf = spark.sparkContext._jvm.org.apache.hadoop.fs.Path, spark.sparkContext._jsc.hadoopConfiguration()
+    statuses = ((p, path(p).getFileSystem(conf).globStatus(path(p))) for p in paths)
+    return [p for p, found in statuses if found and found[0].isDirectory()]
+
+
 def matching_files(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """Names of the files in ``folder`` that match a glob pattern."""
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
