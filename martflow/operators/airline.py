@@ -29,6 +29,7 @@ from martflow.functions import (
     sorted_with_repeats,
     to_cents,
 )
+from martflow.session import shared_dir
 
 # ----------------------------------------------------------------------------- occupancy
 
@@ -516,10 +517,12 @@ def boarding_lookup(boarding_passes: DataFrame, tickets: DataFrame, seats: DataF
 
     Seats join on the seat number alone, so a pass repeats once per aircraft that has
     such a seat; repeats are kept. The few chosen tickets travel to the large tables, so
-    neither bookings nor passes are shuffled.
+    neither bookings nor passes are shuffled. They are stored first, so counting and sending them
+    does not read the tables again.
     """
-    t = tickets.where(F.col("passenger_id").isin(list(passenger_ids))).select("ticket_no", "book_ref", "passenger_id")
-    booked = bookings.select("book_ref").join(bounded_broadcast(t), "book_ref")
+    shared_dir(tickets.sparkSession)
+    t = tickets.where(F.col("passenger_id").isin(list(passenger_ids))).select("ticket_no", "book_ref", "passenger_id").checkpoint()
+    booked = bookings.select("book_ref").join(bounded_broadcast(t), "book_ref").checkpoint()
     bp = boarding_passes.where(F.col("boarding_no") < below).select("ticket_no", "boarding_no", "seat_no")
     seat_numbers = bounded_broadcast(seats.select("seat_no"))
     return (

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martflow.functions import bounded_broadcast
-
 
 def failure_reasons(rules: dict[str, Column]) -> Column:
     """Sorted names of the rules whose condition is not true (a NULL condition fails).
@@ -36,21 +35,11 @@ def check_row_constraints(df: DataFrame, rules: dict[str, Column]) -> DataFrame:
     )
 
 
-def key_groups(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows per key value (``n``) and whether the key has a NULL part (``has_null``)."""
+def key_violations(df: DataFrame, keys: list[str], primary: bool = True) -> DataFrame:
+    """One-row count of rows whose key repeats or (for a primary key) has a NULL part."""
     any_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.max(any_null.cast("int")).alias("has_null"))
-
-
-def key_violations(df: DataFrame, keys: list[str], primary: bool = True, groups: DataFrame | None = None) -> DataFrame:
-    """One-row count of rows whose key repeats or (for a primary key) has a NULL part.
-
-    ``groups`` may pass a :func:`key_groups` result that other checks share.
-    """
-    grouped = groups if groups is not None else key_groups(df, keys)
-    bad = (F.col("n") > 1) if not primary else ((F.col("n") > 1) | (F.col("has_null") == 1))
-    if not primary:
-        bad = bad & (F.col("has_null") == 0)
+    grouped = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.max(any_null).alias("has_null"))
+    bad = (F.col("n") > 1) | F.col("has_null") if primary else (F.col("n") > 1) & ~F.col("has_null")
     return grouped.agg(F.coalesce(F.sum(F.when(bad, F.col("n"))), F.lit(0)).cast("bigint").alias("violations"))
 
 
@@ -69,23 +58,48 @@ def foreign_key_violations(child: DataFrame, parent: DataFrame, child_keys: list
     return orphans.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("violations"))
 
 
-def small_parent_violations(child: DataFrame, checks: list[tuple[str, str, DataFrame, str]]) -> DataFrame:
-    """Foreign keys to small dimensions, all checked in one pass over ``child``: (rule, violations).
+def all_key_violations(tables: dict[str, DataFrame], primary: list[tuple], foreign: list[tuple]) -> DataFrame:
+    """Rows breaking each primary and foreign key rule, by one grouping of all keys: (rule, violations).
 
-    ``checks`` holds (rule, child column, parent frame, parent column). Each parent's key
-    set is broadcast after a size check and looked up with a left join; the child is read once.
+    ``primary`` holds (rule, table, columns), ``foreign`` (rule, child, child columns, parent, parent columns). Every
+    table is read once. Each of its rows gives one tagged key for every set of columns that a rule names; equal
+    keys are counted per tag before they are shuffled, so a hot key arrives as one row of each task. A key's counts
+    answer all rules on it: it repeats, it has a NULL part, or it has children but no parent. Keys are compared as text.
     """
-    flagged = child
-    counts = []
-    for i, (rule, column, parent, parent_column) in enumerate(checks):
-        keys = bounded_broadcast(parent.select(F.col(parent_column).alias(f"_k{i}")).distinct().withColumn(f"_hit{i}", F.lit(True)))
-        flagged = flagged.join(keys, F.col(column) == F.col(f"_k{i}"), "left")
-        counts.append(F.count_if(F.col(column).isNotNull() & F.col(f"_hit{i}").isNull()).alias(rule))
-    row = flagged.agg(*counts)
-    stack = ", ".join(f"'{rule}', `{rule}`" for rule, *_ in checks)
-    return row.selectExpr(f"stack({len(checks)}, {stack}) AS (rule, violations)").select(
-        "rule", F.col("violations").cast("bigint")
-    )
+    sets = dict.fromkeys([(t, tuple(c)) for _, t, c in primary] + [k for _, ct, cc, pt, pc in foreign for k in ((ct, tuple(cc)), (pt, tuple(pc)))])
+    parent = {(ct, tuple(cc)): (pt, tuple(pc)) for _, ct, cc, pt, pc in foreign}
+
+    def family(key: tuple) -> tuple:
+        return family(parent[key]) if key in parent else key
+
+    families = {f: i for i, f in enumerate(dict.fromkeys(map(family, sets)))}
+    members: dict[int, list] = {i: [] for i in families.values()}
+    for key in sets:
+        members[families[family(key)]].append(key)
+    place = {key: (i, keys.index(key)) for i, keys in members.items() for key in keys}
+
+    def tagged(name: str) -> DataFrame:
+        keys = [
+            F.struct(F.lit(i).alias("family"), F.lit(tag).alias("tag"), F.array(*[F.col(c).cast("string") for c in columns]).alias("key"))
+            for (table, columns), (i, tag) in place.items() if table == name
+        ]
+        return tables[name].select(F.explode(F.array(*keys)).alias("k")).select("k.*")
+
+    rows = reduce(DataFrame.unionByName, map(tagged, dict.fromkeys(table for table, _ in sets)))
+    tags = range(max(map(len, members.values())))
+    counts = rows.groupBy("family", "key").agg(*[F.count_if(F.col("tag") == tag).alias(f"n{tag}") for tag in tags])
+    has_null = F.exists("key", F.isnull)
+
+    def broken(own: tuple, condition: Callable[[Column], Column]) -> Column:
+        i, tag = place[own]
+        return F.coalesce(F.sum(F.when((F.col("family") == i) & condition(F.col(f"n{tag}")), F.col(f"n{tag}"))), F.lit(0))
+
+    rules = {rule: broken((table, tuple(columns)), lambda n: (n > 1) | has_null) for rule, table, columns in primary}
+    for rule, child, columns, table, keys in foreign:
+        parents = F.col(f"n{place[table, tuple(keys)][1]}")
+        rules[rule] = broken((child, tuple(columns)), lambda n, parents=parents: (parents == 0) & ~has_null)
+    found = counts.agg(*[count.cast("bigint").alias(rule) for rule, count in rules.items()])
+    return found.unpivot([], list(rules), "rule", "violations")
 
 
 def count_zeros(df: DataFrame, columns: list[str]) -> dict[str, int]:

@@ -57,17 +57,21 @@ def validation_report(lines: DataFrame) -> DataFrame:
 
 def valid_typed_lines(lines: DataFrame) -> DataFrame:
     """Valid lines with typed columns replacing the text ones."""
+    return valid_lines(typed_order_lines(lines))
+
+
+def valid_lines(checked: DataFrame) -> DataFrame:
+    """The valid ones of lines from :func:`typed_order_lines`, with typed columns replacing the text ones."""
     return (
-        typed_order_lines(lines)
-        .where("is_valid")
+        checked.where("is_valid")
         .select(
-            *[c for c in ("source_file", "line_no", "landed_at") if c in lines.columns],
+            *[c for c in ("source_file", "line_no", "landed_at") if c in checked.columns],
             "order_id",
             "product_name",
             F.col("quantity_int").alias("quantity"),
             F.col("price").alias("price_per_unit"),
             F.col("total").alias("total_price"),
-            *[c for c in ("card_number", "user_id") if c in lines.columns],
+            *[c for c in ("card_number", "user_id") if c in checked.columns],
         )
     )
 
@@ -107,18 +111,30 @@ def attach_product_ids(orders: DataFrame, products: DataFrame) -> DataFrame:
     return orders.join(bounded_broadcast(products.select("product_name", "product_id")), "product_name", "left")
 
 
-def product_popularity(fact: DataFrame) -> DataFrame:
-    """Per product: units, revenue, order count and revenue per unit (2 dp; NULL for zero units)."""
+def product_sums(fact: DataFrame) -> DataFrame:
+    """Units, revenue and number of orders per product. Sums of several loads can be added up."""
     return fact.groupBy("product_id", "product_name").agg(
-        F.sum("quantity").cast("bigint").alias("total_quantity_sold"),
-        F.sum("total_price").cast("decimal(18,2)").alias("total_revenue"),
-        F.count(F.lit(1)).cast("bigint").alias("order_count"),
-        rounded_ratio(F.sum(to_cents("total_price")), F.sum("quantity") * F.lit(100), 2, "decimal(18,2)").alias(
-            "avg_price"
-        ),
+        F.sum("quantity").cast("bigint").alias("units"),
+        F.sum("total_price").cast("decimal(28,2)").alias("revenue"),
+        F.count(F.lit(1)).alias("orders"),
+    )
+
+
+def popularity(sums: DataFrame) -> DataFrame:
+    """Per product: units, revenue, order count and revenue per unit (2 dp; NULL for zero units), from :func:`product_sums`."""
+    return sums.groupBy("product_id", "product_name").agg(
+        F.sum("units").cast("bigint").alias("total_quantity_sold"),
+        F.sum("revenue").cast("decimal(18,2)").alias("total_revenue"),
+        F.sum("orders").cast("bigint").alias("order_count"),
+        rounded_ratio(F.sum(to_cents("revenue")), F.sum("units") * F.lit(100), 2, "decimal(18,2)").alias("avg_price"),
     )
 
 
+def product_popularity(fact: DataFrame) -> DataFrame:
+    """Popularity of every product over the whole order fact."""
+    return popularity(product_sums(fact))
+
+
 def rows_per_file(lines: DataFrame) -> DataFrame:
     """Number of lines per source file, repeats included."""
     return lines.groupBy("source_file").agg(F.count(F.lit(1)).cast("bigint").alias("line_count"))

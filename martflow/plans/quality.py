@@ -2,18 +2,10 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martflow.operators.quality import (
-    check_row_constraints,
-    foreign_key_violations,
-    key_groups,
-    key_violations,
-    small_parent_violations,
-)
+from martflow.operators.quality import all_key_violations, check_row_constraints
 from martflow.sources import read_table
 
 PRIMARY_KEYS = [
@@ -37,41 +29,13 @@ FOREIGN_KEYS = [
     ("fk_flights_arrival_airport", "flights", ["arrival_airport"], "airports", ["airport_code"]),
 ]
 
-# Foreign keys whose parent is a fixed dimension are checked together in one pass over the child.
-DIMENSION_PARENTS = {"aircrafts", "airports"}
-
 
 def airline_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows breaking each key, foreign-key and not-null rule: (rule, violations)."""
-
-    def t(name: str) -> DataFrame:
-        return read_table(spark, data_dir, name)
-
-    # Key groups of each table are computed once and shared by its key check and by
-    # foreign keys that point at the same columns.
-    groups = {(tbl, tuple(keys)): key_groups(t(tbl), keys) for _, tbl, keys in PRIMARY_KEYS}
-
-    def parent_keys(parent: str, pk: list[str]) -> DataFrame:
-        shared = groups.get((parent, tuple(pk)))
-        return shared.select(*pk) if shared is not None else t(parent).select(*pk)
-
-    parts = [
-        key_violations(t(tbl), keys, groups=groups[(tbl, tuple(keys))]).select(F.lit(rule).alias("rule"), "violations")
-        for rule, tbl, keys in PRIMARY_KEYS
-    ]
-    parts += [
-        foreign_key_violations(t(child), parent_keys(parent, pk), ck, pk).select(F.lit(rule).alias("rule"), "violations")
-        for rule, child, ck, parent, pk in FOREIGN_KEYS
-        if parent not in DIMENSION_PARENTS
-    ]
-    to_dimensions = [r for r in FOREIGN_KEYS if r[3] in DIMENSION_PARENTS]
-    for child in sorted({r[1] for r in to_dimensions}):
-        checks = [(rule, ck[0], t(parent), pk[0]) for rule, c, ck, parent, pk in to_dimensions if c == child]
-        parts.append(small_parent_violations(t(child), checks))
-    parts.append(
-        check_row_constraints(t("ticket_flights"), {"nn_ticket_flights_fare": F.col("fare_conditions").isNotNull()})
-    )
-    return reduce(lambda a, b: a.unionByName(b), parts)
+    names = dict.fromkeys([t for _, t, _ in PRIMARY_KEYS] + [t for _, child, _, parent, _ in FOREIGN_KEYS for t in (child, parent)])
+    tables = {name: read_table(spark, data_dir, name) for name in names}
+    fares = check_row_constraints(tables["ticket_flights"], {"nn_ticket_flights_fare": F.col("fare_conditions").isNotNull()})
+    return all_key_violations(tables, PRIMARY_KEYS, FOREIGN_KEYS).unionByName(fares)
 
 
 def _pk_sql(rule: str, table: str, keys: list[str]) -> str:

@@ -6,6 +6,7 @@ Warehouse layout below a root folder (any Hadoop URI)::
     raw/ledger          file keys of landed files, written after their lines (the commit)
     raw/users           append log of landed user exports
     dds/products        versioned product dimension (stable surrogate ids)
+    dds/order_lines     append log of the landed lines with typed values and faults
     dds/orders          append log of the order fact (insert-only, first version wins)
     dds/users, dds/cards  versioned user and card dimensions
     rejects/...         append logs of rejected rows with reasons
@@ -125,8 +126,7 @@ def order_fact_load(spark: SparkSession, data_dir: str, target_dir: str | None =
     products = VersionedTable(f"{root}/products")
     valid = ops.valid_typed_lines(_lines(spark, data_dir))
     load_products(spark, products, valid)
-    winners, losers = ops.first_version_per_key(valid, "order_id", ops.ARRIVAL_ORDER)
-    AppendLog(f"{root}/rejects").append(losers.withColumn("reasons", F.array(F.lit("superseded"))))
+    winners, _ = ops.first_version_per_key(valid, "order_id", ops.ARRIVAL_ORDER)
     log = AppendLog(f"{root}/orders")
     if log.runs(spark):
         winners = insert_new_keys(winners, log.read(spark), ["order_id"])
@@ -134,6 +134,12 @@ def order_fact_load(spark: SparkSession, data_dir: str, target_dir: str | None =
         "order_id", "product_name", "quantity", "price_per_unit", "total_price", "product_id", "source_file", "line_no"
     )
     log.append(fact)
+    # All valid lines that are neither loaded nor reported yet; a run that stops before this is made up for by the next.
+    rejects, place = AppendLog(f"{root}/rejects"), ["source_file", "line_no"]
+    losers = valid.join(log.read(spark).select(place), place, "left_anti")
+    if rejects.runs(spark):
+        losers = losers.join(rejects.read(spark).select(place), place, "left_anti")
+    rejects.append(losers.withColumn("reasons", F.array(F.lit("superseded"))))
     return log.read(spark)
 
 
@@ -305,6 +311,14 @@ SELECT order_id, source_file, line_no, batch_no FROM (
 # ----------------------------------------------------------------------------- pipelines
 
 
+def typed_run(spark: SparkSession, typed: AppendLog, rejects: AppendLog, lines: DataFrame, run: str) -> DataFrame:
+    """Type the lines of a landing once, store them and the rejected ones with reasons; return the valid ones."""
+    typed.append(ops.typed_order_lines(lines), run)
+    checked = typed.read(spark, runs=[run])
+    rejects.append(checked.where("NOT is_valid").select("source_file", "line_no", *LINE_TEXT_FIELDS, "reasons"), run)
+    return ops.valid_lines(checked)
+
+
 class RetailWarehouse:
     """Order files → raw → product dimension and order fact → product popularity mart."""
 
@@ -313,7 +327,10 @@ class RetailWarehouse:
         self.landing = FileLanding(self.root)
         self.products = VersionedTable(f"{self.root}/dds/products")
         self.orders = AppendLog(f"{self.root}/dds/orders")
+        self.typed = AppendLog(f"{self.root}/dds/order_lines")
         self.rejects = AppendLog(f"{self.root}/rejects/order_lines")
+        # sums of each loaded run, so that the mart never needs the orders of earlier runs
+        self.sums = AppendLog(f"{self.root}/mart/product_sums")
         self.mart = VersionedTable(f"{self.root}/mart/product_popularity")
         # loaded runs that the mart covers
         self.shown = AppendLog(f"{self.root}/mart/product_popularity_runs")
@@ -326,21 +343,20 @@ class RetailWarehouse:
         if not self.orders.runs(spark):
             self._load(spark, self.landing.lines(spark, []), "empty")
         runs = self.orders.runs(spark)
-        if set(runs) != set(self.shown.runs(spark)):
-            self.mart.write(ops.product_popularity(self.orders.read(spark)))
-            for run in set(runs) - set(self.shown.runs(spark)):
+        summed, shown = self.sums.runs(spark), self.shown.runs(spark)
+        for run in runs:
+            if run not in summed:
+                self.sums.append(ops.product_sums(self.orders.read(spark, runs=[run])), run)
+        if new := set(runs) - set(shown):
+            self.mart.write(ops.popularity(self.sums.read(spark)))
+            for run in new:
                 self.shown.append(spark.createDataFrame([(run,)], "run string"), run)
 
     def _load(self, spark: SparkSession, lines: DataFrame, run: str) -> None:
-        checked = ops.typed_order_lines(lines)
-        self.rejects.append(
-            checked.where("NOT is_valid").select("source_file", "line_no", *LINE_TEXT_FIELDS, "reasons"), run
-        )
-        valid = ops.valid_typed_lines(lines)
+        valid = typed_run(spark, self.typed, self.rejects, lines, run)
         load_products(spark, self.products, valid)
-        winners, losers = ops.first_version_per_key(valid, "order_id", ops.ARRIVAL_ORDER)
-        # The winners feed the loser report, the fact and the mart: checkpoint them once
-        # (re-parsing the lines is cheap; re-aggregating them per order id is not).
+        winners, _ = ops.first_version_per_key(valid, "order_id", ops.ARRIVAL_ORDER)
+        # The winners feed the loser report and the fact: aggregate the lines per order id once.
         shared_dir(spark)
         winners = winners.checkpoint()
         losers = valid.join(winners.select(*ops.ARRIVAL_ORDER), ops.ARRIVAL_ORDER, "left_anti")
@@ -385,24 +401,25 @@ class CustomerWarehouse:
     def __init__(self, root: str):
         self.root = root.rstrip("/")
         self.raw_users = AppendLog(f"{self.root}/raw/users")
+        # names of the landed exports that the user dimension holds
+        self.loaded_users = AppendLog(f"{self.root}/dds/user_runs")
         self.landing = FileLanding(self.root)
         self.users = VersionedTable(f"{self.root}/dds/users")
         self.cards = VersionedTable(f"{self.root}/dds/cards")
         self.products = VersionedTable(f"{self.root}/dds/products")
         self.orders = AppendLog(f"{self.root}/dds/orders")
         self.user_rejects = AppendLog(f"{self.root}/rejects/users")
+        self.typed = AppendLog(f"{self.root}/dds/order_lines")
         self.line_rejects = AppendLog(f"{self.root}/rejects/order_lines")
         self.mart = VersionedTable(f"{self.root}/mart/card_totals")
 
     def run(self, spark: SparkSession, user_export: DataFrame, order_lines: DataFrame) -> None:
-        # Only the export just landed is validated; users already loaded keep their first row.
-        users_run = self.raw_users.append(user_export)
-        dim, rejected = user_ops.user_dimension(self.raw_users.read(spark, runs=[users_run]))
-        self.user_rejects.append(rejected, users_run)
-        if self.users.versions(spark):
-            old = self.users.read(spark)
-            dim = old.unionByName(insert_new_keys(dim, old, ["user_id"]))
-        self.users.write(dim)
+        """Land both inputs, load every landing that is not loaded yet, and refresh the mart."""
+        self.raw_users.append(user_export, f"{len(self.raw_users.runs(spark)) + 1:09d}")
+        loaded = self.loaded_users.runs(spark)
+        for run in self.raw_users.runs(spark):
+            if run not in loaded:
+                self._load_users(spark, run)
         users = self.users.read(spark)
         self.cards.write(user_ops.card_dimension(users, from_dimension=True))
 
@@ -411,11 +428,7 @@ class CustomerWarehouse:
         # without any order yet, an empty load gives the fact its columns
         for run in self.landing.waiting_runs(spark, loaded) or ([] if loaded else ["empty"]):
             lines = self.landing.lines(spark, [run] if run != "empty" else [])
-            checked = ops.typed_order_lines(lines)
-            self.line_rejects.append(
-                checked.where("NOT is_valid").select("source_file", "line_no", *LINE_TEXT_FIELDS, "reasons"), run
-            )
-            valid = ops.valid_typed_lines(lines)
+            valid = typed_run(spark, self.typed, self.line_rejects, lines, run)
             load_products(spark, self.products, valid)
             carried = valid.where(F.col("card_number").isNotNull() & F.col("user_id").isNotNull())
             winners, _ = ops.first_version_per_key(carried, "order_id", ops.ARRIVAL_ORDER)
@@ -424,6 +437,16 @@ class CustomerWarehouse:
             self.orders.append(ops.attach_product_ids(winners, self.products.read(spark)), run)
         self.mart.write(ops.card_order_totals(self.orders.read(spark), self.cards.read(spark), users))
 
+    def _load_users(self, spark: SparkSession, run: str) -> None:
+        """Add the users of a landed export; users already loaded keep their first row, so a repeated load adds nothing."""
+        dim, rejected = user_ops.user_dimension(self.raw_users.read(spark, runs=[run]))
+        self.user_rejects.append(rejected, run)
+        if self.users.versions(spark):
+            old = self.users.read(spark)
+            dim = old.unionByName(insert_new_keys(dim, old, ["user_id"]))
+        self.users.write(dim)
+        self.loaded_users.append(spark.createDataFrame([(run,)], "run string"), run)
+
 
 def customer_files_to_card_totals(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
     """Load users and orders into the warehouse and fully refresh order totals per card."""

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Container
+
 from pyspark.sql import SparkSession
 
 
-def committed_subfolders(spark: SparkSession, path: str, prefix: str) -> list[str]:
-    """Names after ``prefix`` of the sub-folders of ``path`` whose write committed, sorted."""
+def committed_subfolders(spark: SparkSession, path: str, prefix: str, known: Container[str] = ()) -> list[str]:
+    """Names after ``prefix`` of the sub-folders of ``path`` whose write committed, sorted.
+
+    Those in ``known`` are taken without a look into their folders.
+    """
     jvm = spark.sparkContext._jvm
     root = jvm.org.apache.hadoop.fs.Path(path)
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -16,7 +21,7 @@ def committed_subfolders(spark: SparkSession, path: str, prefix: str) -> list[st
     for status in fs.listStatus(root):
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith(prefix):
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            if name[len(prefix):] in known or fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
                 found.append(name[len(prefix):])
     return sorted(found)
 

@@ -6,6 +6,8 @@ import datetime as dt
 import random
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from martflow.operators import accounts as ops
 
 ENTRY_SCHEMA = "account bigint, seq bigint, ts timestamp_ntz, type string, amount decimal(18,2)"
@@ -101,3 +103,31 @@ def test_smallest_transaction_needs_a_known_client(spark):
     tx = spark.createDataFrame([(1, 5.0), (2, -3.0), (3, 1.0), (None, -9.0)], "client_id bigint, amount double")
     clients = spark.createDataFrame([(1,), (3,)], "client_id bigint")
     assert [tuple(r) for r in ops.client_with_smallest_transaction(tx, clients).collect()] == [(3, 1.0)]
+
+
+def test_a_busy_account_is_spread_over_tasks(spark, scratch_dir):
+    accounts = spark.range(50).selectExpr("id AS account", "CAST(1000000 AS DECIMAL(18,2)) AS opening_balance", "id % 10 AS client_id")
+    ledger = spark.range(60_000).selectExpr(
+        "IF(id % 3 = 0, 7, id % 49) AS account", "id AS seq", "'purchase' AS type", "CAST(1 AS DECIMAL(18,2)) AS amount",
+        "'applied' AS state", "CAST(id AS DECIMAL(18,2)) AS balance",
+    ).repartition(8)
+    small = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k", "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    }
+    before = {key: spark.conf.get(key, None) for key in small}
+    try:
+        for key, value in small.items():
+            spark.conf.set(key, value)
+        lines = ops.statement_lines(spark.range(12).withColumnRenamed("id", "client_id"), accounts, ledger)
+        lines.withColumn("task", F.spark_partition_id()).write.parquet(f"{scratch_dir}/lines")
+        lines = spark.read.parquet(f"{scratch_dir}/lines")
+        busy = [r["count"] for r in lines.where("account = 7").groupBy("task").count().collect()]
+        assert sum(busy) == ledger.where("account = 7").count()
+        assert len(busy) > 2
+        # 60,000 entries, account 49 without any, and clients 10 and 11 without accounts
+        assert lines.count() == 60_003
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from martflow.operators import retail as ops
@@ -189,3 +190,46 @@ def test_empty_inbox_is_no_work(spark, sf_dir, scratch_dir):
     warehouse = jobs.RetailWarehouse(scratch_dir)
     warehouse.run(spark, jobs._lines(spark, sf_dir).limit(0))
     assert warehouse.mart.read(spark).count() == 0
+
+
+def test_merged_runs_are_read_once(spark, scratch_dir):
+    log = AppendLog(scratch_dir)
+    for i in range(12):
+        log.append(spark.range(i, i + 1), f"r{i:02d}")
+    before = log.read(spark)
+    assert log.merge(spark) == 12 and log.merge(spark) == 0
+    log.append(spark.range(12, 13), "r12")
+    # a list without its merged rows is left by a merge that stopped
+    spark.createDataFrame([("r12",)], "value string").write.text(f"{scratch_dir}/merged-runs=stopped")
+    assert sorted(r.id for r in before.collect()) == list(range(12))
+    assert sorted(r.id for r in log.read(spark).collect()) == list(range(13))
+    assert sorted(tuple(r) for r in log.read(spark, with_run=True, runs=["r03", "r12"]).collect()) == [(3, "r03"), (12, "r12")]
+    assert len(log.runs(spark)) == 13 and len(log.read(spark).inputFiles()) < 12
+    with pytest.raises(ValueError, match="r03"):
+        log.append(spark.range(1), "r03")
+
+
+def test_a_second_landing_adds_up_to_a_full_recount(spark, sf_dir, scratch_dir):
+    feed = jobs._lines(spark, sf_dir)
+    warehouse = jobs.RetailWarehouse(scratch_dir)
+    warehouse.run(spark, feed.where("landed_at < timestamp_ntz'2026-06-01'"))
+    warehouse.run(spark, feed)
+    assert len(warehouse.orders.runs(spark)) == 2
+    recount, mart = ops.product_popularity(warehouse.orders.read(spark)), warehouse.mart.read(spark)
+    assert mart.count() > 0 and recount.exceptAll(mart).count() == mart.exceptAll(recount).count() == 0
+
+
+def test_users_landed_before_a_stop_are_loaded_by_the_next_run(spark, tiny_dir, scratch_dir):
+    users, lines = read_table(spark, tiny_dir, "shop_users"), jobs._lines(spark, tiny_dir)
+    clean = jobs.customer_files_to_card_totals(spark, tiny_dir, f"{scratch_dir}/clean")
+    stopped = jobs.CustomerWarehouse(f"{scratch_dir}/stopped")
+    stopped.raw_users.append(users, "000000001")
+    stopped.run(spark, users.limit(0), lines)
+    assert sorted(map(tuple, stopped.mart.read(spark).collect())) == sorted(map(tuple, clean.collect()))
+
+
+def test_losing_versions_are_reported_once(spark, tiny_dir, scratch_dir):
+    first = jobs.order_fact_load(spark, tiny_dir, scratch_dir).count()
+    reported = AppendLog(f"{scratch_dir}/rejects").read(spark).count()
+    assert jobs.order_fact_load(spark, tiny_dir, scratch_dir).count() == first and reported > 0
+    assert AppendLog(f"{scratch_dir}/rejects").read(spark).count() == reported
