@@ -67,3 +67,9 @@ def deactivate_expired(promocodes: DataFrame, as_of) -> DataFrame:
 def delete_exhausted(promocodes: DataFrame) -> DataFrame:
     """Codes whose uses have not reached their limit (no limit or unknown use count: kept)."""
     return delete_where(promocodes, F.col("used_count") >= F.col("max_uses"))
+
+
+def acceptable(codes: DataFrame) -> DataFrame:
+    """Codes with a discount of 1 to 100 and a use limit above 0; as in SQL checks, NULL passes."""
+    discount, uses = F.col("discount_percent").between(1, 100), F.col("max_uses") > 0
+    return codes.where(F.coalesce(discount, F.lit(True)) & F.coalesce(uses, F.lit(True)))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martflow.operators import airline as ops
+from martflow.operators.relational import temp_view
 from martflow.session import fresh_dir
 from martflow.sinks import write_clustered, write_csv
 from martflow.sinks.versioned import VersionedTable
@@ -108,6 +109,22 @@ FROM flights f LEFT JOIN (SELECT aircraft_code, count(*) AS seats FROM seats GRO
 # ----------------------------------------------------------------------------- seats
 
 
+def aircraft_model_seats(spark: SparkSession, data_dir: str, name: str = "seats_per_aircraft") -> DataFrame:
+    """Aircraft models with their number of seats, by way of a temporary table ``name`` for SQL.
+
+    The table holds only aircraft that have seats. Its name is dropped when the query stands, also after a failure.
+    """
+    aircrafts, seats = _t(spark, data_dir, "aircrafts", "seats")
+    counts = seats.groupBy("aircraft_code").agg(F.count(F.lit(1)).alias("seats_amount"))
+    with temp_view(aircrafts.select("aircraft_code", "model").join(counts, "aircraft_code"), name):
+        query = f"SELECT a.aircraft_code, a.model, s.seats_amount FROM {{aircrafts}} a LEFT JOIN {name} s USING (aircraft_code)"
+        return spark.sql(query, aircrafts=aircrafts)
+
+
+AIRCRAFT_MODEL_SEATS_SQL = """SELECT a.aircraft_code, a.model, s.seats_amount
+FROM aircrafts a LEFT JOIN (SELECT aircraft_code, count(*) AS seats_amount FROM seats GROUP BY 1) s USING (aircraft_code)"""
+
+
 def seat_class_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per aircraft: seat count, count and share of each fare class, and the sorted seat list."""
     return ops.seat_class_mix(read_table(spark, data_dir, "seats"))

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from martflow.operators import promos as ops
+from martflow.operators.warehouse import assign_surrogate_keys, insert_ignore_conflicts
 from martflow.session import fresh_dir
+from martflow.sinks.tables import create_table_if_absent, insert_columns
 from martflow.sinks.versioned import VersionedTable
 from martflow.sources import read_table
 
@@ -66,3 +70,32 @@ def delete_exhausted_promocodes(spark: SparkSession, data_dir: str, target_dir:
 
 
 DELETE_EXHAUSTED_PROMOCODES_SQL = "SELECT * FROM promocodes WHERE NOT coalesce(used_count >= max_uses, false)"
+
+
+# What the table itself fills in when a registration leaves it out.
+REGISTRY = """promo_id BIGINT, code STRING, discount_percent INT, valid_from DATE, valid_to DATE, max_uses INT,
+    used_count INT DEFAULT 0, is_active INT DEFAULT 1, created_by BIGINT"""
+GIVEN = ["code", "discount_percent", "valid_from", "valid_to", "max_uses", "created_by"]
+
+
+def promocode_registration(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Insert promo codes into a table that fills omitted columns; refuse those that break its rules.
+
+    A discount must be 1 to 100 and a use limit above 0, if given. A code that is registered already, or a
+    second time in the batch, is left out, so repeated runs change nothing. Codes start unused and active, with new ids.
+    """
+    path = target_dir or fresh_dir(spark, "promocode_registry")
+    # the same folder is the same table in every session
+    table = f"promocodes_{hashlib.md5(path.encode()).hexdigest()[:12]}"
+    create_table_if_absent(spark, table, REGISTRY, path)
+    registered = spark.table(table)
+    new = insert_ignore_conflicts(ops.acceptable(_promos(spark, data_dir)), registered, ["code"], ["promo_id"]).select(GIVEN)
+    ids = assign_surrogate_keys(new, "code", registered, "promo_id")
+    insert_columns(ids.join(new, "code"), table)
+    return spark.table(table)
+
+
+PROMOCODE_REGISTRATION_SQL = """SELECT row_number() OVER (ORDER BY code) AS promo_id, code, discount_percent, valid_from, valid_to, max_uses,
+  0 AS used_count, 1 AS is_active, created_by
+FROM (SELECT *, row_number() OVER (PARTITION BY code ORDER BY promo_id) AS version FROM promocodes
+  WHERE coalesce(discount_percent BETWEEN 1 AND 100, true) AND coalesce(max_uses > 0, true)) WHERE version = 1"""

@@ -131,3 +131,23 @@ def test_a_busy_account_is_spread_over_tasks(spark, scratch_dir):
     finally:
         for key, value in before.items():
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
+def test_balances_from_files_of_records(spark, scratch_dir):
+    from pathlib import Path
+
+    from martflow.plans.accounts import account_files_to_balances
+
+    base = Path(scratch_dir.removeprefix("file:"))
+    # Lines made up for the test: mixed line ends, missing fields, amounts that can't be read.
+    files = {"accounts/a.txt": "ann:100\r\n bob : 5 \r\ncid\r\n:7\neve:", "accounts/b.txt": "dan:-3", "accounts/none.txt": "",
+             "changes/a.txt": "ann:+5\nann:+5\r\nann:2.0\nbob:1\nbob : 1\nzed:9\nann:two\n\ndan:1:2"}
+    for name, text in files.items():
+        (base / name).parent.mkdir(parents=True, exist_ok=True)
+        (base / name).write_bytes(text.encode())
+    found = account_files_to_balances(spark, f"{base}/accounts", f"{base}/changes", f"{base}/out")
+    assert sorted(map(tuple, found.collect())) == [("", 7), ("ann", 110), ("bob ", 6), ("dan", -3)]
+    assert sorted(r.value for r in spark.read.text(f"{base}/out/unreadable").collect()) == ["ann:2.0", "ann:two", "cid", "dan:1:2", "eve:"]
+    assert sorted(r.value for r in spark.read.text(f"{base}/out/balances").collect()) == [":7", "ann:110", "bob :6", "dan:-3"]
+    alone = account_files_to_balances(spark, f"{base}/accounts", f"{base}/missing")
+    assert sorted(map(tuple, alone.collect())) == [("", 7), ("ann", 100), ("bob ", 5), ("dan", -3)]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from martflow.operators.relational import temp_view
 from martflow.plans import airline as jobs
 from tests.oracle import assert_same_rows, duck, rows_of_duck, rows_of_spark
 
@@ -16,6 +17,7 @@ CASES = [
     (jobs.occupancy_repricing, jobs.OCCUPANCY_REPRICING_SQL,
      "ticket_no string, flight_id bigint, fare_conditions string, amount decimal(10,2)"),
     (jobs.aircraft_seat_counts, jobs.AIRCRAFT_SEAT_COUNTS_SQL, "flight_id bigint, aircraft_code string, seats bigint"),
+    (jobs.aircraft_model_seats, jobs.AIRCRAFT_MODEL_SEATS_SQL, "aircraft_code string, model string, seats_amount bigint"),
     (jobs.seat_class_mix, jobs.SEAT_CLASS_MIX_SQL,
      "aircraft_code string, total_seats bigint, business_seats bigint, comfort_seats bigint, economy_seats bigint, "
      "business_pct decimal(5,2), comfort_pct decimal(5,2), economy_pct decimal(5,2), seat_list array<string>"),
@@ -111,3 +113,11 @@ def test_approx_median_rank_error_within_one_percent(spark, sf_dir):
         ranks = [i for i, v in enumerate(values) if v == approx[fid]]
         assert ranks, fid
         assert min(abs(i - mid) for i in ranks) <= max(0.01 * n, 0.5) + 1e-9, fid
+
+
+def test_the_temporary_table_is_gone_after_use(spark, sf_dir):
+    jobs.aircraft_model_seats(spark, sf_dir, name="few_seats")
+    assert not spark.catalog.tableExists("few_seats")
+    with pytest.raises(ZeroDivisionError), temp_view(spark.range(1), "few_seats"):
+        assert spark.table("few_seats").count() == 1 / 0
+    assert not spark.catalog.tableExists("few_seats")

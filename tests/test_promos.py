@@ -19,6 +19,7 @@ CASES = [
     (jobs.promo_validity_stats, jobs.PROMO_VALIDITY_STATS_SQL,
      "state string, code_count bigint, avg_discount decimal(10,2), limited_count bigint"),
     (jobs.deactivate_expired_promocodes, jobs.DEACTIVATE_EXPIRED_PROMOCODES_SQL, PROMO_SCHEMA),
+    (jobs.promocode_registration, jobs.PROMOCODE_REGISTRATION_SQL, PROMO_SCHEMA),
     (jobs.delete_exhausted_promocodes, jobs.DELETE_EXHAUSTED_PROMOCODES_SQL, PROMO_SCHEMA),
 ]
 
@@ -59,3 +60,18 @@ def test_validity_states_use_strict_bounds(spark):
     df = spark.createDataFrame(rows, "valid_from date, valid_to date")
     states = [r[0] for r in df.select(ops.validity_state("2026-08-20")).collect()]
     assert states == ["active", "undefined", "expired", "not_started", "undefined", "undefined"]
+
+
+def test_registration_fills_defaults_and_refuses(spark, scratch_dir):
+    # Codes made up for the test: bad discounts and limits, and one code in three spellings.
+    rows = [(9, "A", 10, None), (3, "A", 20, 5), (4, "a", None, None), (5, " A", 100, 1), (6, "B", 0, None), (7, "C", 101, None), (8, "D", 5, 0)]
+    codes = spark.createDataFrame(rows, "promo_id bigint, code string, discount_percent int, max_uses int").selectExpr(
+        "promo_id", "code", "discount_percent", "DATE '2026-01-01' AS valid_from", "CAST(NULL AS DATE) AS valid_to", "max_uses",
+        "9 AS used_count", "0 AS is_active", "77L AS created_by")
+    codes.write.parquet(f"{scratch_dir}/data/promocodes.parquet")
+    first = sorted(map(tuple, jobs.promocode_registration(spark, f"{scratch_dir}/data", f"{scratch_dir}/table").collect()))
+    day = dt.date(2026, 1, 1)
+    assert [r[1:] for r in first] == [(" A", 100, day, None, 1, 0, 1, 77), ("A", 20, day, None, 5, 0, 1, 77), ("a", None, day, None, None, 0, 1, 77)]
+    assert len({r[0] for r in first}) == 3 and min(r[0] for r in first) > 0
+    again = jobs.promocode_registration(spark, f"{scratch_dir}/data", f"{scratch_dir}/table")
+    assert sorted(map(tuple, again.collect())) == first
