@@ -1,8 +1,8 @@
-"""Passages that documents share: winnowed line fingerprints, matched, extended and deleted."""
+"""Passages that documents share: windows of lines, matched by fingerprint, merged to whole runs and deleted."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from martflow.functions.joins import bounded_broadcast
@@ -20,70 +20,43 @@ def _lines(docs: DataFrame) -> DataFrame:
     return lines.select("doc_id", "pos", F.xxhash64(plain).alias("line"), (spaces + 1).alias("n")).where(plain != "")
 
 
-def _equal_ahead(left: str, right: str) -> Column:
-    """Length of the common beginning of two arrays."""
-    same = F.transform(F.arrays_zip(F.col(left).alias("l"), F.col(right).alias("r")), lambda x: x["l"].eqNullSafe(x["r"]))
-    first_other = F.array_position(same, False)
-    return F.when(first_other == 0, F.size(same)).otherwise(first_other - 1).cast("int")
-
-
 def repeated_runs(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     """Runs of lines that repeat an earlier run: ``(doc_id, first_line, last_line)``, none overlapping.
 
     ``docs`` has ``doc_id`` and ``text``; other columns are ignored. Earlier means in a document with
-    a smaller doc_id, or further up in the same one. Lines are compared without regard to white
-    space around them, and blank lines are skipped, so a run may hold empty lines. Line numbers start at 0.
-    A run of fewer than ``least_words`` words is never reported. NULL and empty texts have no runs.
+    a smaller doc_id, or further up in the same one, where the two must not overlap. Lines are compared without regard
+    to white space around them, and blank lines are skipped, so a run may hold empty lines. Line numbers start at 0.
+    A run of fewer than ``least_words`` words is never reported. NULL and empty texts have no runs. Rows of one ``doc_id``
+    count as one document.
 
-    Every stretch of ``least_words`` words is a window, and the smallest line hash in it is its
-    fingerprint. A repeated run holds the same window in both places, so both select the same
-    fingerprint and meet there; the hash of the whole window tells true repeats from lines that are
-    merely common. A match is then extended up and down as long as the neighbouring lines agree.
+    Windows are the shortest runs of at least ``least_words`` words that begin or end at some line. They meet by their
+    smallest line hash and the hash of all their lines, and each is compared with its first copy. A repeated run is
+    covered by the windows inside it: from each of its lines a window reaches down, or the run's last window reaches up
+    to it. So overlapping matches grow to the whole run, whichever documents hold its parts.
     """
     order = Window.partitionBy("doc_id").orderBy("pos")
-    starts = _lines(docs).withColumn("at", F.sum("n").over(order) - F.col("n"))
-    by_word = Window.partitionBy("doc_id").orderBy("at")
-    ahead, behind = by_word.rangeBetween(0, least_words - 1), by_word.rangeBetween(-least_words, -1)
-    windows = starts.select(
-        "doc_id",
-        "pos",
-        F.min("line").over(ahead).alias("fingerprint"),
-        F.collect_list("line").over(ahead).alias("inside"),
-        F.max("pos").over(ahead).alias("last"),
-        F.sum("n").over(ahead).alias("words"),
-        F.collect_list(F.struct("line", "pos")).over(behind).alias("before"),
-        F.collect_list(F.struct("line", "pos")).over(by_word.rangeBetween(0, 2 * least_words)).alias("on"),
-    ).where(F.col("words") >= least_words)
-    # the lines after the window, and those before it from the nearest to the farthest
-    windows = windows.select(
-        "doc_id",
-        "pos",
-        "last",
-        "fingerprint",
-        F.xxhash64("inside").alias("content"),
-        F.filter("on", lambda x: x["pos"] > F.col("last")).alias("after"),
-        F.reverse("before").alias("before"),
-    )
-    windows = stored(windows, "line-windows")
-    place = F.struct("doc_id", "pos")
-    firsts = windows.groupBy("fingerprint", "content").agg(F.count("*").alias("copies"), F.min(place).alias("source")).where("copies > 1")
-    sources = windows.select(
-        F.col("doc_id").alias("source_doc"),
-        F.col("pos").alias("source_pos"),
-        F.col("after.line").alias("source_after"),
-        F.col("before.line").alias("source_before"),
-    )
-    firsts = firsts.join(
-        sources, (F.col("source.doc_id") == F.col("source_doc")) & (F.col("source.pos") == F.col("source_pos"))
-    ).drop("source", "copies")
-    matches = windows.join(firsts, ["fingerprint", "content"]).where(place != F.struct("source_doc", "source_pos"))
-    matches = matches.withColumn("after_line", F.col("after.line")).withColumn("before_line", F.col("before.line"))
-    up, down = _equal_ahead("before_line", "source_before"), _equal_ahead("after_line", "source_after")
-    runs = matches.select(
-        "doc_id",
-        F.when(up > 0, F.element_at("before.pos", F.greatest(up, F.lit(1)))).otherwise(F.col("pos")).alias("first_line"),
-        F.when(down > 0, F.element_at("after.pos", F.greatest(down, F.lit(1)))).otherwise(F.col("last")).alias("last_line"),
-    )
+    lines = _lines(docs).withColumn("end", F.sum("n").over(order)).withColumn("start", F.col("end") - F.col("n"))
+    down = Window.partitionBy("doc_id").orderBy("start").rangeBetween(0, least_words - 1)
+    up = Window.partitionBy("doc_id").orderBy("end").rangeBetween(1 - least_words, 0)
+
+    def window(frame: WindowSpec) -> Column:
+        return F.struct(
+            F.min("pos").over(frame).alias("pos"),
+            F.max("pos").over(frame).alias("last"),
+            F.sum("n").over(frame).alias("words"),
+            F.min("line").over(frame).alias("fingerprint"),
+            F.xxhash64(F.collect_list("line").over(frame)).alias("content"),
+        )
+
+    both = lines.select("doc_id", window(down).alias("down"), window(up).alias("up"))
+    # most windows both begin and end some line's window
+    windows = both.select("doc_id", F.explode(F.array("down", "up")).alias("w")).select("doc_id", "w.*")
+    windows = stored(windows.where(F.col("words") >= least_words).drop("words"), "line-windows")
+    key = ["fingerprint", "content"]
+    firsts = windows.groupBy(key).agg(F.min(F.struct("doc_id", "pos", "last")).alias("source"), F.max(F.struct("doc_id", "pos", "last")).alias("other"))
+    firsts = firsts.where(F.col("source") != F.col("other")).drop("other")
+    elsewhere = ~F.col("doc_id").eqNullSafe(F.col("source.doc_id")) | (F.col("pos") > F.col("source.last"))
+    runs = windows.join(firsts, key).where(elsewhere).select("doc_id", F.col("pos").alias("first_line"), F.col("last").alias("last_line")).distinct()
     # merge what overlaps or touches
     by_start = Window.partitionBy("doc_id").orderBy("first_line", "last_line")
     reach = F.max("last_line").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
