@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from urllib.parse import urlsplit
 
@@ -17,47 +18,80 @@ from martflow.llm.text import stored
 
 # Elements that never hold the text of an article.
 ASIDE = {"nav", "header", "footer", "aside", "form", "script", "style", "noscript", "template", "head", "button", "select", "iframe", "svg", "dialog", "menu"}
-# Words in a class, id or role that mark menus, notices, adverts and comments.
-ASIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|masthead|menu|modal|nav\w*|"
-    r"newsletter|notice|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])",
+# Class names, ids and roles that mark menus, notices, adverts and comments, each as a whole.
+ASIDE_NAME = re.compile(
+    r"(?:[a-z0-9]+[-_])*(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|masthead|menu|modal|nav|navbar|"
+    r"navigation|newsletter|notice|popup|promo|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:[-_](?:area|bar|box|container|links|list|section))?"
+    r"|(?:social[-_])?(?:share|sharing)(?:[-_](?:buttons|links))?|related(?:[-_](?:articles|links|posts|stories))?|complementary|contentinfo|search",
     re.I,
 )
+# Elements that hold one piece of text. Their ids often come from its words; they are judged with what surrounds them.
+PIECES = {"h1", "h2", "h3", "h4", "h5", "h6", "p", "li", "dt", "dd", "td", "th", "pre", "blockquote", "caption", "figcaption"}
 # Elements inside a line of text; all others begin a new block.
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 RAW = {"script", "style", "textarea", "title"}
 # A new block closes an open one of these kinds.
 CLOSED_BY_NEXT = {"p", "li", "dt", "dd", "tr", "td", "th", "option"}
-TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|([^<]+|<)", re.S)
-NAMES = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*\"|'[^']*')*+)>|([^<]+|<)", re.S)
+NAMES = re.compile(r"(?:^|\s)(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 # On sites with this many pages, a block this alike on all of them is part of the site's frame.
 LEAST_PAGES = 4
 LEAST_IMPORTANCE = 0.3
 
 
-def _blocks(page: str) -> list[tuple[str, str, bool, bool]]:
-    """The text blocks of a page in order: place in the tree, text, inside an article, set aside.
+class _Element:
+    """An open element: its place in the tree, what it lies in, and the text seen in it so far."""
 
-    The article of a page is its article or main element with the most text of its own. What
-    contains it is never set aside, whatever its name.
+    __slots__ = ("name", "place", "aside", "article", "content", "size")
+
+    def __init__(self, name: str, place: int, aside: tuple | None, article: list | None):
+        self.name, self.place, self.aside, self.article = name, place, aside, article
+        self.content = self.size = 0
+
+    def add(self, content: int, size: int) -> None:
+        self.content, self.size = (self.content * 1_000_003 + content) & _MASK, self.size + size
+
+
+_MASK = (1 << 63) - 1
+
+
+def _blocks(page: str) -> tuple[list[tuple[int, str, bool, bool]], dict[int, tuple[int, int]]]:
+    """The text blocks of a page in order, and the nodes of its tree. Time grows with the page's length alone.
+
+    Blocks are (place, text, inside an article, set aside), nodes (content, number of blocks) by place, with all that
+    lies below. Headings, paragraphs and the like belong to the place that surrounds them. The article of a page
+    is its article or main element with the most text of its own. What contains it is never set aside.
     """
-    out, open_, text = [], [], []
-    # for each article or main element: unlike a comment or advert by name, length of its own text, what it lies in
+    out, text, nodes = [], [], {}
+    root = _Element("", 0, None, None)
+    open_, counts = [root], Counter()
+    # for each article or main element: unlike a comment or advert by name, length of its own text, the asides around it
     articles: list[list] = []
-    elements = 0
+    asides = 0
 
     def end_block() -> None:
         words = " ".join(html.unescape("".join(text)).split())
         if words:
-            inner = next((article for *_, article in reversed(open_) if article is not None), None)
-            if inner is not None:
-                articles[inner][1] += len(words)
-            out.append(("/".join(label for _, label, _, _ in open_), words, inner is not None, {aside for _, _, aside, _ in open_ if aside}))
+            inner = open_[-1]
+            if inner.article:
+                inner.article[1] += len(words)
+            inner.add(_number(words), 1)
+            out.append((inner.place, words, inner.article is not None, inner.aside))
         text.clear()
 
-    at = 0
-    while match := TOKEN.search(page, at):
+    def close(depth: int) -> None:
+        while len(open_) > depth:
+            done = open_.pop()
+            counts[done.name] -= 1
+            if open_:
+                open_[-1].add(done.content, done.size)
+            if done.size and done.name not in PIECES:
+                content, size = nodes.get(done.place, (0, 0))
+                nodes[done.place] = (content * 1_000_003 + done.content) & _MASK, size + done.size
+
+    at, last_tag = 0, page.rfind(">")
+    while match := TOKEN.search(page, at) if at <= last_tag else None:
         at = match.end()
         closing, name, attributes, words = match.groups()
         if words is not None:
@@ -69,9 +103,8 @@ def _blocks(page: str) -> list[tuple[str, str, bool, bool]]:
         if name not in INLINE:
             end_block()
         if closing:
-            depth = next((i for i in range(len(open_) - 1, -1, -1) if open_[i][0] == name), None)
-            if depth is not None:
-                del open_[depth:]
+            if counts[name] > 0:
+                close(next(i for i in range(len(open_) - 1, -1, -1) if open_[i].name == name))
             continue
         if name in RAW:
             end = re.compile(f"</{name}", re.I).search(page, at)
@@ -81,31 +114,44 @@ def _blocks(page: str) -> list[tuple[str, str, bool, bool]]:
             continue
         if name in CLOSED_BY_NEXT:
             # an unclosed paragraph also ends the bold or linked text in it
-            same = next((i for i in range(len(open_) - 1, -1, -1) if open_[i][0] not in INLINE), None)
-            if same is not None and open_[same][0] == name:
-                del open_[same:]
-        marks = " ".join(filter(None, (x for m in NAMES.findall(attributes) for x in m))) if attributes else ""
+            same = next(i for i in range(len(open_) - 1, -1, -1) if open_[i].name not in INLINE)
+            if open_[same].name == name:
+                close(same)
+        marks = [(kind.lower(), value) for kind, *values in NAMES.findall(attributes) for value in "".join(values).split()] if attributes else []
+        named = any(ASIDE_NAME.fullmatch(value) for kind, value in marks if kind != "id" or name not in PIECES)
         # the header of an article holds its headline
-        inside = name == "header" and any(o[0] == "article" for o in open_)
-        aside = (name in ASIDE and not inside) or bool(marks and name not in ("html", "body", "article", "main") and ASIDE_NAMES.search(marks))
+        aside = (name in ASIDE and not (name == "header" and counts["article"] > 0)) or (named and name not in ("html", "body", "article", "main"))
         if name not in INLINE or aside:
-            article = None
+            around = open_[-1]
+            label = " ".join([name, *(value for _, value in marks)])
+            element = _Element(name, around.place if name in PIECES else _number(f"{around.place} {label}"), around.aside, around.article)
+            if aside:
+                asides += 1
+                element.aside = (asides, around.aside)
             if name in ("article", "main"):
-                article = len(articles)
-                articles.append([not ASIDE_NAMES.search(marks), 0, {o[2] for o in open_}])
-            elements += 1
-            open_.append((name, f"{name}.{marks}" if marks else name, elements if aside else 0, article))
+                element.article = [not named, 0, around.aside]
+                articles.append(element.article)
+            counts[name] += 1
+            open_.append(element)
+    if at <= len(page):
+        # no tag ends from here on
+        text.append(page[at:].partition("<!--")[0])
     end_block()
-    around = max(articles, key=lambda a: a[:2])[2] if articles else set()
-    return [(place, words, main, bool(asides - around)) for place, words, main, asides in out]
+    close(0)
+    around, link = set(), max(articles, key=lambda a: a[:2])[2] if articles else None
+    while link:
+        around.add(link[0])
+        link = link[1]
+    return [(place, words, main, bool(aside) and aside[0] not in around) for place, words, main, aside in out], nodes
 
 
 def _site_frame(nodes: DataFrame) -> DataFrame:
     """Places of low importance per site: ``(host, frame)`` with the hashes of the places.
 
-    The trees of a site's pages are laid over each other. For each place the entropy of its contents
+    The trees of a site's pages are laid over each other. For each place the entropy of its contents, with all below it,
     and of its presentation (how many blocks a page has there), as shares of the highest possible
-    one, tell how much pages differ there; a menu or notice that every page repeats has neither.
+    one, tell how much pages differ there; a menu or notice that every page repeats has neither. A heading that
+    pages share stays, since the text around it differs.
     """
     views = F.explode(F.array(F.struct(F.lit("content").alias("view"), F.col("content").alias("value")), F.struct(F.lit("blocks").alias("view"), F.col("size").alias("value"))))
     seen = nodes.select("host", "place", views.alias("v")).groupBy("host", "place", "v.view", "v.value").agg(F.count("*").alias("n"))
@@ -165,12 +211,8 @@ def _number(text: str) -> int:
 
 def _page(page_id: int, url: str | None, page: str | None) -> dict:
     """The blocks of a page that may be its main text, and the places of its style tree."""
-    found = _blocks(page or "")
+    found, nodes = _blocks(page or "")
     marked = any(main and not aside for _, _, main, aside in found)
-    numbers = {place: _number(place) for place, *_ in found}
-    places: dict[str, list[str]] = {}
-    for place, text, _, _ in found:
-        places.setdefault(place, []).append(text)
     try:
         host = urlsplit(url or "").hostname or ""
     except ValueError:
@@ -180,6 +222,6 @@ def _page(page_id: int, url: str | None, page: str | None) -> dict:
         "url": url,
         "host": host,
         "marked": marked,
-        "blocks": [{"place": numbers[place], "text": text} for place, text, main, aside in found if not aside and main >= marked],
-        "nodes": [{"place": numbers[place], "content": _number("\n".join(texts)), "size": len(texts)} for place, texts in places.items()],
+        "blocks": [{"place": place, "text": text} for place, text, main, aside in found if not aside and main >= marked],
+        "nodes": [{"place": place, "content": content, "size": size} for place, (content, size) in nodes.items()],
     }
