@@ -1,4 +1,4 @@
-"""Benchmark items in training documents: shared word runs as seeds, then local alignment."""
+"""Benchmark items in training documents: rare pairs of words as seeds, then local alignment."""
 
 from __future__ import annotations
 
@@ -12,13 +12,17 @@ from pyspark.sql import functions as F
 from martflow.functions.joins import bounded_broadcast
 from martflow.llm.text import grams, stored, word_hashes
 
-SEED_WORDS = 4
+# Two neighbouring words are a seed if one of them makes up less than this share of all words of the documents.
+SEED_WORDS = 2
+COMMON = 1 / 2000
+# Shorter items match by chance.
+LEAST_WORDS = 4
 # A match, a wrong word and a skipped word count this much in the alignment.
 MATCH, OTHER, SKIP = 2, -1, -1
 # Share of an item's best possible score from which a document counts as holding the item.
 LEAST_SCORE = 0.5
-# Test items are looked for in blocks of at most this many, one pass over the documents for each.
-BLOCK = 100_000
+# Test items are looked for in blocks of about this many; the driver and the tasks hold one block at a time.
+BLOCK = 20_000
 
 
 def _align(item: np.ndarray, passage: np.ndarray) -> float:
@@ -34,18 +38,40 @@ def _align(item: np.ndarray, passage: np.ndarray) -> float:
     return best / (MATCH * len(item))
 
 
-def _items(benchmark: DataFrame) -> list[tuple[list[int], list[np.ndarray]]]:
-    """Blocks of item numbers and their word hashes, without items too short for a seed."""
-    blocks, ids, found = [], [], []
-    for row in benchmark.select("item_id", "text").where("item_id is not null and text is not null").toLocalIterator():
-        for _, hashed, _ in word_hashes(pa.array([row.text])):
-            if len(hashed) >= SEED_WORDS:
-                ids.append(row.item_id)
-                found.append(hashed)
-        if len(ids) == BLOCK:
-            blocks.append((ids, found))
-            ids, found = [], []
-    return [*blocks, (ids, found)] if ids else blocks
+def _word_counts(docs: DataFrame, words: np.ndarray) -> tuple[np.ndarray, int]:
+    """How often each of some (sorted) words occurs in all documents, and the number of all words."""
+    asked = docs.sparkSession.sparkContext.broadcast(words)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts, total = np.zeros(len(asked.value), np.int64), 0
+        for batch in batches:
+            for _, hashed, _ in word_hashes(batch.column("text")):
+                at = np.minimum(np.searchsorted(asked.value, hashed), len(counts) - 1)
+                counts += np.bincount(at[asked.value[at] == hashed], minlength=len(counts))
+                total += len(hashed)
+        found = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(np.append(found, -1)), pa.array(np.append(counts[found], total))], ["word", "n"])
+
+    rows = docs.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).toPandas()
+    counts, own = np.zeros(len(words), np.int64), rows[rows.word >= 0]
+    counts[own.word.to_numpy()] = own.n.to_numpy()
+    return counts, int(rows.n[rows.word < 0].sum())
+
+
+def _seeds(docs: DataFrame, items: list[np.ndarray]) -> list[np.ndarray]:
+    """Where the seeds of each item begin: pairs with an uncommon word, or all if these are less than half.
+
+    The latter holds for an item that is itself a large part of the documents, and for one of common words.
+    """
+    words = np.unique(np.concatenate(items))
+    counts, total = _word_counts(docs, words)
+    uncommon = counts < COMMON * total
+    found = []
+    for item in items:
+        rare = uncommon[np.searchsorted(words, item)]
+        pairs = np.flatnonzero(rare[:-1] | rare[1:])
+        found.append(pairs if 2 * len(pairs) >= len(item) - 1 else np.arange(len(item) - 1))
+    return found
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, least_score: float = LEAST_SCORE) -> DataFrame:
@@ -58,26 +84,30 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, least_score: float
     Repeated items or documents give the same result as single ones. NULL and empty texts match
     nothing, nor do items of fewer than four words. An empty table gives an empty result.
 
-    Every run of four words that an item and a document share is a seed, and the passage around it is
-    aligned unless it holds too few of the item's words for the least score. So a document's result
-    depends on that document and the items alone.
+    Two neighbouring words that an item and a document share are a seed, unless both are among the most common words.
+    The passage around it, as long as any copy that reaches the least score, is aligned unless it holds too few of the
+    item's words. Copies are lost only if no two of an item's words are left side by side.
     """
-    results = [_matches(docs, ids, items, least_score) for ids, items in _items(benchmark)]
-    if not results:
-        return docs.sparkSession.createDataFrame([], "doc_id long, item_id long, score double")
-    found = results[0]
-    for more in results[1:]:
-        found = found.unionByName(more)
+    items = benchmark.select(F.col("item_id").cast("long"), "text").where("item_id is not null and text is not null").distinct()
+    blocks = items.count() // BLOCK + 1
+    found = docs.sparkSession.createDataFrame([], "doc_id long, item_id long, score double")
+    for block in range(blocks):
+        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow().combine_chunks()
+        hashed = [own for _, words, ends in word_hashes(rows.column("text").combine_chunks()) for own in np.split(words, ends[1:-1])]
+        kept = [(i, own) for i, own in zip(rows.column("item_id").to_pylist(), hashed) if len(own) >= LEAST_WORDS]
+        if kept:
+            ids, own = zip(*kept)
+            found = found.unionByName(stored(_matches(docs, list(ids), list(own), least_score), "benchmark-matches"))
     return found.groupBy("doc_id", "item_id").agg(F.max("score").alias("score"))
 
 
 def _matches(docs: DataFrame, ids: list[int], items: list[np.ndarray], least_score: float) -> DataFrame:
     spark = docs.sparkSession
-    runs = [grams(item, SEED_WORDS) for item in items]
-    gram = np.concatenate(runs)
+    places = _seeds(docs, items)
+    gram = np.concatenate([grams(item, SEED_WORDS)[at] for item, at in zip(items, places)])
     order = np.argsort(gram, kind="stable")
-    owner = np.repeat(np.arange(len(items)), [len(r) for r in runs])[order]
-    place = np.concatenate([np.arange(len(r)) for r in runs])[order]
+    owner = np.repeat(np.arange(len(items)), [len(at) for at in places])[order]
+    place = np.concatenate(places)[order]
     index = spark.sparkContext.broadcast((gram[order], owner, place, items, ids))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,7 +145,8 @@ def _passages(at, doc, low, own, seeds, owners, places, lengths, hashed, offsets
         k = low[position]
         while k < len(seeds) and seeds[k] == own[position]:
             item, place = int(owners[k]), int(places[k])
-            margin = lengths[item] // 4 + 2
+            # a copy may have as many words inserted as the item has
+            margin = lengths[item]
             start = max(int(offsets[row]), position - place - margin)
             end = min(int(offsets[row + 1]), position - place + lengths[item] + margin)
             known = spans.setdefault((row, item), [])
