@@ -14,19 +14,23 @@ KEY = ["conv_id", "call_id"]
 def _levels(needs: DataFrame) -> DataFrame:
     """Depth of every call that needs another one: ``(conv_id, call_id, level)``, from 1.
 
-    Each round places the calls that wait for no unplaced call, so there are as many rounds as the
-    longest chain has links. Calls that need each other in a circle are never placed.
+    A call's level is the length of its longest way through the calls that it needs. Steps of 1, 2, 4, ... calls are
+    joined from two steps of half the length, and each way is then made up of the longest steps first, so a chain of a
+    thousand calls takes ten rounds of each. Ways longer than the number of calls lead into a circle; these levels are left out.
     """
-    waiting, level, placed = stored(needs, "waiting-calls"), 0, None
-    while True:
-        level += 1
-        open_ = waiting.select("conv_id", F.col("call_id").alias("needed")).distinct()
-        still = stored(waiting.join(open_, ["conv_id", "needed"], "left_semi").select(KEY).distinct(), "blocked-calls")
-        ready = stored(waiting.select(KEY).distinct().join(still, KEY, "left_anti").withColumn("level", F.lit(level)), "placed-calls")
-        placed = ready if placed is None else placed.unionByName(ready)
-        if ready.isEmpty():
-            return placed
-        waiting = stored(waiting.join(still, KEY, "left_semi").select(*KEY, "needed"), "waiting-calls")
+    calls = needs.select(KEY).distinct()
+    most = calls.groupBy("conv_id").count().agg(F.max("count")).first()[0] or 0
+    steps = [needs]
+    while 2 ** len(steps) <= most + 1 and not steps[-1].isEmpty():
+        onward = steps[-1].select("conv_id", F.col("call_id").alias("needed"), F.col("needed").alias("next"))
+        steps.append(stored(steps[-1].join(onward, ["conv_id", "needed"]).select(*KEY, F.col("next").alias("needed")).distinct(), "call-steps"))
+    ways = calls.select(*KEY, F.col("call_id").alias("at"), F.lit(0).alias("level"))
+    for k in reversed(range(len(steps))):
+        step = steps[k].select("conv_id", F.col("call_id").alias("at"), "needed")
+        longer = ways.join(step, ["conv_id", "at"]).select(*KEY, F.col("needed").alias("at"), (F.col("level") + 2**k).alias("level")).distinct()
+        ways = stored(longer.unionByName(ways.join(longer, KEY, "left_anti")), "call-ways")
+    sizes = calls.groupBy("conv_id").agg(F.count("*").alias("size"))
+    return ways.select(*KEY, "level").distinct().join(sizes, "conv_id").where("level <= size").drop("size")
 
 
 def linked_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
@@ -39,7 +43,7 @@ def linked_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
     number, boolean, object, array) and ``required``.
 
     Returns ``(conv_id, call_id, turn, name, level, faults, json)``. A call comes after all calls with a
-    smaller ``level``; calls of one level don't need each other. ``level`` is NULL for calls in a circle.
+    smaller ``level``; calls of one level don't need each other. ``level`` is NULL for calls in a circle or in need of one.
     ``faults`` is empty for a valid call. ``json`` has sorted keys, no white space, and ``null`` for a
     missing result. Of calls or results that share an identifier the earliest counts. Other texts,
     NULL among them, hold no calls. References may pass calls by value: an argument that
@@ -63,8 +67,10 @@ def linked_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
     replies = replies.where("call_id is not null").groupBy(KEY).agg(F.min("reply")["result"].alias("result"))
 
     needs = calls.select(*KEY, F.explode(F.array_distinct(F.regexp_extract_all("arguments", F.lit(r'\{"\$ref":"([^"\\]*)"\}'), 1))).alias("needed"))
-    exists = calls.select("conv_id", F.col("call_id").alias("needed"))
-    needs = stored(needs.join(exists, ["conv_id", "needed"], "left_semi").select(*KEY, "needed"), "call-needs")
+    exists = calls.select("conv_id", F.col("call_id").alias("needed"), F.lit(True).alias("exists"))
+    needs = stored(needs.join(exists, ["conv_id", "needed"], "left").select(*KEY, "needed", "exists"), "call-needs")
+    lost = needs.where("exists is null").groupBy(KEY).agg(F.sort_array(F.collect_list(F.concat(F.lit("no such call "), "needed"))).alias("lost"))
+    needs = needs.where("exists").drop("exists")
     levels = _levels(needs)
     waits = needs.select(KEY).distinct().withColumn("waits", F.lit(True))
 
@@ -75,6 +81,7 @@ def linked_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
         calls.join(replies, KEY, "left")
         .join(levels, KEY, "left")
         .join(waits, KEY, "left")
+        .join(lost, KEY, "left")
         .join(bounded_broadcast(rules), "name", "left")
     )
     given = F.map_entries(F.try_variant_get(F.try_parse_json("arguments"), "$", "map<string, variant>"))
@@ -111,6 +118,7 @@ def linked_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
         F.filter("given", lambda g: F.exists("rules", lambda r: (r["parameter"] == g["key"]) & ~fits(r, g))), lambda g: F.concat(F.lit("type of "), g["key"])
     )
     faults = F.when(F.col("rules").isNull(), F.array(F.lit("no such tool"))).otherwise(F.concat(missing, strange, wrong))
+    none = F.array().cast("array<string>")
     level = F.when(F.col("waits").isNull(), 0).otherwise(F.col("level"))
     text = F.to_json(
         F.struct(
@@ -123,6 +131,6 @@ def linked_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
         "turn",
         "name",
         level.alias("level"),
-        F.concat(faults, F.when(level.isNull(), F.array(F.lit("circle"))).otherwise(F.array().cast("array<string>"))).alias("faults"),
+        F.concat(faults, F.coalesce("lost", none), F.when(level.isNull(), F.array(F.lit("circle"))).otherwise(none)).alias("faults"),
         text.alias("json"),
     )
