@@ -6,16 +6,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martflow.llm.text import SPACES, mix, stored, word_hashes
 
-# Counts of this many frequent words, and of as many frequent pairs, travel to every task; all others are joined.
-CARRIED = 1 << 18
+# Texts are counted in blocks of about this many bytes, and words and pairs summed in slices from about twice as many.
+BLOCK_BYTES = 1 << 22
 END = np.uint64(1)
 # One training document in so many is held out to fit the mixture.
 HELD = 10
+# Rounded share of a word or pair that the main training part lacks.
+UNSEEN = -(1 << 15)
 
 
 def _tokens(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -24,67 +26,91 @@ def _tokens(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         yield first, np.insert(hashed, offsets[1:], END).view(np.int64), offsets + np.arange(len(offsets))
 
 
-def _word_counts(docs: DataFrame) -> DataFrame:
-    """``(word, main, held)``: occurrences of each word in both parts of the training documents."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            role = batch.column("role").to_numpy()
-            parts = [(tokens, role[first + np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))]) for first, tokens, offsets in _tokens(batch.column("text"))]
-            if parts:
-                tokens, roles = (np.concatenate(x) for x in zip(*parts))
-                words, at = np.unique(tokens, return_inverse=True)
-                counts = [np.bincount(at[roles == r], minlength=len(words)) for r in (0, 1)]
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (words, *counts)], ["word", "main", "held"])
-
-    counted = docs.where("role < 2").select("text", "role").mapInArrow(count, "word long, main long, held long")
-    return counted.groupBy("word").agg(F.sum("main").alias("main"), F.sum("held").alias("held"))
-
-
 def _before(tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The word before each token; a text begins as if after the end of another one."""
+    """The value before each one; a text begins as if after the end of another one."""
     before = np.roll(tokens, 1)
     before[offsets[:-1]] = tokens[offsets[1:] - 1]
     return before
 
 
-def _keys(before: np.ndarray, word: np.ndarray) -> np.ndarray:
+def _pairs(before: np.ndarray, word: np.ndarray) -> np.ndarray:
     """One number for each pair of words."""
     return mix(mix(before.view(np.uint64)) + word.view(np.uint64)).view(np.int64)
 
 
-def _pair_counts(docs: DataFrame) -> DataFrame:
-    """``(key, before, word, main, held)`` for all pairs of words, with their occurrences in both training parts."""
+def _block_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``(keys, at, offsets)``: the distinct words and pairs in order, where those of each token are, and the texts' offsets.
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            role = batch.column("role").to_numpy()
-            parts = [
-                (_before(tokens, offsets), tokens, role[first + np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))])
-                for first, tokens, offsets in _tokens(batch.column("text"))
-            ]
-            if parts:
-                before, tokens, roles = (np.concatenate(x) for x in zip(*parts))
-                keys, first, at = np.unique(_keys(before, tokens), return_index=True, return_inverse=True)
-                counts = [np.bincount(at[roles == r], minlength=len(keys)) for r in (0, 1)]
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (keys, before[first], tokens[first], *counts)], ["key", "before", "word", "main", "held"])
-
-    counted = docs.select("text", "role").mapInArrow(count, "key long, before long, word long, main long, held long")
-    return counted.groupBy("key", "before", "word").agg(F.sum("main").alias("main"), F.sum("held").alias("held"))
-
-
-def _with_counts(pairs: DataFrame, column: str, counts: DataFrame, frequent: DataFrame) -> DataFrame:
-    """``pairs`` with the counts of the word in ``column`` in its place; no task gets all pairs of a frequent word."""
-    main, held = f"{column}_main", f"{column}_held"
-    near, far = (c.select(F.col("word").alias(column), F.col("main").alias(main), F.col("held").alias(held)) for c in (frequent, counts))
-    common = pairs.join(F.broadcast(near), column)
-    rare = pairs.join(F.broadcast(near.select(column)), column, "left_anti").join(far, column, "left")
-    return common.unionByName(rare).drop(column).fillna(0, [main, held])
-
-
-def _bucket(count: Column) -> Column:
+    ``at`` has one row for the words and one for the pairs that they end.
+    """
+    pieces = list(_tokens(texts))
+    words = np.concatenate([tokens for _, tokens, _ in pieces])
+    pairs = np.concatenate([_pairs(_before(tokens, offsets), tokens) for _, tokens, offsets in pieces])
+    keys, at = np.unique(np.concatenate((words, pairs)), return_inverse=True)
+    return keys, at.reshape(2, -1), np.concatenate(([0], np.cumsum(np.concatenate([np.diff(offsets) for _, _, offsets in pieces]))))
+
+
+def _lists(offsets: np.ndarray, values: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values))
+
+
+def _values(table: pa.Table, column: str) -> np.ndarray:
+    """All elements of a list column, one list after the other."""
+    return np.concatenate([chunk.flatten().to_numpy(zero_copy_only=False) for chunk in table.column(column).chunks])
+
+
+def _token_counts(docs: DataFrame) -> DataFrame:
+    """``(doc_id, role, types, word, pair, word_main, pair_main)``: how often training has each token and the pair it ends.
+
+    The lists have one number for each token of a text. ``word`` and ``pair`` count both training parts, the other
+    two only the main one; these are filled for held-out texts alone. ``types`` adds up to the number of distinct words.
+
+    Each block of texts sends its distinct words and pairs once, as lists for each slice of the hashes, and
+    gets their totals back in the same order. So no word is hot, and an answer needs no keys.
+    """
+    size = docs.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
+    blocks = 1 + size // BLOCK_BYTES
+    slices = (blocks + 1) // 2
+    starts = np.array([(i << 64) // slices - (1 << 63) for i in range(slices)])
+
+    def send(key: tuple[pa.Scalar, ...], texts: pa.Table) -> pa.Table:
+        keys, at, offsets = _block_keys(texts.column("text").combine_chunks())
+        role = np.repeat(texts.column("role").to_numpy(), np.diff(offsets))
+        counts = [np.bincount(at[:, role == r].ravel(), minlength=len(keys)).astype(np.int32) for r in (0, 1)]
+        edges = np.append(np.searchsorted(keys, starts), len(keys))
+        columns = [pa.array(np.full(slices, key[0].as_py())), pa.array(np.arange(slices)), *(_lists(edges, x) for x in (keys, *counts))]
+        return pa.table(columns, ["block", "slice", "keys", "main", "held"]).filter(pa.array(np.diff(edges) > 0))
+
+    def add(sent: pa.Table) -> pa.Table:
+        keys, at = np.unique(_values(sent, "keys"), return_inverse=True)
+        totals = [np.bincount(at, _values(sent, c), len(keys)).astype(np.int64)[at] for c in ("main", "held")]
+        lengths = [len(x) for x in sent.column("keys")]
+        offsets = np.concatenate(([0], np.cumsum(lengths)))
+        return pa.table([sent.column("block"), sent.column("slice"), *(_lists(offsets, x) for x in totals)], ["block", "slice", "main", "held"])
+
+    def look_up(texts: pa.Table, totals: pa.Table) -> pa.Table:
+        _, at, offsets = _block_keys(texts.column("text").combine_chunks())
+        totals = totals.sort_by("slice")
+        main = _values(totals, "main")
+        word, pair = (main + _values(totals, "held"))[at]
+        role = texts.column("role").to_numpy()
+        types = np.add.reduceat(1 / np.maximum(word, 1), offsets[:-1]) * (role < 2)
+        fits = np.repeat(role == 1, np.diff(offsets))
+        held = np.concatenate(([0], np.cumsum(np.diff(offsets) * (role == 1))))
+        lists = [_lists(offsets, word), _lists(offsets, pair), *(_lists(held, main[x[fits]]) for x in at)]
+        return pa.table([texts.column("doc_id"), texts.column("role"), pa.array(types), *lists], ["doc_id", "role", "types", "word", "pair", "word_main", "pair_main"])
+
+    # both uses of the grouped texts share one exchange
+    texts = docs.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks))).groupBy("block")
+    sent = texts.applyInArrow(send, "block long, slice long, keys array<long>, main array<int>, held array<int>")
+    totals = sent.groupBy("slice").applyInArrow(add, "block long, slice long, main array<long>, held array<long>")
+    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, role int, types double, word array<long>, pair array<long>, word_main array<long>, pair_main array<long>"
+    return texts.cogroup(totals.groupBy("block")).applyInArrow(look_up, schema)
+
+
+def _bucket(count: np.ndarray) -> np.ndarray:
     """Frequency bucket of a context: the number of binary digits of its count."""
-    return F.ceil(F.log2(count + F.lit(1))).cast("int")
+    return np.ceil(np.log2(count + 1)).astype(np.int64)
 
 
 def _mixture(buckets: np.ndarray, parts: np.ndarray, times: np.ndarray, rounds: int = 30) -> np.ndarray:
@@ -104,19 +130,34 @@ def _mixture(buckets: np.ndarray, parts: np.ndarray, times: np.ndarray, rounds:
     return weights
 
 
-def _fitted(pairs: DataFrame, words: int, uniform: float) -> np.ndarray:
-    """The mixture's weights, learned from the held-out pairs; near-equal estimates are counted together."""
-    # eighths of a binary digit, so the rows are few for any corpus
-    near = lambda share: F.round(F.log2(share) * 8).cast("int")
-    pair = F.when(F.col("main") > 0, near(F.col("main") / F.col("before_main")))
-    word = F.when(F.col("word_main") > 0, near(F.col("word_main") / F.lit(max(words, 1))))
-    seen = pairs.where("held > 0").groupBy(_bucket(F.col("before_main")).alias("bucket"), pair.alias("pair"), word.alias("word"))
-    rows = seen.agg(F.sum("held").alias("n")).toPandas()
-    shares = [np.nan_to_num(2 ** (rows[c].to_numpy(np.float64, na_value=np.nan) / 8)) for c in ("pair", "word")]
+def _fitted(counted: DataFrame, words: int, uniform: float) -> np.ndarray:
+    """The mixture's weights, learned from the held-out texts; near-equal estimates are counted together."""
+
+    def near(part: np.ndarray, whole: np.ndarray | int) -> np.ndarray:
+        # eighths of a binary digit, so the rows are few for any corpus
+        return np.where(part > 0, np.round(np.log2(np.maximum(part, 1) / np.maximum(whole, 1)) * 8), UNSEEN).astype(np.int64)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            word, pair, offsets = _columns(batch, "word_main", "pair_main")
+            before = _before(word, offsets)
+            rows, times = np.unique(np.stack((_bucket(before), near(pair, before), near(word, words))), axis=1, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (*rows, times)], ["bucket", "pair", "word", "n"])
+
+    found = counted.where("role = 1").select("word_main", "pair_main").mapInArrow(count, "bucket long, pair long, word long, n long")
+    rows = found.groupBy("bucket", "pair", "word").agg(F.sum("n").alias("n")).toPandas()
+    shares = [np.where(rows[c] == UNSEEN, 0, 2 ** (rows[c].to_numpy(np.float64) / 8)) for c in ("pair", "word")]
     parts = np.stack([*shares, np.full(len(rows), uniform)], axis=1)
     return _mixture(rows["bucket"].to_numpy(np.int64), parts, rows["n"].to_numpy(np.float64))
 
 
+def _columns(batch: pa.RecordBatch, *names: str) -> tuple[np.ndarray, ...]:
+    """The elements of list columns with equal lengths, and the rows' offsets."""
+    lists = [batch.column(n) for n in names]
+    lengths = lists[0].value_lengths().to_numpy(zero_copy_only=False)
+    return *(x.flatten().to_numpy(zero_copy_only=False) for x in lists), np.concatenate(([0], np.cumsum(lengths)))
+
+
 def text_scores(docs: DataFrame, held_out: str = "pmod(crc32(cast(doc_id as string)), 7) = 2") -> DataFrame:
     """Log10 probability of every text under a model of the other documents.
 
@@ -134,53 +175,26 @@ def text_scores(docs: DataFrame, held_out: str = "pmod(crc32(cast(doc_id as stri
     """
     number = F.pmod(F.crc32(F.concat(F.lit("held"), F.col("doc_id").cast("string"))), F.lit(HELD))
     role = F.when(F.expr(held_out), 2).when(number == 0, 1).otherwise(0).alias("role")
-    docs = docs.select("doc_id", "text", role)
-    counts = stored(_word_counts(docs), "word-counts")
-    main_total, held_total, types = (x or 0 for x in counts.agg(F.sum("main"), F.sum("held"), F.count("*")).first())
-    total, uniform = main_total + held_total, 1 / (types + 1)
-    frequent = stored(counts.orderBy(F.desc(F.col("main") + F.col("held")), "word").limit(CARRIED), "frequent-words")
-    pairs = stored(_pair_counts(docs), "pair-counts")
-    pairs = stored(_with_counts(_with_counts(pairs, "word", counts, frequent), "before", counts, frequent), "counted-pairs")
-    weights = _fitted(pairs, main_total, uniform)
-    before, word = F.col("before_main") + F.col("before_held"), F.col("word_main") + F.col("word_held")
-    of_pair, of_word, of_none = (F.array(*map(F.lit, w.tolist()))[_bucket(before)] for w in weights.T)
-    both = F.col("main") + F.col("held")
-    chance = of_pair * both / F.greatest(before, F.lit(1)) + of_word * word / F.lit(max(total, 1)) + of_none * F.lit(uniform)
-    priced = pairs.select("key", both.alias("times"), (word > 0).cast("int").alias("known"), F.log10(word + 1).alias("base"), F.log10(chance).alias("model"))
-    top = priced.orderBy(F.desc("times"), "key").limit(CARRIED).toPandas().sort_values("key")
-    carried = docs.sparkSession.sparkContext.broadcast([top[c].to_numpy() for c in ("key", "known", "base", "model")])
+    counted = stored(_token_counts(docs.select("doc_id", "text", role)), "token-counts")
+    tokens = lambda condition: F.sum(F.when(F.expr(condition), F.size("word")))
+    total, main_total, types = (x or 0 for x in counted.agg(tokens("role < 2"), tokens("role = 0"), F.sum("types")).first())
+    types = round(types)
+    uniform = 1 / (types + 1)
+    weights = _fitted(counted, main_total, uniform)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, *values = carried.value
         for batch in batches:
-            ids, roles = batch.column("doc_id").to_numpy(), batch.column("role").to_numpy()
-            for first, tokens, offsets in _tokens(batch.column("text")):
-                texts = len(offsets) - 1
-                owner = np.repeat(np.arange(texts), np.diff(offsets))
-                own = _keys(_before(tokens, offsets), tokens)
-                at = np.minimum(np.searchsorted(keys, own), len(keys) - 1)
-                common = keys[at] == own
-                sums = [np.bincount(owner[common], v[at[common]], texts) for v in values]
-                # pairs whose estimates are still to be joined; a text's own row has its number as key, so such rows spread evenly
-                where, rest = owner[~common], own[~common]
-                nothing = np.zeros(len(rest))
-                columns = [np.concatenate((ids[first : first + texts], ids[first + where])), np.concatenate((ids[first : first + texts], rest))]
-                columns += [np.concatenate((np.diff(offsets), np.zeros(len(rest), np.int64)))]
-                columns += [np.concatenate((v, nothing)) for v in sums]
-                held = np.concatenate((roles[first : first + texts], roles[first + where])) == 2
-                is_pair = np.arange(len(held)) >= texts
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c) for c in (*columns, held, is_pair)], ["doc_id", "key", "n", "n_known", "own_base", "own_model", "held_out", "is_pair"]
-                )
-
-    schema = "doc_id long, key long, n long, n_known double, own_base double, own_model double, held_out boolean, is_pair boolean"
-    found = docs.mapInArrow(score, schema).join(priced.drop("times"), "key", "left")
-    joined = lambda value, own: F.sum(F.when(F.col("is_pair"), F.col(value)).otherwise(F.col(own)))
-    return found.groupBy("doc_id").agg(
-        F.first("held_out").alias("held_out"),
-        F.sum("n").alias("n_tokens"),
-        joined("known", "n_known").cast("long").alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"),
-        (joined("base", "own_base") - F.sum("n") * F.lit(float(np.log10(total + types + 1)))).alias("base_score"),
-        joined("model", "own_model").alias("score"),
-    )
+            word, pair, offsets = _columns(batch, "word", "pair")
+            before = _before(word, offsets)
+            of_pair, of_word, of_none = weights[_bucket(before)].T
+            chance = of_pair * pair / np.maximum(before, 1) + of_word * word / max(total, 1) + of_none * uniform
+            single = np.log10((word + 1) / (total + types + 1))
+            known, base, model = (np.add.reduceat(x, offsets[:-1]) for x in ((word > 0).astype(np.int64), single, np.log10(chance)))
+            held = batch.column("role").to_numpy() == 2
+            columns = [pa.array(x) for x in (held, np.diff(offsets), known, np.full(len(held), total), base, model)]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], names)
+
+    names = ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
+    types_of = ("boolean", "long", "long", "long", "double", "double")
+    schema = ", ".join([f"doc_id {docs.schema['doc_id'].dataType.simpleString()}", *map(" ".join, zip(names[1:], types_of))])
+    return counted.select("doc_id", "role", "word", "pair").mapInArrow(score, schema)

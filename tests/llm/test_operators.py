@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import random
 import re
+import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -130,6 +132,32 @@ def test_scores_agree_with_plain_counting(spark):
     assert scoring.text_scores(docs(spark, [])).count() == 0
 
 
+def test_scores_equal_a_plain_count_of_the_same_model(spark, monkeypatch):
+    # small blocks, so words and pairs meet across many of them
+    monkeypatch.setattr(scoring, "BLOCK_BYTES", 4000)
+    words = VOCABULARY[:80]
+    rows = [(i, " ".join(random.Random(i).choices(words, range(1, 81), k=90))) for i in range(150)] + ODD
+    found = {r.doc_id: r.score for r in scoring.text_scores(docs(spark, rows), "doc_id % 7 = 2").collect()}
+    split = {i: [*re.findall(r"[^\x20\x09-\x0D]+", text or ""), "\n"] for i, text in rows}
+    part = {i: 2 if i % 7 == 2 else int(zlib.crc32(f"held{i}".encode()) % 10 == 0) for i in split}
+    both = {i: list(zip([own[-1], *own], own)) for i, own in split.items()}
+
+    def counts(parts):
+        chosen = [i for i in split if part[i] in parts]
+        return Counter(w for i in chosen for w in split[i]), Counter(p for i in chosen for p in both[i])
+
+    def shares(pair, single, pairs):
+        return [pairs[pair] / max(1, single[pair[0]]), single[pair[1]] / single.total(), 1 / (len(everything[0]) + 1)]
+
+    everything, main = counts((0, 1)), counts((0,))
+    bucket = lambda count: count.bit_length()
+    held = [p for i in split if part[i] == 1 for p in both[i]]
+    weights = scoring._mixture(np.array([bucket(main[0][a]) for a, _ in held]), np.array([shares(p, *main) for p in held]), np.ones(len(held)))
+    for i, own in both.items():
+        expected = sum(np.log10(weights[bucket(everything[0][p[0]])] @ shares(p, *everything)) for p in own)
+        assert found[i] == pytest.approx(expected, rel=0.01)
+
+
 def test_mixture_weights_sum_to_one():
     own = np.random.default_rng(1)
     weights = scoring._mixture(own.integers(0, 9, 500), own.random((500, 3)), own.poisson(3, 500).astype(float), rounds=3)
