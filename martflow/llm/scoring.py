@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from martflow.llm.text import SPACES, mix, stored, word_hashes
 
-# Texts are counted in blocks of about this many bytes, and words and pairs summed in slices from about twice as many.
+# Texts are counted in blocks of about this many bytes, and words and pairs summed in slices from about four times as many.
 BLOCK_BYTES = 1 << 22
 END = np.uint64(1)
 # One training document in so many is held out to fit the mixture.
@@ -54,9 +54,16 @@ def _lists(offsets: np.ndarray, values: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values))
 
 
-def _values(table: pa.Table, column: str) -> np.ndarray:
-    """All elements of a list column, one list after the other."""
-    return np.concatenate([chunk.flatten().to_numpy(zero_copy_only=False) for chunk in table.column(column).chunks])
+def _packed(values: np.ndarray) -> bytes:
+    """Compressed numbers: all lowest bytes, then all second ones and so on, as the high ones are mostly 0."""
+    return pa.compress(np.ascontiguousarray(values.astype(np.int64).view(np.uint8).reshape(-1, 8).T), "zstd", asbytes=True)
+
+
+def _unpacked(table: pa.Table, column: str) -> list[np.ndarray]:
+    """The numbers in each row of a packed column; ``n`` says how many they are."""
+    rows = zip(table.column(column).to_pylist(), table.column("n").to_pylist())
+    planes = (np.frombuffer(pa.decompress(data, 8 * n, "zstd"), np.uint8).reshape(8, n) for data, n in rows)
+    return [np.ascontiguousarray(x.T).view(np.int64).ravel() for x in planes]
 
 
 def _token_counts(docs: DataFrame) -> DataFrame:
@@ -65,45 +72,46 @@ def _token_counts(docs: DataFrame) -> DataFrame:
     The lists have one number for each token of a text. ``word`` and ``pair`` count both training parts, the other
     two only the main one; these are filled for held-out texts alone. ``types`` adds up to the number of distinct words.
 
-    Each block of texts sends its distinct words and pairs once, as lists for each slice of the hashes, and
+    Each block of texts sends its distinct words and pairs once, packed for each slice of the hashes, and
     gets their totals back in the same order. So no word is hot, and an answer needs no keys.
     """
     size = docs.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
     blocks = 1 + size // BLOCK_BYTES
-    slices = (blocks + 1) // 2
+    slices = (blocks + 3) // 4
     starts = np.array([(i << 64) // slices - (1 << 63) for i in range(slices)])
 
     def send(key: tuple[pa.Scalar, ...], texts: pa.Table) -> pa.Table:
         keys, at, offsets = _block_keys(texts.column("text").combine_chunks())
         role = np.repeat(texts.column("role").to_numpy(), np.diff(offsets))
-        counts = [np.bincount(at[:, role == r].ravel(), minlength=len(keys)).astype(np.int32) for r in (0, 1)]
+        counts = [np.bincount(at[:, role == r].ravel(), minlength=len(keys)) for r in (0, 1)]
         edges = np.append(np.searchsorted(keys, starts), len(keys))
-        columns = [pa.array(np.full(slices, key[0].as_py())), pa.array(np.arange(slices)), *(_lists(edges, x) for x in (keys, *counts))]
-        return pa.table(columns, ["block", "slice", "keys", "main", "held"]).filter(pa.array(np.diff(edges) > 0))
+        rows = [(i, a, b) for i, (a, b) in enumerate(zip(edges.tolist(), edges[1:].tolist())) if a < b]
+        # keys go as the steps between them, which have fewer bytes
+        packed = [[_packed(np.diff(keys[a:b], prepend=0)) for _, a, b in rows], *([_packed(x[a:b]) for _, a, b in rows] for x in counts)]
+        return pa.table([[key[0].as_py()] * len(rows), [i for i, _, _ in rows], [b - a for _, a, b in rows], *packed], ["block", "slice", "n", "keys", "main", "held"])
 
     def add(sent: pa.Table) -> pa.Table:
-        keys, at = np.unique(_values(sent, "keys"), return_inverse=True)
-        totals = [np.bincount(at, _values(sent, c), len(keys)).astype(np.int64)[at] for c in ("main", "held")]
-        lengths = [len(x) for x in sent.column("keys")]
-        offsets = np.concatenate(([0], np.cumsum(lengths)))
-        return pa.table([sent.column("block"), sent.column("slice"), *(_lists(offsets, x) for x in totals)], ["block", "slice", "main", "held"])
+        _, at = np.unique(np.concatenate([np.cumsum(x) for x in _unpacked(sent, "keys")]), return_inverse=True)
+        ends = np.cumsum(sent.column("n").to_numpy())[:-1]
+        totals = [np.bincount(at, np.concatenate(_unpacked(sent, c)))[at] for c in ("main", "held")]
+        return pa.table([*(sent.column(c) for c in ("block", "slice", "n")), *([_packed(x) for x in np.split(t, ends)] for t in totals)], ["block", "slice", "n", "main", "held"])
 
     def look_up(texts: pa.Table, totals: pa.Table) -> pa.Table:
         _, at, offsets = _block_keys(texts.column("text").combine_chunks())
         totals = totals.sort_by("slice")
-        main = _values(totals, "main")
-        word, pair = (main + _values(totals, "held"))[at]
+        main, held = (np.concatenate(_unpacked(totals, c)) for c in ("main", "held"))
+        word, pair = (main + held)[at]
         role = texts.column("role").to_numpy()
         types = np.add.reduceat(1 / np.maximum(word, 1), offsets[:-1]) * (role < 2)
         fits = np.repeat(role == 1, np.diff(offsets))
-        held = np.concatenate(([0], np.cumsum(np.diff(offsets) * (role == 1))))
-        lists = [_lists(offsets, word), _lists(offsets, pair), *(_lists(held, main[x[fits]]) for x in at)]
+        fitted = np.concatenate(([0], np.cumsum(np.diff(offsets) * (role == 1))))
+        lists = [_lists(offsets, word), _lists(offsets, pair), *(_lists(fitted, main[x[fits]]) for x in at)]
         return pa.table([texts.column("doc_id"), texts.column("role"), pa.array(types), *lists], ["doc_id", "role", "types", "word", "pair", "word_main", "pair_main"])
 
     # both uses of the grouped texts share one exchange
     texts = docs.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks))).groupBy("block")
-    sent = texts.applyInArrow(send, "block long, slice long, keys array<long>, main array<int>, held array<int>")
-    totals = sent.groupBy("slice").applyInArrow(add, "block long, slice long, main array<long>, held array<long>")
+    sent = texts.applyInArrow(send, "block long, slice long, n long, keys binary, main binary, held binary")
+    totals = sent.groupBy("slice").applyInArrow(add, "block long, slice long, n long, main binary, held binary")
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, role int, types double, word array<long>, pair array<long>, word_main array<long>, pair_main array<long>"
     return texts.cogroup(totals.groupBy("block")).applyInArrow(look_up, schema)
 
