@@ -587,3 +587,35 @@ def approx_route_passengers(flights: DataFrame, airports: DataFrame, tickets: Da
         .groupBy("route")
         .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).cast("bigint").alias("approx_passengers"))
     )
+
+
+def booking_curve(ticket_flights: DataFrame, tickets: DataFrame, bookings: DataFrame, flights: DataFrame) -> DataFrame:
+    """Legs and revenue of each directed route, added up from the earliest bookings to the departure day.
+
+    ``days_before`` is the number of calendar days from booking to departure. Legs without a known ticket,
+    booking or flight, or without one of the two days, are left out. Legs are counted per flight and booking day
+    before they meet the flights, so the running sums see one row per route and day.
+    """
+    per_day = (
+        ticket_flights.select("ticket_no", "flight_id", "amount")
+        .join(tickets.select("ticket_no", "book_ref"), "ticket_no")
+        .join(bookings.select("book_ref", F.to_date("book_date").alias("booked_on")), "book_ref")
+        .groupBy("flight_id", "booked_on")
+        .agg(F.count(F.lit(1)).alias("legs"), F.sum("amount").alias("revenue"))
+    )
+    days = F.date_diff(F.to_date("scheduled_departure"), "booked_on")
+    route = ["departure_airport", "arrival_airport"]
+    so_far = Window.partitionBy(*route).orderBy(F.desc("days_before"))
+    return (
+        per_day.join(flights.select("flight_id", *route, "scheduled_departure"), "flight_id")
+        .groupBy(*route, days.alias("days_before"))
+        .agg(F.sum("legs").alias("legs_sold"), F.sum("revenue").alias("revenue"))
+        .where("days_before IS NOT NULL")
+        .select(
+            *route,
+            "days_before",
+            "legs_sold",
+            F.sum("legs_sold").over(so_far).alias("legs_so_far"),
+            F.coalesce(F.sum("revenue").over(so_far), F.lit(0)).cast("decimal(18,2)").alias("revenue_so_far"),
+        )
+    )

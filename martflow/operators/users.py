@@ -6,7 +6,7 @@ user may appear again in a later export, and ``exported_at`` orders the versions
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martflow.functions.components import connected_components
@@ -240,3 +240,23 @@ def linked_by_card(held: DataFrame) -> DataFrame:
     # all holders of a card are in one group, so its first holder tells which
     cards = first.join(groups, F.col("first") == F.col("user_id")).groupBy("group_id").agg(F.count("*").alias("card_count"))
     return groups.join(users, "group_id").join(cards, "group_id").select("user_id", "group_id", "user_count", "card_count")
+
+
+def user_versions(exports: DataFrame) -> DataFrame:
+    """Every version of each user with the time from which and until which it was valid.
+
+    ``exports`` holds all exported rows, in any order and with repeats. Of rows of a user exported at the same
+    moment the smallest counts, NULL before values. A version begins where any field differs from the row before.
+    ``valid_to`` is NULL for the newest one. A NULL ``user_id`` counts as one more user.
+    """
+    fields = [c for c in exports.columns if c not in ("user_id", "exported_at")]
+    states = exports.groupBy("user_id", "exported_at").agg(F.min(F.struct(*fields)).alias("state"))
+    in_time = Window.partitionBy("user_id").orderBy("exported_at")
+    begins = states.withColumn("before", F.lag("state").over(in_time)).where(~F.col("state").eqNullSafe(F.col("before")))
+    return begins.select(
+        "user_id",
+        F.row_number().over(in_time).cast("bigint").alias("version"),
+        *[F.col(f"state.{c}").alias(c) for c in fields],
+        F.col("exported_at").alias("valid_from"),
+        F.lead("exported_at").over(in_time).alias("valid_to"),
+    )

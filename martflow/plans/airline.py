@@ -507,3 +507,18 @@ def approx_route_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate number of distinct passengers per directed city pair."""
     fl, ap, t, tf = _t(spark, data_dir, "flights", "airports", "tickets", "ticket_flights")
     return ops.approx_route_passengers(fl, ap, t, tf)
+
+
+def booking_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How tickets and revenue of each route build up as departure comes closer."""
+    return ops.booking_curve(*_t(spark, data_dir, "ticket_flights", "tickets", "bookings", "flights"))
+
+
+BOOKING_CURVE_SQL = """WITH d AS (
+  SELECT departure_airport, arrival_airport, date_diff('day', CAST(book_date AS DATE), CAST(scheduled_departure AS DATE)) AS days_before,
+    count(*) AS legs_sold, sum(amount) AS revenue
+  FROM ticket_flights JOIN tickets USING (ticket_no) JOIN bookings USING (book_ref) JOIN flights USING (flight_id)
+  GROUP BY 1, 2, 3 HAVING days_before IS NOT NULL)
+SELECT departure_airport, arrival_airport, days_before, legs_sold, sum(legs_sold) OVER w AS legs_so_far,
+  coalesce(sum(revenue) OVER w, 0) AS revenue_so_far
+FROM d WINDOW w AS (PARTITION BY departure_airport, arrival_airport ORDER BY days_before DESC)"""

@@ -165,3 +165,29 @@ def user_age_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 USER_AGE_STATS_SQL = f"SELECT min({AGE_SQL}) AS min_age, max({AGE_SQL}) AS max_age, avg({AGE_SQL}) AS avg_age FROM shop_users"
+
+
+def user_history_load(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Add an export to the stored ones and replace the history of all users; return it.
+
+    Below the target folder, ``exports`` keeps every different row ever exported, so a late export finds its place
+    between earlier ones. Loading the same rows again changes nothing.
+    """
+    root = target_dir or fresh_dir(spark, "user_history")
+    exports, history = AppendLog(f"{root}/exports"), VersionedTable(f"{root}/history")
+    rows = _users(spark, data_dir)
+    exports.append(rows.subtract(exports.read(spark)) if exports.runs(spark) else rows.distinct())
+    history.write(ops.user_versions(exports.read(spark)))
+    return history.read(spark)
+
+
+_USER_FIELDS = ("name", "surname", "age", "email", "phone", "card_number", "city", "country", "gender", "ip_address", "is_active")
+USER_HISTORY_LOAD_SQL = f"""WITH states AS (
+  SELECT * FROM shop_users
+  QUALIFY row_number() OVER (PARTITION BY user_id, exported_at ORDER BY {", ".join(f"{c} NULLS FIRST" for c in _USER_FIELDS)}) = 1),
+begins AS (
+  SELECT * FROM states
+  WINDOW w AS (PARTITION BY user_id ORDER BY exported_at NULLS FIRST)
+  QUALIFY row_number() OVER w = 1 OR {" OR ".join(f"{c} IS DISTINCT FROM lag({c}) OVER w" for c in _USER_FIELDS)})
+SELECT user_id, row_number() OVER w AS version, {", ".join(_USER_FIELDS)}, exported_at AS valid_from, lead(exported_at) OVER w AS valid_to
+FROM begins WINDOW w AS (PARTITION BY user_id ORDER BY exported_at NULLS FIRST)"""

@@ -62,6 +62,8 @@ CASES = [
      "ticket_no string, flight_id bigint, boarding_no int, seat_no string"),
     (jobs.boarding_lookup, jobs.BOARDING_LOOKUP_SQL, "boarding_no int, passenger_id string"),
     (jobs.first_boarded_ticket, jobs.FIRST_BOARDED_TICKET_SQL, "ticket_no string"),
+    (jobs.booking_curve, jobs.BOOKING_CURVE_SQL,
+     "departure_airport string, arrival_airport string, days_before int, legs_sold bigint, legs_so_far bigint, revenue_so_far decimal(18,2)"),
     (jobs.flights_per_status, jobs.FLIGHTS_PER_STATUS_SQL, "status string, flight_count bigint"),
 ]
 

@@ -27,6 +27,9 @@ CASES = [
     (retail.validate_order_lines, retail.VALIDATE_ORDER_LINES_SQL,
      "source_file string, line_no int, is_valid boolean, reasons array<string>, quantity int, "
      "price_per_unit decimal(18,2), total_price decimal(18,2)"),
+    (users.user_history_load, users.USER_HISTORY_LOAD_SQL,
+     "user_id string, version bigint, name string, surname string, age string, email string, phone string, card_number string, "
+     "city string, country string, gender string, ip_address string, is_active boolean, valid_from timestamp_ntz, valid_to timestamp_ntz"),
     (retail.rows_per_order_file, retail.ROWS_PER_ORDER_FILE_SQL, "source_file string, line_count bigint"),
     (retail.order_key_audit, retail.ORDER_KEY_AUDIT_SQL, "kind string, value string, count bigint"),
     (retail.product_dimension_load, retail.PRODUCT_DIMENSION_LOAD_SQL, "product_id bigint, product_name string"),
@@ -99,3 +102,14 @@ def test_seeded_ages_are_repeatable_and_near_uniform(spark, sf_dir):
     expected = stats[2] / 48
     chi2 = sum((c - expected) ** 2 / expected for c in counts) + (48 - len(counts)) * expected
     assert chi2 < 100  # 47 degrees of freedom: far below this for a uniform spread
+
+
+def test_exports_loaded_late_give_the_same_history(spark, sf_dir, scratch_dir):
+    export = spark.read.parquet(f"{sf_dir}/shop_users.parquet")
+    middle = export.selectExpr("percentile_approx(unix_timestamp(exported_at), 0.5)").first()[0]
+    for name, condition in (("late", f"unix_timestamp(exported_at) >= {middle}"), ("early", f"unix_timestamp(exported_at) < {middle}"), ("late", "true")):
+        export.where(condition).write.mode("overwrite").parquet(f"{scratch_dir}/{name}/shop_users.parquet")
+        history = users.user_history_load(spark, f"{scratch_dir}/{name}", f"{scratch_dir}/history")
+    once = users.user_history_load(spark, sf_dir)
+    assert history.where("version > 1").count() > 0
+    assert history.exceptAll(once).count() == once.exceptAll(history).count() == 0
