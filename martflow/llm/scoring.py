@@ -183,7 +183,7 @@ def text_scores(docs: DataFrame, held_out: str = "pmod(crc32(cast(doc_id as stri
     """
     number = F.pmod(F.crc32(F.concat(F.lit("held"), F.col("doc_id").cast("string"))), F.lit(HELD))
     role = F.when(F.expr(held_out), 2).when(number == 0, 1).otherwise(0).alias("role")
-    counted = stored(_token_counts(docs.select("doc_id", "text", role)), "token-counts")
+    counted = stored(_token_counts(docs.select("doc_id", "text", role)), "token-counts", "zstd")
     tokens = lambda condition: F.sum(F.when(F.expr(condition), F.size("word")))
     total, main_total, types = (x or 0 for x in counted.agg(tokens("role < 2"), tokens("role = 0"), F.sum("types")).first())
     types = round(types)

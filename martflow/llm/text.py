@@ -20,14 +20,14 @@ PIECE = 1 << 16
 BASE = 0x9E3779B97F4A7C15
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """Write ``df`` to the cluster's shared folder and read it back.
 
     Later stages start from files that outlive any executor, and nothing upstream runs twice.
     """
     spark = df.sparkSession
     path = fresh_dir(spark, name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return spark.read.schema(df.schema).parquet(path)
 
 
