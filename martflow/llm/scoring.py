@@ -66,6 +66,19 @@ def _unpacked(table: pa.Table, column: str) -> list[np.ndarray]:
     return [np.ascontiguousarray(x.T).view(np.int64).ravel() for x in planes]
 
 
+def _packed_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text compressed, with its length as ``size``; NULL becomes an empty text."""
+    for batch in batches:
+        texts = [text or b"" for text in batch.column("text").cast(pa.large_binary()).to_pylist()]
+        packed = pa.array([pa.compress(text, "zstd", asbytes=True) for text in texts], pa.binary())
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("role"), pa.array(map(len, texts), pa.int64()), packed], ["doc_id", "role", "size", "text"])
+
+
+def _unpacked_texts(table: pa.Table) -> pa.Array:
+    rows = zip(table.column("text").to_pylist(), table.column("size").to_pylist())
+    return pa.array([pa.decompress(data, size, "zstd", asbytes=True) if size else b"" for data, size in rows], pa.large_binary()).cast(pa.large_string())
+
+
 def _token_counts(docs: DataFrame) -> DataFrame:
     """``(doc_id, role, types, word, pair, word_main, pair_main)``: how often training has each token and the pair it ends.
 
@@ -81,7 +94,7 @@ def _token_counts(docs: DataFrame) -> DataFrame:
     starts = np.array([(i << 64) // slices - (1 << 63) for i in range(slices)])
 
     def send(key: tuple[pa.Scalar, ...], texts: pa.Table) -> pa.Table:
-        keys, at, offsets = _block_keys(texts.column("text").combine_chunks())
+        keys, at, offsets = _block_keys(_unpacked_texts(texts))
         role = np.repeat(texts.column("role").to_numpy(), np.diff(offsets))
         counts = [np.bincount(at[:, role == r].ravel(), minlength=len(keys)) for r in (0, 1)]
         edges = np.append(np.searchsorted(keys, starts), len(keys))
@@ -97,7 +110,7 @@ def _token_counts(docs: DataFrame) -> DataFrame:
         return pa.table([*(sent.column(c) for c in ("block", "slice", "n")), *([_packed(x) for x in np.split(t, ends)] for t in totals)], ["block", "slice", "n", "main", "held"])
 
     def look_up(texts: pa.Table, totals: pa.Table) -> pa.Table:
-        _, at, offsets = _block_keys(texts.column("text").combine_chunks())
+        _, at, offsets = _block_keys(_unpacked_texts(texts))
         totals = totals.sort_by("slice")
         main, held = (np.concatenate(_unpacked(totals, c)) for c in ("main", "held"))
         word, pair = (main + held)[at]
@@ -108,11 +121,13 @@ def _token_counts(docs: DataFrame) -> DataFrame:
         lists = [_lists(offsets, word), _lists(offsets, pair), *(_lists(fitted, main[x[fits]]) for x in at)]
         return pa.table([texts.column("doc_id"), texts.column("role"), pa.array(types), *lists], ["doc_id", "role", "types", "word", "pair", "word_main", "pair_main"])
 
-    # both uses of the grouped texts share one exchange
-    texts = docs.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks))).groupBy("block")
+    # both uses of the grouped texts share one exchange, which is the largest one but for packing
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    packed = docs.select("doc_id", "role", "text").mapInArrow(_packed_texts, f"doc_id {id_type}, role int, size long, text binary")
+    texts = packed.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks))).groupBy("block")
     sent = texts.applyInArrow(send, "block long, slice long, n long, keys binary, main binary, held binary")
     totals = sent.groupBy("slice").applyInArrow(add, "block long, slice long, n long, main binary, held binary")
-    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, role int, types double, word array<long>, pair array<long>, word_main array<long>, pair_main array<long>"
+    schema = f"doc_id {id_type}, role int, types double, word array<long>, pair array<long>, word_main array<long>, pair_main array<long>"
     return texts.cogroup(totals.groupBy("block")).applyInArrow(look_up, schema)
 
 
