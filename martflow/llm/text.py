@@ -20,7 +20,7 @@ PIECE = 1 << 16
 BASE = 0x9E3779B97F4A7C15
 
 
-def stored(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
+def stored(df: DataFrame, name: str, compression: str | None = None) -> DataFrame:
     """Write ``df`` to the cluster's shared folder and read it back.
 
     Later stages start from files that outlive any executor, and nothing upstream runs twice.
