delivery_files_to_warehouse: choose the new deliveries once for all four tables

Symptom: The load shuffled 303 MB for 0.008 GB of delivery lines and read 3.58 million rows for 381,423 deliveries.
Evidence: Seven stages each sorted and shuffled all lines again (43 MB each) to find the first valid line per delivery: two for each of the company, courier and warehouse tables, one for the deliveries.
Fix: The chosen lines are kept on disk until all tables are written, new members carry their fields through numbering instead of being joined to them again, and ids are matched by the fields themselves rather than by a JSON text built for every row.
Effect: at 1 GB of input CPU 830 -> 586 s, shuffle 3.40 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 1.10 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 244 -> 143 MB; at 6 GB of input CPU 3098 -> 1653 s, shuffle 21.12 -> 3.61 GB, spill 0.00 -> 0.00 GB, read 4.43 -> 6.57 GB, longest task 24 -> 32 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 796 -> 591 s, shuffle 3.41 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 1.09 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 245 -> 143 MB.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -58,15 +60,15 @@ def number_rows(df: DataFrame, order_by: list[str], start: int | Column = 1, nam
     )
 
 
-def assign_surrogate_keys(names: DataFrame, key: str, existing: DataFrame | None, id_col: str) -> DataFrame:
+def assign_surrogate_keys(names: DataFrame, key: str, existing: DataFrame | None, id_col: str, carry: Sequence[str] = ()) -> DataFrame:
     """Give unseen natural keys consecutive ids above the current maximum; known ids never change.
 
-    Returns the new members only: (``id_col``, ``key``).
+    Returns the new members only: (``id_col``, ``key``) and the columns in ``carry``, which must be equal wherever the key is.
     """
-    distinct = names.select(key).where(F.col(key).isNotNull()).distinct()
+    distinct = names.select(key, *carry).where(F.col(key).isNotNull()).distinct()
     if existing is None:
         new, base = distinct, F.lit(0).cast("bigint")
     else:
         new = distinct.join(existing.select(key), key, "left_anti")
         base = existing.agg(F.coalesce(F.max(id_col), F.lit(0)).cast("bigint")).scalar()
-    return number_rows(new, [key], start=base + F.lit(1), name=id_col).select(id_col, key)
+    return number_rows(new, [key], start=base + F.lit(1), name=id_col).select(id_col, key, *carry)

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,17 +56,24 @@ def delivery_files_to_warehouse(spark: SparkSession, data_dir: str, target_dir:
     fact = AppendLog(f"{root}/deliveries")
     if fact.runs(spark):
         new = insert_new_keys(new, fact.read(spark), ["delivery_id"])
-    for name, fields in DIMENSIONS.items():
-        new = new.withColumn("member", _member(fields))
-        table = VersionedTable(f"{root}/{name}")
-        known = table.read(spark) if table.versions(spark) else None
-        ids = assign_surrogate_keys(new, "member", known, f"{name}_id")
-        added = ids.join(new.select("member", *fields).distinct(), "member")
-        table.write(added if known is None else known.unionByName(added))
-        new = new.join(bounded_broadcast(table.read(spark).select("member", f"{name}_id")), "member", "left").drop("member")
-    fact.append(
-        new.select(
-            "delivery_id", "order_id", *TYPES, *[c for name, fields in DIMENSIONS.items() for c in (f"{name}_id", *fields)]
+    # all four tables are filled from these rows; on disk they take no memory from the joins
+    new = new.persist(StorageLevel.DISK_ONLY)
+    try:
+        loaded = new
+        for name, fields in DIMENSIONS.items():
+            members = new.select(*fields).distinct().withColumn("member", _member(fields))
+            table = VersionedTable(f"{root}/{name}")
+            known = table.read(spark) if table.versions(spark) else None
+            added = assign_surrogate_keys(members, "member", known, f"{name}_id", fields).select("member", f"{name}_id", *fields)
+            table.write(added if known is None else known.unionByName(added))
+            ids = table.read(spark).select(f"{name}_id", *[F.col(f).alias(f"_{f}") for f in fields])
+            same = reduce(and_, [F.col(f).eqNullSafe(F.col(f"_{f}")) for f in fields])
+            loaded = loaded.join(bounded_broadcast(ids), same, "left")
+        fact.append(
+            loaded.select(
+                "delivery_id", "order_id", *TYPES, *[c for name, fields in DIMENSIONS.items() for c in (f"{name}_id", *fields)]
+            )
         )
-    )
+    finally:
+        new.unpersist()
     return fact.read(spark)

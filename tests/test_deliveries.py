@@ -6,7 +6,9 @@ import datetime as dt
 from decimal import Decimal
 
 from martflow.operators.sensors import hourly_stats
+from martflow.plans import deliveries
 from martflow.plans.deliveries import delivery_files_to_warehouse
+from martflow.sinks.append_log import AppendLog
 from martflow.sinks.versioned import VersionedTable
 
 SCHEMA = (
@@ -37,6 +39,35 @@ def test_deliveries_load_once_with_stable_ids(spark, scratch_dir):
     assert rejects == {1: ["cost"], 4: ["delivery_id"], 5: ["start_time"], 7: ["end_time"]}
 
 
+def test_later_deliveries_meet_known_members_and_choose_their_lines_once(spark, scratch_dir, monkeypatch):
+    def write(folder, *rows):
+        lines = [("f", no, dt.datetime(2026, 3, 1), id_, None, "p", company, None, *courier, None, None, *place) for no, id_, company, courier, place in rows]
+        spark.createDataFrame(lines, SCHEMA).write.parquet(f"{scratch_dir}/{folder}/deliveries.parquet")
+
+    write("a", (1, "D1", "Fast", ("Ann", None), ("X", None, "a")), (2, "D2", "", (None, "1"), (None, None, None)))
+    write("b", (1, "D2", "Late", ("Bob", "2"), ("Y", "1", "b")), (2, "D3", "Fast", ("Ann", None), ("X", None, "a")),
+          (3, "D4", None, (None, "1"), ("X", "", "a")), (4, "D5", "Adler", ("", "1"), (None, None, None)))
+    target = f"{scratch_dir}/out"
+    delivery_files_to_warehouse(spark, f"{scratch_dir}/a", target)
+
+    plans = []
+
+    def noted(step, place):
+        def run(*args, **named):
+            plans.append(args[place]._jdf.queryExecution().optimizedPlan().toString())
+            return step(*args, **named)
+        return run
+
+    monkeypatch.setattr(deliveries, "assign_surrogate_keys", noted(deliveries.assign_surrogate_keys, 0))
+    monkeypatch.setattr(AppendLog, "append", noted(AppendLog.append, 1))
+    rows = {r.delivery_id: r for r in delivery_files_to_warehouse(spark, f"{scratch_dir}/b", target).collect()}
+    assert len(plans) == 4 and all("InMemoryRelation" in plan for plan in plans)
+    ids = {d: (r.company_id, r.courier_id, r.warehouse_id) for d, r in rows.items()}
+    assert ids == {"D1": (2, 1, 1), "D2": (1, 2, None), "D3": (2, 1, 1), "D4": (None, 2, 2), "D5": (3, 3, None)}
+    companies = VersionedTable(f"{target}/company").read(spark)
+    assert companies.columns == ["member", "company_id", "company"] and companies.count() == 3
+
+
 def test_hourly_stats_name_the_earliest_peak(spark):
     at = dt.datetime(2026, 5, 1, 10)
     minutes = [("s", 5, 3.0), ("s", 9, 7.0), ("s", 7, 7.0), ("s", 1, None), ("s", 61, None), (None, 3, 1.0)]
