op3_exact_top_k: score the vectors that the sorted lists yield for many queries at once

Symptom: The nearest-vector search took 826 CPU seconds per GB, 654 of them in Python workers.
Evidence: One stage, the search itself, took 14 of the 19 task seconds, with about 1 s of JVM time. There each query copied all sorted lists of a block of vectors, then collected, scored and sorted the vectors met by itself.
Fix: 64 queries read the sorted lists together; the vectors met are scored by one matrix product, and each query still stops by its own threshold. Only scores that reach the kth are sorted.
Effect: at 0.6 GB of input CPU 209 -> 170 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 4782 -> 637 s, shuffle 0.39 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.02 GB, longest task 369 -> 34 s, peak JVM execution memory of a task 419 -> 419 MB; with hot keys, at 0.6 GB of input CPU 215 -> 177 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -12,36 +12,54 @@ from pyspark.sql import functions as F
 SCALE = 1024
 # Vectors per block of candidates and of queries; a task holds one of each.
 CANDIDATES, QUERIES = 8192, 512
+# Queries that are searched together; their scores of a block of candidates are held at once.
+TOGETHER = 64
 
 
-def _best(query: np.ndarray, own: int, ids: np.ndarray, vectors: np.ndarray, order: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Ids and scores of the k best vectors of a block (ties to the smaller id), without ``own``.
+def _first(ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The k best of some scored vectors in order, ties to the smaller id."""
+    if len(ids) > k:
+        good = scores >= np.partition(scores, -k)[-k]
+        ids, scores = ids[good], scores[good]
+    top = np.lexsort((ids, -scores))[:k]
+    return ids[top], scores[top]
 
-    ``order`` lists the vectors of the block by each dimension, ascending. Each list is read from the end that
-    scores higher, some deeper each time, and every vector met is scored in full. No unseen vector
-    can score more than the values at that depth together, so reading stops once that is less than
-    the kth score.
+
+def _best(queries: np.ndarray, own: np.ndarray, ids: np.ndarray, vectors: np.ndarray, order: np.ndarray, k: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each query, ids and scores of the k best vectors of a block (ties to the smaller id), without its ``own``.
+
+    ``order`` lists the vectors of the block by each dimension, ascending. The lists are read from both ends for
+    all queries together, some deeper each time, and the vectors met are scored in full by one matrix product. No
+    unseen vector can score more than the values at that depth together, at the end of each list that suits the
+    query, so a query is done once that is less than its kth score.
     """
     size, dims = vectors.shape
     columns = np.arange(dims)
-    lists = np.where(query < 0, order, order[::-1])
-    seen = ids == own
-    found = np.empty(0, np.int64)
+    found = [(ids[:0], np.empty(0))] * len(queries)
+    unseen = np.ones(size, bool)
+    searching = np.arange(len(queries))
     depth, last = 0, 64
-    while depth < size:
+    while len(searching) and unseen.any():
         last = min(last, size)
         met = np.zeros(size, bool)
-        met[lists[depth:last]] = True
-        new = np.flatnonzero(met & ~seen)
-        seen |= met
-        rows = np.concatenate((found, new))
-        scores = vectors[rows] @ query
-        top = np.lexsort((ids[rows], -scores))[:k]
-        found, depth, last = rows[top], last, last * 4
-        bound = vectors[lists[depth - 1], columns] @ query
-        if len(found) == k and bound < scores[top[-1]]:
-            break
-    return ids[found], vectors[found] @ query
+        met[order[depth:last]] = True
+        met[order[size - last:size - depth]] = True
+        new = np.flatnonzero(met & unseen)
+        unseen[new] = False
+        asked, new_ids = queries[searching], ids[new]
+        scores = asked @ vectors[new].T
+        lowest, highest = vectors[order[last - 1], columns], vectors[order[size - last], columns]
+        bounds = np.minimum(asked, 0) @ lowest + np.maximum(asked, 0) @ highest
+        more = np.ones(len(searching), bool)
+        for i, q in enumerate(searching):
+            other = new_ids != own[q]
+            near, best = found[q]
+            near, best = _first(np.concatenate((near, new_ids[other])), np.concatenate((best, scores[i, other])), k)
+            found[q] = near, best
+            more[i] = len(near) < k or bounds[i] >= best[-1]
+        searching = searching[more]
+        depth, last = last, last * 4
+    return found
 
 
 def top_vectors(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
@@ -81,9 +99,13 @@ def top_vectors(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFram
                     batch.column(c)[row].values.to_numpy(zero_copy_only=False) for c in ("candidates_ids", "candidates", "queries_ids", "queries")
                 )
                 # doubles hold these sums exactly and multiply faster than integers
-                block = flat.reshape(len(ids), -1).astype(np.float64)
+                block, asked = (x.reshape(len(n), -1).astype(np.float64) for x, n in ((flat, ids), (query_flat, query_ids)))
                 order = np.argsort(block, axis=0)
-                found = [(q, *_best(x, q, ids, block, order, k)) for q, x in zip(query_ids, query_flat.reshape(len(query_ids), -1).astype(np.float64))]
+                found = [
+                    (q, *near)
+                    for i in range(0, len(asked), TOGETHER)
+                    for q, near in zip(query_ids[i:i + TOGETHER], _best(asked[i:i + TOGETHER], query_ids[i:i + TOGETHER], ids, block, order, k))
+                ]
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(np.concatenate([np.full(len(near), q) for q, near, _ in found]).astype(np.int64)),

@@ -215,6 +215,25 @@ def test_top_vectors_equal_brute_force(spark):
     assert top_vectors.top_vectors(vectors.limit(0), vectors, k=3).count() == 0
 
 
+def test_queries_searched_together_find_their_own_best_vectors():
+    random = np.random.default_rng(5)
+    for dims in (1, 3, 20):
+        vectors, queries = (np.floor(random.normal(size=(n, dims)) * 4) for n in (900, 30))
+        ids, own = random.permutation(900), np.arange(30)
+        found = top_vectors._best(queries, own, ids, vectors, np.argsort(vectors, axis=0), 5)
+        for query, me, (near, scores) in zip(queries, own, found):
+            best = sorted((-score, i) for i, score in zip(ids, vectors @ query) if i != me)[:5]
+            assert list(zip(-scores, near)) == best
+
+
+def test_vector_lists_are_read_only_as_deep_as_needed():
+    vectors = np.arange(5000.0)[:, None]
+    order = np.argsort(vectors, axis=0)
+    vectors[2500] = 1e6  # would be the best if the middle of the list were read
+    found = top_vectors._best(np.array([[1.0], [-1.0]]), np.array([4999, -1]), np.arange(5000), vectors, order, 2)
+    assert [near.tolist() for near, _ in found] == [[4998, 4997], [0, 1]]
+
+
 def test_main_text_leaves_the_frame_of_a_site_out(spark):
     page = "<html><head><title>t</title></head><body><nav><a>menu</a></nav><div class='cookie-notice'>ok?</div><article><h1>Head &amp;amp; line</h1><p>One\n two<p>three<script>x</script></article><footer>f</footer></body></html>"
     plain = "<body><div id=top>Our site</div><div id=body>{}</div></body>"
